@@ -12,15 +12,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def order_proxy(df: DataFrame, col: str):
+    """A double that never decreases along the column's order.
+
+    Numbers are used as they are; text maps to the big-endian value of its first
+    seven UTF-8 bytes, so equal prefixes share a range and the window inside the
+    range settles the full order.
+    """
+    dtype = df.schema[col].dataType.simpleString()
+    if dtype == "string":
+        return F.conv(F.rpad(F.substring(F.hex(F.col(col)), 1, 14), 14, "0"), 16, 10).cast("double")
+    return F.col(col).cast("double")
+
+
 def global_index(df: DataFrame, order_cols: list[str], name: str = "pos", buckets: int | None = None,
                  relative_error: float = 0.001) -> DataFrame:
     """Add ``name``: the 0-based position of each row in ascending order of ``order_cols``.
 
-    The first order column must be numeric; ties on all columns are numbered in an
-    arbitrary but complete way, so callers pass a unique key as the last column.
+    Ties on all columns are numbered in an arbitrary but complete way, so callers pass
+    a unique key as the last column.
     """
     spark = df.sparkSession
-    lead = order_cols[0]
+    df = df.withColumn("__lead", order_proxy(df, order_cols[0]))
+    lead = "__lead"
     if buckets is None:
         buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     probs = [i / buckets for i in range(1, buckets)]
@@ -28,7 +42,7 @@ def global_index(df: DataFrame, order_cols: list[str], name: str = "pos", bucket
     bounds = [b for b in bounds if b is not None]
     bound_arr = F.array(*[F.lit(float(b)) for b in bounds]) if bounds else F.array().cast("array<double>")
     keyed = df.withColumn(
-        "__bucket", F.size(F.filter(bound_arr, lambda b: b <= F.col(lead).cast("double"))))
+        "__bucket", F.size(F.filter(bound_arr, lambda b: b <= F.col(lead))))
     counts = {r["__bucket"]: r["n"] for r in keyed.groupBy("__bucket").agg(F.count(F.lit(1)).alias("n")).collect()}
     offsets, running = [], 0
     for b in range(len(bounds) + 1):
@@ -39,4 +53,4 @@ def global_index(df: DataFrame, order_cols: list[str], name: str = "pos", bucket
     return (keyed
             .withColumn(name, (F.row_number().over(w) - 1 + F.element_at(offset_arr, F.col("__bucket") + 1))
                         .cast("long"))
-            .drop("__bucket"))
+            .drop("__bucket", "__lead"))

@@ -38,8 +38,9 @@ def with_weights(samples: DataFrame, weights: np.ndarray, model_ids: list[int])
 
 
 def gradient_logistic(samples: DataFrame, size: int, eta: float = 0.01, mu: float = 0.0, steps: int = 20,
-                      model_ids: list[int] | None = None) -> np.ndarray:
-    """Fit one weight vector per model_id: w <- w - eta (mean((sigmoid(w.x) - y) x) + 2 mu w), from zero.
+                      model_ids: list[int] | None = None, init: np.ndarray | None = None) -> np.ndarray:
+    """Fit one weight vector per model_id: w <- w - eta (mean((sigmoid(w.x) - y) x) + 2 mu w), from zero
+    (or from ``init``).
 
     Returns an array of shape (len(model_ids), size). Models with no samples keep zeros.
     """
@@ -48,7 +49,7 @@ def gradient_logistic(samples: DataFrame, size: int, eta: float = 0.01, mu: floa
     counts = {r["model_id"]: r["n"] for r in samples.groupBy("model_id").agg(F.count(F.lit(1)).alias("n")).collect()}
     n = np.array([counts.get(m, 0) for m in model_ids], dtype=float)
     pos = {m: i for i, m in enumerate(model_ids)}
-    weights = np.zeros((len(model_ids), size))
+    weights = np.zeros((len(model_ids), size)) if init is None else np.array(init, dtype=float)
     for _ in range(steps):
         scored = with_weights(samples, weights, model_ids).select(
             "model_id", "features", (sigmoid(_dot()) - F.col("label")).alias("err"))
