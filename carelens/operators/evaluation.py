@@ -103,11 +103,18 @@ def confusion_matrix(scored: DataFrame, classes: int = 5) -> DataFrame:
     return cells.select("label", "prediction", "n", _ratio(F.col("n").cast("double"), total).alias("share"))
 
 
-def loss_and_accuracy(scored: DataFrame) -> DataFrame:
-    """Mean cross-entropy of the true class and arg-max accuracy in percent, every row weighted equally."""
+def loss_and_accuracy(scored: DataFrame, eps: float = 0.0) -> DataFrame:
+    """Mean cross-entropy of the true class and arg-max accuracy in percent, every row weighted equally.
+
+    ``eps`` > 0 floors the true-class probability so a confident miss costs -log(eps)
+    instead of an infinite loss.
+    """
     probs, y = F.col("probabilities"), F.col("label")
     arg = F.array_position(probs, F.array_max(probs)) - 1
-    return scored.agg(F.avg(-F.log(F.element_at(probs, y + 1))).alias("loss"),
+    p_true = F.element_at(probs, y + 1)
+    if eps > 0:
+        p_true = F.greatest(p_true, F.lit(eps))
+    return scored.agg(F.avg(-F.log(p_true)).alias("loss"),
                       (F.avg((arg == y).cast("double")) * 100).alias("accuracy"))
 
 

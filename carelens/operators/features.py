@@ -251,3 +251,62 @@ FROM enc e JOIN mx ON e.idx = mx.idx LEFT JOIN dead d ON e.patient_id = d.patien
 def draw_sql(*parts: str) -> str:
     text = " || ':' || ".join(f"CAST({p} AS VARCHAR)" for p in parts)
     return f"(('0x' || substr(md5({text}), 1, 8))::UBIGINT::DOUBLE / 4294967296.0)"
+
+
+_DRAW_PID = draw_sql("6505", "patient_id")
+
+ENCODED_FEATURES_SQL = f"""WITH {WINDOW_CTES},
+voc AS (SELECT (row_number() OVER (ORDER BY event_id) - 1)::INTEGER AS idx, event_id
+        FROM (SELECT DISTINCT event_id FROM cnt WHERE {_DRAW_PID} >= 0.2))
+SELECT c.patient_id, v.idx, c.value FROM cnt c JOIN voc v ON c.event_id = v.event_id"""
+
+MAX_SCALED_FEATURES_SQL = f"""WITH {WINDOW_CTES},
+voc AS (SELECT (row_number() OVER (ORDER BY event_id) - 1)::INTEGER AS idx, event_id
+        FROM (SELECT DISTINCT event_id FROM cnt WHERE {_DRAW_PID} >= 0.2)),
+enc AS (SELECT c.patient_id, v.idx, c.value FROM cnt c JOIN voc v ON c.event_id = v.event_id),
+mx AS (SELECT idx, max(value) AS m FROM enc GROUP BY idx)
+SELECT e.patient_id, e.idx, CASE WHEN mx.m IS NULL OR mx.m = 0 THEN 0.0 ELSE e.value / mx.m END AS value
+FROM enc e JOIN mx ON e.idx = mx.idx"""
+
+OUTCOME_LABELS_SQL = f"""WITH {WINDOW_CTES}
+SELECT DISTINCT c.patient_id, CASE WHEN d.patient_id IS NOT NULL THEN 1 ELSE 0 END::INTEGER AS label
+FROM cnt c LEFT JOIN dead d ON c.patient_id = d.patient_id"""
+
+TRAIN_TEST_SPLIT_SQL = f"""WITH {WINDOW_CTES},
+lab AS (SELECT DISTINCT c.patient_id, CASE WHEN d.patient_id IS NOT NULL THEN 1 ELSE 0 END::INTEGER AS label
+        FROM cnt c LEFT JOIN dead d ON c.patient_id = d.patient_id)
+SELECT patient_id, label, CASE WHEN {_DRAW_PID} < 0.2 THEN 'test' ELSE 'train' END AS split FROM lab"""
+
+BAGGING_SAMPLES_SQL = f"""WITH {WINDOW_CTES},
+tr AS (SELECT DISTINCT patient_id FROM cnt WHERE {_DRAW_PID} >= 0.2)
+SELECT m.m::INTEGER AS model_id, tr.patient_id FROM tr, range(1, 6) m(m)
+WHERE {draw_sql("6505", "m.m", "tr.patient_id")} < 0.4"""
+
+MODEL_ARTIFACT_SQL = f"""WITH {WINDOW_CTES},
+voc AS (SELECT (row_number() OVER (ORDER BY event_id) - 1)::INTEGER AS idx, event_id
+        FROM (SELECT DISTINCT event_id FROM cnt))
+SELECT v.idx, v.event_id, max(c.value)::BIGINT AS max_count FROM voc v JOIN cnt c ON c.event_id = v.event_id
+GROUP BY v.idx, v.event_id"""
+
+PATIENT_SPARSE_VECTORS_SQL = f"""WITH f AS ({MORTALITY_FEATURES_SQL}),
+w AS (SELECT count(DISTINCT idx) AS size FROM f)
+SELECT patient_id, label, (SELECT size FROM w)::INTEGER AS size,
+       list({{'idx': idx, 'value': value}} ORDER BY idx) AS features
+FROM f GROUP BY patient_id, label"""
+
+SCORING_FEATURES_SQL = f"""WITH {WINDOW_CTES},
+typed AS (
+  SELECT patient_id, event_id,
+         sum(CASE WHEN starts_with(event_id, 'LAB') THEN 1.0 ELSE value END)::DOUBLE AS value
+  FROM win WHERE event_id IS NOT NULL AND value IS NOT NULL
+    AND (starts_with(event_id, 'LAB') OR starts_with(event_id, 'DIAG') OR starts_with(event_id, 'DRUG'))
+  GROUP BY patient_id, event_id),
+tr AS (SELECT * FROM typed WHERE {_DRAW_PID} >= 0.2),
+te AS (SELECT * FROM typed WHERE {_DRAW_PID} < 0.2),
+voc AS (SELECT (row_number() OVER (ORDER BY event_id) - 1)::INTEGER AS idx, event_id
+        FROM (SELECT DISTINCT event_id FROM tr)),
+mx AS (SELECT v.idx, max(t.value) AS m FROM tr t JOIN voc v ON t.event_id = v.event_id GROUP BY v.idx)
+SELECT te.patient_id,
+       list({{'idx': v.idx, 'value': CASE WHEN mx.m IS NULL OR mx.m = 0 THEN 0.0 ELSE te.value / mx.m END}}
+            ORDER BY v.idx) AS features
+FROM te JOIN voc v ON te.event_id = v.event_id LEFT JOIN mx ON mx.idx = v.idx GROUP BY te.patient_id"""

@@ -268,7 +268,7 @@ def mlp_forward(params: list[tuple[np.ndarray, np.ndarray]], x: np.ndarray) -> n
     for i, (w, b) in enumerate(params):
         z = h @ w.T + b
         if i < len(params) - 1:
-            h = 1.0 / (1.0 + np.exp(-z))
+            h = np.exp(-np.logaddexp(0.0, -z))
         else:
             z = z - z.max(axis=1, keepdims=True)
             e = np.exp(z)
