@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelens.session import scratch_dir
+
 CORRUPT = "_corrupt_record"
 
 
@@ -12,14 +14,17 @@ def read_csv_table(spark: SparkSession, path: str, view_name: str | None = None)
     """A header CSV file as an all-text table; lines whose field count differs from the header's are
     dropped, and empty fields read as null. Registers a temp view named after the file stem.
 
-    The field count is checked explicitly through the corrupt-record column, so the
-    result does not depend on which columns a later query happens to read.
+    The field count is checked through the corrupt-record column on a written copy of
+    the parsed lines, so the result does not depend on which columns a later query
+    happens to read.
     """
     header = spark.read.option("header", True).csv(path).columns
     schema = ", ".join(f"`{c}` string" for c in header) + f", `{CORRUPT}` string"
     raw = (spark.read.option("header", True).option("mode", "PERMISSIVE")
            .option("columnNameOfCorruptRecord", CORRUPT).schema(schema).csv(path))
-    table = raw.where(F.col(CORRUPT).isNull()).select(
+    parsed_path = scratch_dir(spark, "csv-parsed")
+    raw.write.mode("overwrite").parquet(parsed_path)
+    table = spark.read.parquet(parsed_path).where(F.col(CORRUPT).isNull()).select(
         *[F.when(F.col(f"`{c}`") == "", F.lit(None)).otherwise(F.col(f"`{c}`")).alias(c) for c in header])
     stem = path.rstrip("/").rsplit("/", 1)[-1].split(".", 1)[0]
     table.createOrReplaceTempView(view_name or stem)
