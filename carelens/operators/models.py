@@ -86,13 +86,13 @@ def gram_product(samples: DataFrame, m: np.ndarray, features_col: str = "feature
     """A^T A m for the sparse rows A of ``samples`` and a dense (width x l) matrix ``m``.
 
     One pass: every task accumulates sum_rows a^T (a m) for its rows in NumPy and emits
-    the non-zero rows of that width x l block; a grouped sum per feature index combines
-    the blocks. Only width x l values reach the driver.
+    the non-zero rows of that width x l block as arrays; per feature index the (at most
+    one per task) arrays are added element-wise by built-in higher-order functions.
+    Only width x l values reach the driver.
     """
     spark = samples.sparkSession
     width, l = m.shape
     bc = spark.sparkContext.broadcast(m)
-    cols = [f"c{j}" for j in range(l)]
 
     def run(batches):
         mm = bc.value
@@ -103,20 +103,20 @@ def gram_product(samples: DataFrame, m: np.ndarray, features_col: str = "feature
                 if feats is None or len(feats) == 0:
                     continue
                 idx, val = _pairs(feats)
-                y = val @ mm[idx]
-                np.add.at(acc, idx, np.outer(val, y))
+                acc[idx] += np.outer(val, val @ mm[idx])
                 touched[idx] = True
         rows = np.nonzero(touched)[0]
-        out = pd.DataFrame(acc[rows], columns=cols)
-        out.insert(0, "idx", rows.astype("int32"))
-        yield out
+        yield pd.DataFrame({"idx": rows.astype("int32"), "v": list(acc[rows])})
 
-    schema = "idx int, " + ", ".join(f"{c} double" for c in cols)
-    partial = samples.select(features_col).mapInPandas(run, schema)
-    summed = partial.groupBy("idx").agg(*[F.sum(c).alias(c) for c in cols]).toPandas()
+    partial = samples.select(features_col).mapInPandas(run, "idx int, v array<double>")
+    zero = F.array_repeat(F.lit(0.0), l)
+    summed = (partial.groupBy("idx").agg(F.collect_list("v").alias("vs"))
+              .select("idx", F.aggregate("vs", zero, lambda a, x: F.zip_with(a, x, lambda p, q: p + q)).alias("v"))
+              .toPandas())
     result = np.zeros((width, l))
     if len(summed):
-        result[summed["idx"].to_numpy()] = summed[cols].to_numpy()
+        result[summed["idx"].to_numpy()] = np.stack(summed["v"].to_numpy())
+    bc.unpersist()
     return result
 
 
@@ -142,34 +142,55 @@ def sign_fix(vecs: np.ndarray) -> np.ndarray:
     return vecs
 
 
-def top_eigenvectors(apply_g, width: int, k: int, seed: int = 6250, tol: float = 1e-9,
-                     max_iter: int = 200) -> tuple[np.ndarray, np.ndarray]:
-    """Leading k eigenpairs of a symmetric positive semi-definite operator by subspace iteration.
+def _new_directions(z: np.ndarray, basis: np.ndarray | None, rel: float = 1e-10) -> np.ndarray:
+    """Orthonormal columns spanning z with the basis projected out (twice, for stability)."""
+    if basis is not None and basis.shape[1]:
+        z = z - basis @ (basis.T @ z)
+        z = z - basis @ (basis.T @ z)
+    if z.size == 0:
+        return z
+    u, s, _ = np.linalg.svd(z, full_matrices=False)
+    keep = s > rel * max(s[0], 1e-300) if s.size else np.zeros(0, dtype=bool)
+    return u[:, keep]
 
-    ``apply_g`` multiplies the operator with a width x l block (one distributed pass).
-    Each pass is followed by a Rayleigh-Ritz step; iteration stops when every wanted
-    Ritz pair's residual ||G v - w v|| falls below ``tol`` times the largest eigenvalue,
-    so the result is exact up to that tolerance rather than a sketch.
+
+def top_eigenvectors(apply_g, width: int, k: int, seed: int = 6250, tol: float = 1e-8,
+                     max_iter: int = 100, trace: list | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Leading k eigenpairs of a symmetric positive semi-definite operator by block Krylov iteration.
+
+    ``apply_g`` multiplies the operator with a width x b block (one distributed pass).
+    Every product is kept, so the Rayleigh-Ritz step after each pass works on the whole
+    Krylov basis without extra passes. Iteration stops when every wanted Ritz pair's
+    residual ||G v - w v|| is below ``tol`` times the largest eigenvalue, or when the
+    basis spans an invariant subspace; the result is exact up to that tolerance.
     """
     k = min(k, width)
-    l = min(width, 2 * k + 10)
+    b = min(width, k + 10)
     rng = np.random.default_rng(seed)
-    q, _ = np.linalg.qr(rng.standard_normal((width, l)))
-    vals, vecs = np.zeros(k), q[:, :k]
+    block = _new_directions(rng.standard_normal((width, b)), None)
+    basis = np.zeros((width, 0))
+    products = np.zeros((width, 0))
+    vals, vecs = np.zeros(k), None
     for _ in range(max_iter):
-        z = apply_g(q)
-        h = q.T @ z
+        z = apply_g(block)
+        basis = np.hstack([basis, block])
+        products = np.hstack([products, z])
+        h = basis.T @ products
         w, u = np.linalg.eigh((h + h.T) / 2)
-        order = np.argsort(w)[::-1]
+        order = np.argsort(w)[::-1][:k]
         w, u = w[order], u[:, order]
-        vecs = q @ u
-        vals = w[:k]
-        resid = np.linalg.norm(z @ u[:, :k] - vecs[:, :k] * w[:k], axis=0)
-        scale = max(abs(w[0]), 1e-300)
+        vecs = basis @ u
+        vals = w
+        resid = np.linalg.norm(products @ u - vecs * w, axis=0)
+        scale = max(abs(w[0]) if w.size else 0.0, 1e-300)
+        if trace is not None:
+            trace.append(float(np.max(resid) / scale) if resid.size else 0.0)
         if np.all(resid <= tol * scale):
             break
-        q, _ = np.linalg.qr(z @ u)
-    return vals, sign_fix(vecs[:, :k])
+        block = _new_directions(z, basis)
+        if block.shape[1] == 0 or basis.shape[1] >= width:
+            break
+    return vals, sign_fix(vecs)
 
 
 def svd_components(samples: DataFrame, size: int, k: int = 175) -> np.ndarray:
