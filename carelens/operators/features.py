@@ -54,33 +54,25 @@ def observation_window(events: DataFrame, index: DataFrame, days: int = WINDOW_D
             .select("patient_id", "event_id", "event_date", "value"))
 
 
-def daily_code_totals(events: DataFrame) -> DataFrame:
-    """Pre-aggregate the raw log to (patient, code, day): valued row count ``n`` and ``value_sum``.
-
-    Rows with null codes or values are kept as groups (with ``n`` 0) so the latest
-    event date of a patient is still visible. The key spreads evenly even when one
-    patient owns a large share of the log, and partial aggregation collapses
-    repeated rows before the shuffle; window filters and per-code aggregates then
-    run over this much smaller table.
-    """
-    return (events.groupBy("patient_id", "event_id", "event_date")
-            .agg(F.count("value").alias("n"), F.sum("value").alias("value_sum")))
-
+def windowed_rows(events: DataFrame, index: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
+    """Rows with a code and a value inside each patient's observation window, as
+    (patient_id, event_id, n, value_sum) with n = 1 per row.
 
-def windowed_daily(daily: DataFrame, index: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
-    """Daily totals with a code and a value inside each patient's observation window."""
-    return (daily.where(F.col("event_id").isNotNull() & (F.col("n") > 0))
+    The index table has one row per patient: AQE broadcasts it when it is small, and
+    otherwise splits the skewed patient partitions of the sort-merge join.
+    """
+    return (events.where(F.col("event_id").isNotNull() & F.col("value").isNotNull())
             .join(index, "patient_id", "inner")
             .where(in_window(F.datediff("index_date", "event_date"), days))
-            .select("patient_id", "event_id", "event_date", "n", "value_sum"))
+            .select("patient_id", "event_id", F.lit(1).alias("n"), F.col("value").alias("value_sum")))
 
 
-def _windowed_daily(events: DataFrame, mortality: DataFrame, days: int) -> DataFrame:
-    daily = daily_code_totals(events)
-    return windowed_daily(daily, index_dates(daily, mortality), days)
+def _windowed(events: DataFrame, mortality: DataFrame, days: int) -> DataFrame:
+    return windowed_rows(events, index_dates(events, mortality), days)
 
 
 def count_aggregate(windowed: DataFrame) -> DataFrame:
+    """Per (patient, code): the number of windowed rows; partial counts combine map-side."""
     return windowed.groupBy("patient_id", "event_id").agg(F.sum("n").cast("double").alias("value"))
 
 
@@ -94,12 +86,12 @@ def typed_aggregate(windowed: DataFrame) -> DataFrame:
 
 def windowed_counts(events: DataFrame, mortality: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
     """Count of non-null windowed rows per patient and code, every kind of code."""
-    return count_aggregate(_windowed_daily(events, mortality, days))
+    return count_aggregate(_windowed(events, mortality, days))
 
 
 def typed_aggregates(events: DataFrame, mortality: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
     """Windowed aggregate per patient and code: LAB row counts, DIAG and DRUG value sums; other kinds dropped."""
-    return typed_aggregate(_windowed_daily(events, mortality, days))
+    return typed_aggregate(_windowed(events, mortality, days))
 
 
 def build_vocabulary(features: DataFrame, code_col: str = "event_id") -> DataFrame:

@@ -55,10 +55,11 @@ def gradient_logistic(samples: DataFrame, size: int, eta: float = 0.01, mu: floa
             "model_id", "features", (sigmoid(_dot()) - F.col("label")).alias("err"))
         grad_rows = (scored.select("model_id", "err", F.explode("features").alias("f"))
                      .groupBy("model_id", F.col("f.idx").alias("idx"))
-                     .agg(F.sum(F.col("err") * F.col("f.value")).alias("g")).collect())
+                     .agg(F.sum(F.col("err") * F.col("f.value")).alias("g")).toPandas())
         grad = np.zeros_like(weights)
-        for r in grad_rows:
-            grad[pos[r["model_id"]], r["idx"]] += r["g"]
+        if len(grad_rows):
+            rows = np.array([pos[m] for m in grad_rows["model_id"].to_numpy()])
+            np.add.at(grad, (rows, grad_rows["idx"].to_numpy()), grad_rows["g"].to_numpy())
         safe_n = np.where(n > 0, n, 1.0)[:, None]
         weights = weights - eta * (grad / safe_n + 2.0 * mu * weights) * (n > 0)[:, None]
     return weights

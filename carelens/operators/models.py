@@ -35,7 +35,7 @@ def to_ml_vectors(samples: DataFrame, size: int, features_col: str = "features",
     return samples.withColumn(out_col, conv(F.col(features_col)))
 
 
-def fit_logistic(train: DataFrame, c: float = 1.0, max_iter: int = 1000, tol: float = 1e-10,
+def fit_logistic(train: DataFrame, c: float = 1.0, max_iter: int = 1000, tol: float = 1e-8,
                  features_col: str = "vec"):
     """L2 logistic regression minimising C * sum(log-loss) + ||w||^2 / 2, intercept unpenalised.
 
@@ -48,11 +48,11 @@ def fit_logistic(train: DataFrame, c: float = 1.0, max_iter: int = 1000, tol: fl
     return lr.fit(train.withColumn("label", F.col("label").cast("double")))
 
 
-def fit_svm(train: DataFrame, c: float = 1.0, features_col: str = "vec"):
+def fit_svm(train: DataFrame, c: float = 1.0, features_col: str = "vec", max_iter: int = 50):
     """Linear SVM with intercept and L2 penalty (MLlib's hinge loss), regParam = 1 / (C n)."""
     n = train.count()
     svc = LinearSVC(featuresCol=features_col, labelCol="label", regParam=1.0 / (c * max(n, 1)),
-                    standardization=False, fitIntercept=True, maxIter=200)
+                    standardization=False, fitIntercept=True, maxIter=max_iter)
     return svc.fit(train.withColumn("label", F.col("label").cast("double")))
 
 

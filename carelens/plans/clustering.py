@@ -10,6 +10,7 @@ from carelens.operators import clinical_features as cf
 from carelens.operators import clustering as cl
 from carelens.operators import models as md
 from carelens.operators import phenotype as ph
+from carelens.plans.common import run_concurrently
 from carelens.session import scratch_dir
 from carelens.sources import clinical
 from carelens.sources.tables import read_table
@@ -92,18 +93,34 @@ def phenotype_cluster_evaluation(spark: SparkSession, data_dir: str, ks: tuple[i
     labels.write.mode("overwrite").parquet(f"{out}/phenotypes")
     labels = spark.read.parquet(f"{out}/phenotypes").select("patient_id", F.col("phenotype").alias("class"))
     sets = {"all": cf.feature_tuples(dx, labs, meds), "candidate": cf.candidate_tuples(dx, labs, meds, crit)}
-    rows = []
-    for set_name, tuples in sets.items():
-        tuples = tuples.withColumn("patient_id", F.trim("patient_id"))
-        points = projected(spark, tuples, out, set_name)
-        dim = len(points.first()["projection"]) if points.first() else 0
+    points = run_concurrently([
+        (lambda name=name, tuples=tuples: projected(spark, tuples.withColumn("patient_id", F.trim("patient_id")),
+                                                    out, name))
+        for name, tuples in sets.items()])
+    points = dict(zip(sets, points))
+
+    def fitted(set_name, algo, fit, k):
+        def run():
+            a = fit(points[set_name], k).join(labels, "patient_id")
+            return (set_name, algo, k, cl.purity(a).first()["purity"])
+        return run
+
+    def streamed(set_name):
+        def run():
+            pts = points[set_name]
+            first = pts.first()
+            dim = len(first["projection"]) if first else 0
+            centres = random_centres(3, dim)
+            sums, counts = cl.centre_sums(pts, centres)
+            centres, _ = cl.streaming_update(centres, np.full(3, 0.5), sums, counts, 1.0)
+            a = cl.assign(pts, centres).join(labels, "patient_id")
+            return (set_name, "streaming_kmeans", 3, cl.purity(a).first()["purity"])
+        return run
+
+    tasks = []
+    for set_name in sets:
         for algo, fit in (("kmeans", cl.kmeans_assign), ("gmm", cl.gmm_assign)):
-            for k in ks:
-                a = fit(points, k).join(labels, "patient_id")
-                rows.append((set_name, algo, k, cl.purity(a).first()["purity"]))
-        centres = random_centres(3, dim)
-        sums, counts = cl.centre_sums(points, centres)
-        centres, _ = cl.streaming_update(centres, np.full(3, 0.5), sums, counts, 1.0)
-        a = cl.assign(points, centres).join(labels, "patient_id")
-        rows.append((set_name, "streaming_kmeans", 3, cl.purity(a).first()["purity"]))
+            tasks += [fitted(set_name, algo, fit, k) for k in ks]
+        tasks.append(streamed(set_name))
+    rows = run_concurrently(tasks, max_workers=6)
     return spark.createDataFrame(rows, "feature_set string, algorithm string, k int, purity double")

@@ -15,7 +15,8 @@ from carelens.operators import evaluation as ev
 from carelens.operators import features as fx
 from carelens.operators import linear
 from carelens.operators import models as md
-from carelens.plans.common import event_tables
+from carelens.plans.common import event_tables, run_concurrently
+from carelens.plans.mortality import build_mortality_features
 from carelens.session import scratch_dir
 
 ETA = 0.01
@@ -29,12 +30,10 @@ CV_SEED = 545510477
 
 def labelled_samples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> tuple[DataFrame, int, str]:
     """Written (patient_id, label, split, features) vectors of every featured patient, and the width."""
-    events, mortality = event_tables(spark, data_dir)
-    stages = fx.mortality_features(events, mortality)
     out = out_dir or scratch_dir(spark, "samples")
-    stages["vocabulary"].write.mode("overwrite").parquet(f"{out}/vocabulary")
-    size = spark.read.parquet(f"{out}/vocabulary").count()
-    vectors = fx.sparse_vectors(stages["features"], size, extra_cols=("label",)).withColumn("split", fx.split_column())
+    stages = build_mortality_features(spark, data_dir, out, svmlight=False)
+    size = stages["vocabulary"].count()
+    vectors = stages["vectors"].withColumn("split", fx.split_column())
     vectors.write.mode("overwrite").parquet(f"{out}/samples")
     return spark.read.parquet(f"{out}/samples"), int(size), out
 
@@ -131,23 +130,39 @@ def tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return md.predict_binary(md.fit_tree(train), test).select("patient_id", "prediction")
 
 
+def _grouped_metrics(scored: DataFrame, keys: list[str]) -> DataFrame:
+    """classification_metrics per group in one aggregate."""
+    y, p = F.col("label"), F.col("prediction")
+    counts = scored.groupBy(*keys).agg(
+        F.count_if((y == 1) & (p == 1)).cast("double").alias("tp"), F.count_if((y == 0) & (p == 1)).cast("double").alias("fp"),
+        F.count_if((y == 0) & (p == 0)).cast("double").alias("tn"), F.count_if((y == 1) & (p == 0)).cast("double").alias("fn"))
+
+    def ratio(a, b):
+        return F.when(b == 0, F.lit(0.0)).otherwise(a / b)
+    tp, fp, tn, fn = (F.col(c) for c in ("tp", "fp", "tn", "fn"))
+    prec, rec = ratio(tp, tp + fp), ratio(tp, tp + fn)
+    return counts.select(*keys, ratio(tp + tn, tp + fp + tn + fn).alias("accuracy"),
+                         ((rec + ratio(tn, tn + fp)) / 2).alias("auc"), prec.alias("precision"), rec.alias("recall"),
+                         ratio(2 * prec * rec, prec + rec).alias("f1"))
+
+
 def mortality_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic, linear SVM and depth-5 tree: hard-label metrics on training and validation patients."""
-    samples, size, _ = labelled_samples(spark, data_dir)
-    vec = _vectors(samples, size).withColumn(
-        "eval_split", F.when(F.col("split") == "test", F.lit("validation")).otherwise(F.lit("train")))
+    samples, size, out = labelled_samples(spark, data_dir)
+    _vectors(samples, size).withColumn(
+        "eval_split", F.when(F.col("split") == "test", F.lit("validation")).otherwise(F.lit("train"))) \
+        .write.mode("overwrite").parquet(f"{out}/vectors")
+    vec = spark.read.parquet(f"{out}/vectors")
     train = vec.where(F.col("eval_split") == "train")
-    fitted = {"logistic": md.fit_logistic(train), "svm": md.fit_svm(train), "tree": md.fit_tree(train)}
-    parts = []
-    for name, model in fitted.items():
-        pred = model.transform(vec).select("eval_split", "label", F.col("prediction").cast("int").alias("prediction"))
-        for split in ("train", "validation"):
-            m = ev.classification_metrics(pred.where(F.col("eval_split") == split))
-            parts.append(m.select(F.lit(name).alias("model"), F.lit(split).alias("split"), "*"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    names = ["logistic", "svm", "tree"]
+    models = run_concurrently([lambda: md.fit_logistic(train), lambda: md.fit_svm(train),
+                               lambda: md.fit_tree(train)])
+    scored = None
+    for name, model in zip(names, models):
+        pred = model.transform(vec).select(F.lit(name).alias("model"), F.col("eval_split").alias("split"), "label",
+                                           F.col("prediction").cast("int").alias("prediction"))
+        scored = pred if scored is None else scored.unionByName(pred)
+    return _grouped_metrics(scored, ["model", "split"])
 
 
 # --- projections -----------------------------------------------------------------------------
@@ -223,11 +238,10 @@ def kfold_cv_metrics(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
     vec = _vectors(numbered, size)
     vec.write.mode("overwrite").parquet(f"{out}/folds")
     vec = spark.read.parquet(f"{out}/folds")
-    rows = []
-    for fold in range(min(k, n)):
-        pred = _fit_predict(vec.where(F.col("fold") != fold), vec.where(F.col("fold") == fold))
-        rows.append(ev.classification_metrics(pred).first())
-    return _mean_metrics(spark, rows)
+    def one(fold):
+        return lambda: ev.classification_metrics(
+            _fit_predict(vec.where(F.col("fold") != fold), vec.where(F.col("fold") == fold))).first()
+    return _mean_metrics(spark, run_concurrently([one(f) for f in range(min(k, n))]))
 
 
 def shuffle_cv_metrics(spark: SparkSession, data_dir: str, repeats: int = 5, test: float = 0.2,
@@ -239,9 +253,10 @@ def shuffle_cv_metrics(spark: SparkSession, data_dir: str, repeats: int = 5, tes
     vec = _vectors(samples, size)
     vec.write.mode("overwrite").parquet(f"{out}/vectors")
     vec = spark.read.parquet(f"{out}/vectors")
-    rows = []
-    for r in range(1, repeats + 1):
-        ranked = global_index(vec.withColumn("__d", draw(seed, r, F.col("patient_id"))), ["__d", "patient_id"], "rk")
-        pred = _fit_predict(ranked.where(F.col("rk") >= held_n), ranked.where(F.col("rk") < held_n))
-        rows.append(ev.classification_metrics(pred).first())
-    return _mean_metrics(spark, rows)
+    def one(r):
+        def run():
+            ranked = global_index(vec.withColumn("__d", draw(seed, r, F.col("patient_id"))), ["__d", "patient_id"], "rk")
+            return ev.classification_metrics(
+                _fit_predict(ranked.where(F.col("rk") >= held_n), ranked.where(F.col("rk") < held_n))).first()
+        return run
+    return _mean_metrics(spark, run_concurrently([one(r) for r in range(1, repeats + 1)]))

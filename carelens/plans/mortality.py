@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,32 +20,30 @@ def _materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 def build_mortality_features(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                              typed: bool = False, days: int = fx.WINDOW_DAYS,
-                             write_window_events: bool = False) -> dict[str, DataFrame]:
+                             write_window_events: bool = False, svmlight: bool = True) -> dict[str, DataFrame]:
     """Run the whole feature pipeline once, writing its stages under ``out_dir``.
 
     Stages written: index dates, (optionally) the window's events, the vocabulary,
-    the scaled triples and SVMLight text. The log is scanned and shuffled once: its
-    (patient, code, day) totals feed both the index dates and the window.
+    the scaled triples and SVMLight text. Index dates come from a patient-level
+    partial aggregate; the log then meets the patient-sized index table once and is
+    reduced to (patient, code) aggregates with map-side combining.
     """
     events, mortality = event_tables(spark, data_dir)
     out = out_dir or scratch_dir(spark, "typed-features" if typed else "mortality-features")
-    daily = fx.daily_code_totals(events).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        index = _materialize(spark, fx.index_dates(daily, mortality), f"{out}/index_dates")
-        if write_window_events:
-            fx.observation_window(events, index, days).write.mode("overwrite").parquet(f"{out}/window_events")
-        windowed = fx.windowed_daily(daily, index, days)
-        agg = fx.typed_aggregate(windowed) if typed else fx.count_aggregate(windowed)
-        agg = _materialize(spark, agg, f"{out}/aggregates")
-    finally:
-        daily.unpersist()
+    index = _materialize(spark, fx.index_dates(events, mortality), f"{out}/index_dates")
+    if write_window_events:
+        fx.observation_window(events, index, days).write.mode("overwrite").parquet(f"{out}/window_events")
+    windowed = fx.windowed_rows(events, index, days)
+    agg = fx.typed_aggregate(windowed) if typed else fx.count_aggregate(windowed)
+    agg = _materialize(spark, agg, f"{out}/aggregates")
     vocab = _materialize(spark, fx.build_vocabulary(agg), f"{out}/vocabulary")
     encoded = fx.encode(agg, vocab)
     maxima = fx.feature_maxima(encoded)
     feats = _materialize(spark, fx.labelled_features(fx.max_scale(encoded, maxima), mortality),
                          f"{out}/features")
     vectors = fx.sparse_vectors(feats, vocab.count(), extra_cols=("label",))
-    write_svmlight(vectors, f"{out}/svmlight")
+    if svmlight:
+        write_svmlight(vectors, f"{out}/svmlight")
     return {"index_dates": index, "aggregates": agg, "vocabulary": vocab, "features": feats,
             "vectors": vectors, "out": out}
 
