@@ -54,3 +54,13 @@ def global_index(df: DataFrame, order_cols: list[str], name: str = "pos", bucket
             .withColumn(name, (F.row_number().over(w) - 1 + F.element_at(offset_arr, F.col("__bucket") + 1))
                         .cast("long"))
             .drop("__bucket", "__lead"))
+
+
+def spread_for_iteration(df: DataFrame) -> DataFrame:
+    """Persist an input that an iterative algorithm scans many times, spread over at least as
+    many partitions as the cluster has task slots so every pass uses all of them."""
+    from pyspark import StorageLevel
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        df = df.repartition(slots)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelens.functions.columns import draw, sigmoid
+from carelens.functions.ordering import spread_for_iteration
 
 MAX_BROADCAST_WEIGHTS = 50_000_000
 
@@ -44,6 +45,7 @@ def gradient_logistic(samples: DataFrame, size: int, eta: float = 0.01, mu: floa
 
     Returns an array of shape (len(model_ids), size). Models with no samples keep zeros.
     """
+    samples = spread_for_iteration(samples.select("model_id", "label", "features"))
     if model_ids is None:
         model_ids = sorted(r[0] for r in samples.select("model_id").distinct().collect())
     counts = {r["model_id"]: r["n"] for r in samples.groupBy("model_id").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -62,6 +64,7 @@ def gradient_logistic(samples: DataFrame, size: int, eta: float = 0.01, mu: floa
             np.add.at(grad, (rows, grad_rows["idx"].to_numpy()), grad_rows["g"].to_numpy())
         safe_n = np.where(n > 0, n, 1.0)[:, None]
         weights = weights - eta * (grad / safe_n + 2.0 * mu * weights) * (n > 0)[:, None]
+    samples.unpersist()
     return weights
 
 

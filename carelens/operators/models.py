@@ -20,6 +20,8 @@ from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelens.functions.ordering import spread_for_iteration
+
 
 def _to_sparse(size):
     def build(features):
@@ -45,7 +47,15 @@ def fit_logistic(train: DataFrame, c: float = 1.0, max_iter: int = 1000, tol: fl
     lr = LogisticRegression(featuresCol=features_col, labelCol="label", regParam=1.0 / (c * max(n, 1)),
                             elasticNetParam=0.0, standardization=False, fitIntercept=True,
                             maxIter=max_iter, tol=tol)
-    return lr.fit(train.withColumn("label", F.col("label").cast("double")))
+    return _fit(lr, train)
+
+
+def _fit(estimator, train: DataFrame):
+    data = spread_for_iteration(train.withColumn("label", F.col("label").cast("double")))
+    try:
+        return estimator.fit(data)
+    finally:
+        data.unpersist()
 
 
 def fit_svm(train: DataFrame, c: float = 1.0, features_col: str = "vec", max_iter: int = 50):
@@ -53,12 +63,12 @@ def fit_svm(train: DataFrame, c: float = 1.0, features_col: str = "vec", max_ite
     n = train.count()
     svc = LinearSVC(featuresCol=features_col, labelCol="label", regParam=1.0 / (c * max(n, 1)),
                     standardization=False, fitIntercept=True, maxIter=max_iter)
-    return svc.fit(train.withColumn("label", F.col("label").cast("double")))
+    return _fit(svc, train)
 
 
 def fit_tree(train: DataFrame, max_depth: int = 5, features_col: str = "vec", seed: int = 6505):
     tree = DecisionTreeClassifier(featuresCol=features_col, labelCol="label", maxDepth=max_depth, seed=seed)
-    return tree.fit(train.withColumn("label", F.col("label").cast("double")))
+    return _fit(tree, train)
 
 
 def positive_probability(predictions: DataFrame) -> DataFrame:
@@ -195,7 +205,11 @@ def top_eigenvectors(apply_g, width: int, k: int, seed: int = 6250, tol: float =
 
 def svd_components(samples: DataFrame, size: int, k: int = 175) -> np.ndarray:
     """Top-k right singular vectors (uncentred) of the patient-by-feature matrix, shape (size, k)."""
-    _, vecs = top_eigenvectors(lambda m: gram_product(samples, m), size, min(k, size))
+    rows = spread_for_iteration(samples.select("features"))
+    try:
+        _, vecs = top_eigenvectors(lambda m: gram_product(rows, m), size, min(k, size))
+    finally:
+        rows.unpersist()
     return vecs
 
 
@@ -206,6 +220,7 @@ def pca_components(samples: DataFrame, size: int, k: int = 10) -> tuple[np.ndarr
     data is D^-1 (A^T A - n mu mu^T) D^-1 / (n - 1); products with it need only A^T A
     times a block, so the data is never densified or centred.
     """
+    samples = spread_for_iteration(samples.select("features"))
     sums, sumsq, n = column_moments(samples, size)
     mean = sums / max(n, 1)
     var = np.clip((sumsq - n * mean * mean) / max(n - 1, 1), 0.0, None)
@@ -217,7 +232,10 @@ def pca_components(samples: DataFrame, size: int, k: int = 10) -> tuple[np.ndarr
         out = gram_product(samples, dm) - n * np.outer(mean, mean @ dm)
         return inv[:, None] * out / max(n - 1, 1)
 
-    _, vecs = top_eigenvectors(apply_cov, size, min(k, size))
+    try:
+        _, vecs = top_eigenvectors(apply_cov, size, min(k, size))
+    finally:
+        samples.unpersist()
     return vecs, mean, sd
 
 
@@ -268,7 +286,7 @@ def fit_mlp(train: DataFrame, layers: list[int], seed: int = 6250, max_iter: int
     """Feed-forward classifier (sigmoid hidden layers, softmax output, L-BFGS)."""
     mlp = MultilayerPerceptronClassifier(featuresCol=features_col, labelCol="label", layers=layers,
                                          seed=seed, maxIter=max_iter, blockSize=128)
-    return mlp.fit(train.withColumn("label", F.col("label").cast("double")))
+    return _fit(mlp, train)
 
 
 def mlp_layers(weights: np.ndarray, layers: list[int]) -> list[tuple[np.ndarray, np.ndarray]]:
