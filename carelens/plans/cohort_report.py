@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from carelens.operators import cohorts
 from carelens.plans.common import event_tables
 from carelens.session import scratch_dir
+from carelens.sources.text import read_delimited, write_delimited
 
 
 def register_event_views(spark: SparkSession, events: DataFrame, mortality: DataFrame) -> None:
@@ -29,8 +30,9 @@ def cohort_statistics_report(spark: SparkSession, data_dir: str, out_dir: str |
     register_event_views(spark, events, mortality)
     out = out_dir or scratch_dir(spark, "cohort-report")
     report = cohorts.cohort_statistics(events, mortality)
-    report.write.mode("overwrite").partitionBy("cohort", "metric").parquet(f"{out}/reports")
-    return spark.read.parquet(f"{out}/reports").select(
+    write_delimited(report, f"{out}/reports", sep="\t", partition_by=["cohort", "metric"])
+    return read_delimited(spark, f"{out}/reports", "avg double, median double, min bigint, max bigint, "
+                          "cohort string, metric string", sep="\t").select(
         "cohort", "metric", "avg", "median", "min", "max")
 
 

@@ -42,3 +42,16 @@ def offset_event_counts(lines: DataFrame, col: str = "value") -> DataFrame:
     fields = F.split(F.col(col), ",", -1)
     return (lines.where(F.size(fields) == 4)
             .groupBy(fields[1].alias("event_name")).agg(F.count(F.lit(1)).alias("n")))
+
+
+def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = False,
+                    partition_by: list[str] | None = None) -> None:
+    """Store a report or pipeline stage as delimited text, overwriting; one folder per partition value."""
+    writer = df.write.mode("overwrite").option("sep", sep).option("header", header)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.csv(path)
+
+
+def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = ",", header: bool = False) -> DataFrame:
+    return spark.read.option("sep", sep).option("header", header).schema(schema).csv(path)
