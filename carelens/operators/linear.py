@@ -38,6 +38,12 @@ def with_weights(samples: DataFrame, weights: np.ndarray, model_ids: list[int])
     return samples.join(F.broadcast(w), "model_id", "inner")
 
 
+def single_model(samples: DataFrame, model_id: int = 1) -> DataFrame:
+    """Tag every row with one model id. The id comes from an explode over the model set, so
+    joins on it stay equi-joins instead of being folded into a constant."""
+    return samples.select("*", F.explode(F.array(F.lit(int(model_id)))).alias("model_id"))
+
+
 def gradient_logistic(samples: DataFrame, size: int, eta: float = 0.01, mu: float = 0.0, steps: int = 20,
                       model_ids: list[int] | None = None, init: np.ndarray | None = None) -> np.ndarray:
     """Fit one weight vector per model_id: w <- w - eta (mean((sigmoid(w.x) - y) x) + 2 mu w), from zero

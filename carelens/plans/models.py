@@ -43,7 +43,7 @@ def _train_test(samples: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _single(df: DataFrame) -> DataFrame:
-    return df.withColumn("model_id", F.lit(1))
+    return linear.single_model(df, 1)
 
 
 def gradient_logistic_weights(spark: SparkSession, data_dir: str, eta: float = ETA, mu: float = MU,
