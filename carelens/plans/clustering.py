@@ -24,31 +24,37 @@ def _records(spark: SparkSession, data_dir: str):
 
 
 def diagnosis_count_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Diagnosis records per patient and exact code, as a double."""
     dx, _, _ = _records(spark, data_dir)
     return cf.diagnosis_features(dx)
 
 
 def medication_count_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Medication orders per patient and lower-cased drug name."""
     _, _, meds = _records(spark, data_dir)
     return cf.medication_features(meds)
 
 
 def lab_mean_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean of each patient's valid lab values per lower-cased test name."""
     _, labs, _ = _records(spark, data_dir)
     return cf.lab_features(labs)
 
 
 def clinical_feature_tuples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Diagnosis counts, medication counts and lab means stacked as (patient_id, kind, name, value)."""
     return cf.feature_tuples(*_records(spark, data_dir))
 
 
 def candidate_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature tuples restricted to records whose name appears in any criteria code set."""
     crit = ph.read_criteria(read_table(spark, data_dir, "criteria"))
     dx, labs, meds = _records(spark, data_dir)
     return cf.candidate_tuples(dx, labs, meds, crit)
 
 
 def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense z-scores of every clinical feature for every featured patient (absent = 0)."""
     tuples = cf.feature_tuples(*_records(spark, data_dir))
     return cf.standardize(tuples, cf.feature_index(tuples))
 
@@ -67,19 +73,23 @@ def projected(spark: SparkSession, tuples: DataFrame, out: str, name: str, k: in
 
 
 def pca_projection(spark: SparkSession, data_dir: str, k: int = PCA_COMPONENTS) -> DataFrame:
+    """Standardised clinical features projected on their top principal components."""
     tuples = cf.feature_tuples(*_records(spark, data_dir))
     return projected(spark, tuples, scratch_dir(spark, "pca"), "all", k)
 
 
 def kmeans_assignments(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """k-means cluster of each patient on the projected clinical features."""
     return cl.kmeans_assign(pca_projection(spark, data_dir), k)
 
 
 def gmm_assignments(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Most likely Gaussian-mixture component of each patient on the projected features."""
     return cl.gmm_assign(pca_projection(spark, data_dir), k)
 
 
 def random_centres(k: int, dim: int, seed: int = cl.SEED) -> np.ndarray:
+    """Seeded standard-normal starting centres for streaming k-means."""
     return np.random.default_rng(seed).standard_normal((k, dim))
 
 

@@ -65,6 +65,7 @@ def linear_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bagging_samples(spark: SparkSession, data_dir: str, n_models: int = N_MODELS, ratio: float = BAG_RATIO,
                     seed: int = fx.SPLIT_SEED) -> DataFrame:
+    """Bag memberships (model_id, patient_id) drawn from training patients."""
     samples, _, _ = labelled_samples(spark, data_dir)
     train, _ = _train_test(samples)
     return linear.bagging_samples(train, n_models, ratio, seed).select(F.col("model_id").cast("int"), "patient_id")
@@ -80,11 +81,13 @@ def _ensemble(spark: SparkSession, data_dir: str, out_dir: str | None = None):
 
 
 def ensemble_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One gradient-step logistic weight vector per bag, as (model_id, idx, weight)."""
     _, _, _, w, ids, _ = _ensemble(spark, data_dir)
     return linear.weights_table(spark, w, ids)
 
 
 def ensemble_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out patients scored by the mean probability of the bagged models."""
     _, _, test, w, ids, _ = _ensemble(spark, data_dir)
     return linear.ensemble_scores(test, w, ids)
 
@@ -111,6 +114,7 @@ def _vectors(samples: DataFrame, size: int) -> DataFrame:
 
 
 def logistic_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out probabilities and predictions of L2 logistic regression (C = 1)."""
     samples, size, _ = labelled_samples(spark, data_dir)
     train, test = _train_test(_vectors(samples, size))
     model = md.fit_logistic(train)
@@ -119,12 +123,14 @@ def logistic_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def svm_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out predictions of a linear SVM fitted on training patients."""
     samples, size, _ = labelled_samples(spark, data_dir)
     train, test = _train_test(_vectors(samples, size))
     return md.predict_binary(md.fit_svm(train), test).select("patient_id", "prediction")
 
 
 def tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out predictions of a depth-5 decision tree fitted on training patients."""
     samples, size, _ = labelled_samples(spark, data_dir)
     train, test = _train_test(_vectors(samples, size))
     return md.predict_binary(md.fit_tree(train), test).select("patient_id", "prediction")
@@ -184,6 +190,7 @@ def _svd_logistic(train: DataFrame, score: DataFrame, size: int, k: int = SVD_CO
 
 
 def svd_logistic_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out probabilities of logistic regression on a 175-component projection fitted on training rows."""
     samples, size, _ = labelled_samples(spark, data_dir)
     train, test = _train_test(samples)
     return _svd_logistic(train, test, size)

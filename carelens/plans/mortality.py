@@ -63,31 +63,37 @@ def typed_mortality_features(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def index_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prediction date per patient: death day minus 30 days, or the last event date."""
     events, mortality = event_tables(spark, data_dir)
     return fx.index_dates(events, mortality)
 
 
 def event_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event with its patient's label and days between the event and the index date."""
     events, mortality = event_tables(spark, data_dir)
     return fx.event_offsets(events, mortality)
 
 
 def observation_window_events(spark: SparkSession, data_dir: str, days: int = fx.WINDOW_DAYS) -> DataFrame:
+    """Events inside the observation window ending at each patient's index date."""
     events, mortality = event_tables(spark, data_dir)
     return fx.observation_window(events, fx.index_dates(events, mortality), days)
 
 
 def windowed_count_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-null windowed events counted per patient and code."""
     events, mortality = event_tables(spark, data_dir)
     return fx.windowed_counts(events, mortality)
 
 
 def typed_aggregate_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Windowed lab counts and diagnosis/drug value sums per patient and code."""
     events, mortality = event_tables(spark, data_dir)
     return fx.typed_aggregates(events, mortality)
 
 
 def feature_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct windowed codes in byte order numbered from 0."""
     events, mortality = event_tables(spark, data_dir)
     return fx.build_vocabulary(fx.windowed_counts(events, mortality))
 
@@ -105,10 +111,12 @@ def encoded_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def max_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encoded counts divided by the largest value of their index."""
     return fx.max_scale(encoded_features(spark, data_dir))
 
 
 def outcome_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mortality label (1 dead, 0 alive) of every featured patient."""
     events, mortality = event_tables(spark, data_dir)
     feats = fx.mortality_features(events, mortality)["features"]
     return feats.select("patient_id", "label").distinct()
@@ -123,10 +131,12 @@ def labelled_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def patient_sparse_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One index-ordered sparse vector of scaled features per patient, with width and label."""
     return labelled_vectors(spark, data_dir).select("patient_id", "label", "size", "features")
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeatable md5-draw assignment of featured patients to train or test."""
     return fx.train_test_split(outcome_labels(spark, data_dir)).select("patient_id", "label", "split")
 
 

@@ -16,6 +16,7 @@ def _criteria(spark: SparkSession, data_dir: str) -> ph.Criteria:
 
 
 def flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-patient criteria flags computed from the clinical records of a data folder."""
     dx, labs, meds = clinical.clinical_records(spark, data_dir)
     return ph.criteria_flags(dx, labs, meds, _criteria(spark, data_dir))
 
@@ -28,37 +29,45 @@ def t2dm_phenotype(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def patient_universe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every (trimmed) patient seen in diagnoses, valid labs or medication orders."""
     return ph.patient_universe(*clinical.clinical_records(spark, data_dir))
 
 
 def criteria_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Diabetes code-set membership, first drug instants, glucose testing and abnormal labs per patient."""
     return flags(spark, data_dir)
 
 
 def phenotype_case_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type-2 diabetes cases with the rule path (1, 2 or 3) that made each a case."""
     f = flags(spark, data_dir)
     return f.select("patient_id", ph.case_path().cast("int").alias("path")).where(F.col("path").isNotNull())
 
 
 def phenotype_controls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Glucose-tested patients with no abnormal lab and no diabetes-related diagnosis."""
     return flags(spark, data_dir).where(ph.control()).select("patient_id")
 
 
 def abnormal_lab_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients with at least one lab value beyond the criteria thresholds."""
     labs = clinical.load_labs(read_table(spark, data_dir, "lab_results"))
     return ph.abnormal_lab_patients(labs, _criteria(spark, data_dir))
 
 
 def diagnosis_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encounter diagnosis codes with their patient and encounter instant."""
     return clinical.load_diagnoses(read_table(spark, data_dir, "encounters"),
                                    read_table(spark, data_dir, "encounter_dx"))
 
 
 def lab_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lab results with lower-cased names and parsed finite values."""
     return clinical.load_labs(read_table(spark, data_dir, "lab_results"))
 
 
 def medication_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Medication orders with order instant and lower-cased drug name."""
     return clinical.load_medications(read_table(spark, data_dir, "medication_orders"))
 
 

@@ -21,6 +21,7 @@ CURVE_STEPS = (1, 2, 5, 10, 20, 50, 100)
 
 
 def signal_load(spark: SparkSession, data_dir: str, layout: str = "flat") -> DataFrame:
+    """Signals packed into standardised arrays with zero-based labels."""
     return load_signals(read_table(spark, data_dir, "signals"), layout)
 
 

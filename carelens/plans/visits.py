@@ -25,14 +25,17 @@ def _stages(spark: SparkSession, data_dir: str) -> dict:
 
 
 def icd9_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admission diagnosis codes cut to their ICD-9 category."""
     return sq.rollup_icd9(read_table(spark, data_dir, "admission_dx"))
 
 
 def visit_codemap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories of training subjects in byte order numbered from 0."""
     return _stages(spark, data_dir)["codemap"]
 
 
 def daily_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known category ids of each patient grouped per UTC admission day."""
     return _stages(spark, data_dir)["visits"]
 
 
@@ -49,10 +52,12 @@ def visit_sequence_dataset(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def multi_hot_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each patient's visits as a visits x categories 0/1 matrix."""
     stages = _stages(spark, data_dir)
     width = stages["codemap"].agg(F.count(F.lit(1))).first()[0]
     return sq.multi_hot(stages["sequences"], int(width))
 
 
 def padded_visit_batches(spark: SparkSession, data_dir: str, batch_size: int = sq.BATCH_SIZE) -> DataFrame:
+    """Batches of 64 sequences per split, longest first, padded to the batch's longest."""
     return sq.padded_batches(_stages(spark, data_dir)["sequences"], batch_size)
