@@ -59,3 +59,22 @@ def test_online_logistic_scores_before_update(spark):
         for i, pi in enumerate(p):
             assert abs(got[s + i] - pi) < 1e-12
         w = w - 0.5 * (xb.T @ (p - yb) / len(yb))
+
+
+def test_streaming_kmeans_resumes_when_later_batches_arrive(spark):
+    import os
+    import shutil
+    df, rows = points(spark, n=20, seed=9)
+    staged = tempfile.mkdtemp(prefix="skm-staged-")
+    n = stage_ordered_batches(df, "patient_id", 8, staged)
+    live = tempfile.mkdtemp(prefix="skm-live-")
+    os.makedirs(f"{live}/stream")
+    names = sorted(os.listdir(f"{staged}/stream"))
+    assert len(names) == n
+    for name in names[:3]:
+        shutil.copytree(f"{staged}/stream/{name}", f"{live}/stream/{name}")
+    run_streaming_kmeans(spark, live, f"{live}/state", df.schema, k=3)
+    for name in names[3:]:
+        shutil.copytree(f"{staged}/stream/{name}", f"{live}/stream/{name}")
+    run_streaming_kmeans(spark, live, f"{live}/state", df.schema, k=3)
+    assert np.allclose(final_centres(spark, f"{live}/state"), batch_replay(rows, 8))
