@@ -200,9 +200,11 @@ def risk_score_submission(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Mortality probabilities for held-out patients from a projected logistic model fitted on training
     patients only (vocabulary, maxima, projection and weights); writes patient_id,probability as CSV."""
     events, mortality = event_tables(spark, data_dir)
-    counts = fx.windowed_counts(events, mortality).withColumn("split", fx.split_column())
-    train_counts = counts.where(F.col("split") == "train")
     out = out_dir or scratch_dir(spark, "risk-scores")
+    fx.windowed_counts(events, mortality).withColumn("split", fx.split_column()) \
+        .write.mode("overwrite").parquet(f"{out}/counts")
+    counts = spark.read.parquet(f"{out}/counts")
+    train_counts = counts.where(F.col("split") == "train")
     fx.build_vocabulary(train_counts).write.mode("overwrite").parquet(f"{out}/vocabulary")
     vocab = spark.read.parquet(f"{out}/vocabulary")
     size = vocab.count()
