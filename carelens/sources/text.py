@@ -55,3 +55,23 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = Fal
 
 def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = ",", header: bool = False) -> DataFrame:
     return spark.read.option("sep", sep).option("header", header).schema(schema).csv(path)
+
+
+EVENT_TEXT_SCHEMA = "patient_id long, event_id string, event_description string, event_date date, value double"
+MORTALITY_TEXT_SCHEMA = "patient_id long, death_date date, label int"
+VOCABULARY_TEXT_SCHEMA = "idx int, event_id string"
+
+
+def read_event_text(spark: SparkSession, events_path: str, mortality_path: str, header: bool = True,
+                    sep: str = ",") -> tuple[DataFrame, DataFrame]:
+    """Typed scans of delimited event-log and mortality files (dates as yyyy-MM-dd), with or
+    without a header line, giving the same columns as the Parquet tables."""
+    def scan(path, schema):
+        return (spark.read.option("header", header).option("sep", sep).option("dateFormat", "yyyy-MM-dd")
+                .option("mode", "DROPMALFORMED").schema(schema).csv(path))
+    return scan(events_path, EVENT_TEXT_SCHEMA), scan(mortality_path, MORTALITY_TEXT_SCHEMA)
+
+
+def read_vocabulary_text(spark: SparkSession, path: str, header: bool = True, sep: str = ",") -> DataFrame:
+    """A supplied feature vocabulary (idx, event_id), comma- or space-separated."""
+    return spark.read.option("header", header).option("sep", sep).schema(VOCABULARY_TEXT_SCHEMA).csv(path)

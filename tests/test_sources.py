@@ -65,3 +65,23 @@ def test_signal_layouts(spark):
     assert len(seq[2]["signal"]) == 178 and seq[2]["signal"][1] == [4.0]
     with pytest.raises(ValueError):
         load_signals(df, "square")
+
+
+def test_event_text_reader_with_and_without_header(spark):
+    import datetime as dt
+    from carelens.operators import features as fx
+    folder = tempfile.mkdtemp(prefix="events-")
+    with open(os.path.join(folder, "events.csv"), "w") as f:
+        f.write("patient_id,event_id,event_description,timestamp,value\n"
+                "1,DIAG1,Some text,2014-01-01,1.0\n1,LAB2,\"Glucose, serum\",2014-01-05,\n")
+    with open(os.path.join(folder, "mortality.csv"), "w") as f:
+        f.write("patient_id,timestamp,label\n1,2014-03-04,1\n")
+    events, mortality = text.read_event_text(spark, os.path.join(folder, "events.csv"),
+                                             os.path.join(folder, "mortality.csv"))
+    assert events.count() == 2 and events.where("value is null").count() == 1
+    idx = fx.index_dates(events, mortality).first()
+    assert idx["index_date"] == dt.date(2014, 2, 2)
+    with open(os.path.join(folder, "vocab.txt"), "w") as f:
+        f.write("0 DIAG1\n1 LAB2\n")
+    voc = text.read_vocabulary_text(spark, os.path.join(folder, "vocab.txt"), header=False, sep=" ")
+    assert [tuple(r) for r in voc.orderBy("idx").collect()] == [(0, "DIAG1"), (1, "LAB2")]
