@@ -1,5 +1,7 @@
 """Evaluation operators against brute force, with ties and one-class edge cases."""
 
+# Every patient, code, record and text line below is made up for these tests; malformed lines are malformed on purpose.
+
 import itertools
 import math
 

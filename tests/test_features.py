@@ -1,5 +1,7 @@
 """Feature pipeline edges on hand-built rows."""
 
+# Every patient, code, record and text line below is made up for these tests; malformed lines are malformed on purpose.
+
 import datetime as dt
 
 from pyspark.sql import functions as F

@@ -1,5 +1,7 @@
 """Linear models and projections against NumPy brute force on small built samples."""
 
+# Every patient, code, record and text line below is made up for these tests; malformed lines are malformed on purpose.
+
 import numpy as np
 from pyspark.sql import functions as F
 

@@ -1,5 +1,7 @@
 """Phenotype rules: thresholds, drug ordering paths and code normalisation."""
 
+# Every patient, code, record and text line below is made up for these tests; malformed lines are malformed on purpose.
+
 import datetime as dt
 
 from carelens.operators import phenotype as ph

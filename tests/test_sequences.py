@@ -1,5 +1,7 @@
 """Visit sequences and distributed ordering."""
 
+# Every patient, code, record and text line below is made up for these tests; malformed lines are malformed on purpose.
+
 import datetime as dt
 
 import numpy as np

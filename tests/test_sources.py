@@ -1,5 +1,7 @@
 """Sources and sinks: round trips and malformed input on files made for the test."""
 
+# Every patient, code, record and text line below is made up for these tests; malformed lines are malformed on purpose.
+
 import os
 import tempfile
 

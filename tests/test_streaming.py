@@ -1,5 +1,7 @@
 """Streams equal the same updates applied in batch, also after a restart."""
 
+# Every patient, code, record and text line below is made up for these tests; malformed lines are malformed on purpose.
+
 import tempfile
 
 import numpy as np
