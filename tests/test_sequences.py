@@ -55,3 +55,11 @@ def test_global_index_matches_sort(spark):
     assert got == {v: v for v in range(500)}
     got_s = {r["s"]: r["pos"] for r in global_index(df, ["s"], "pos", buckets=5).collect()}
     assert got_s == {s: i for i, s in enumerate(sorted(got_s))}
+
+
+def test_global_index_with_a_hot_leading_value(spark):
+    rows = [(7 if i % 3 == 0 else i, i) for i in range(600)]
+    df = spark.createDataFrame(rows, "k long, id long")
+    got = {r["id"]: r["pos"] for r in global_index(df, ["k", "id"], "pos", buckets=6).collect()}
+    want = {rid: pos for pos, (_, rid) in enumerate(sorted(rows))}
+    assert got == want
