@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -56,11 +55,6 @@ def _is_spark_uuid_dir(path: str) -> bool:
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder under the shared checkpoint root for one job's written tables."""
+    """The path of a new, unique folder under the shared checkpoint root for one job's written tables."""
     root = checkpoint_root(spark)
-    path = f"{root.rstrip('/')}/carelens-{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif path.startswith("/"):
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{root.rstrip('/')}/carelens-{name}-{uuid.uuid4().hex[:12]}"
