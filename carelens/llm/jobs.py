@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from carelens.llm import packing
+from carelens.llm import chat, language_id, packing, warc
+from carelens.llm.text import written
+from carelens.session import scratch_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -15,3 +17,22 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences, with a digest of its ids."""
     pieces = packing.pack_documents(_table(spark, data_dir, "documents"), packing.tokenizer_file())
     return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC bundles and report every record as read back from them."""
+    index = warc.write_archives(_table(spark, data_dir, "pages"), scratch_dir(spark, "warc"))
+    return warc.read_archives(index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Format conversations, write the segments, and sum up each conversation as read back from them."""
+    return chat.read_conversations(written(chat.format_conversations(turns), "chat-segments"))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language from profiles learned on three quarters of the documents."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+    profiles = language_id.learn_profiles(docs.filter(~held_out).select("text", "lang"))
+    return language_id.identify_language(docs.select("doc_id", held_out.alias("held_out"), "text"), profiles)
