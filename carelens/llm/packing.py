@@ -23,7 +23,7 @@ PIECES = "doc_id long, piece int, start long, length long, ids binary, sequence_
 #: A sequence with at most this many free tokens is closed; others are packed again with later pieces.
 SLACK = 4
 #: Pieces are packed in lots of this many sequences' worth of tokens; what stays open goes to the next lot.
-LOT_SEQUENCES = 2000
+LOT_SEQUENCES = 1000
 _CACHE: dict[str, WordTokens] = {}
 #: Characters that a tokenizer groups into a piece of its own behind a word.
 PUNCTUATION = "!#$%&()*+,-./:;=?@"
@@ -32,12 +32,12 @@ PUNCTUATION = "!#$%&()*+,-./:;=?@"
 class WordTokens:
     """Token ids of texts by a lower-casing tokenizer that never joins characters across white space.
 
-    Each distinct word is tokenised once. The table of words starts anew when it gets too large. Words
-    of letters with at most punctuation behind them go straight to the tokenizer's merge model, which is
+    Each distinct word is tokenised once, until the table of words is full; later words are then forgotten
+    after the texts that held them. Words of letters with at most punctuation behind them go straight to the tokenizer's merge model, which is
     several times as fast; all others take the tokenizer's whole way.
     """
 
-    def __init__(self, path: str, most_words: int = 1_000_000):
+    def __init__(self, path: str, most_words: int = 250_000):
         from tokenizers import Tokenizer, pre_tokenizers
         self.tokenizer, self.most_words = Tokenizer.from_file(path), most_words
         to_chars = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
@@ -47,9 +47,6 @@ class WordTokens:
                 self.byte_chars[b] = to_chars.pre_tokenize_str(bytes([0xC3, b]).decode())[0][0][1]
             elif 194 <= b < 224:
                 self.byte_chars[b] = to_chars.pre_tokenize_str(bytes([b, 0x80]).decode())[0][0][0]
-        self.clear()
-
-    def clear(self) -> None:
         self.index: dict[bytes, int] = {}
         self.pieces: dict[str, list[int]] = {}
         self.starts, self.lengths, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
@@ -64,7 +61,9 @@ class WordTokens:
     def piece(self, text: str) -> list[int]:
         if (ids := self.pieces.get(text)) is None:
             chars = text.encode().decode("latin-1").translate(self.byte_chars)
-            ids = self.pieces[text] = [t.id for t in self.tokenizer.model.tokenize(chars)]
+            ids = [t.id for t in self.tokenizer.model.tokenize(chars)]
+            if len(self.pieces) < self.most_words:
+                self.pieces[text] = ids
         return ids
 
     def learn(self, words: list[bytes]) -> None:
@@ -80,10 +79,9 @@ class WordTokens:
         data, offsets = utf8(column)
         first = word_spans(data, offsets)[2]
         words = b" ".join(data[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])).lower().split()
-        if len(self.index) > self.most_words:
-            self.clear()
-        if unknown := set(words).difference(self.index):
-            self.learn(list(unknown))
+        known = len(self.index), len(self.ids)
+        if unknown := list(set(words).difference(self.index)):
+            self.learn(unknown)
         codes = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
         lengths = self.lengths[codes]
         before = np.append(0, np.cumsum(lengths))[first] + np.arange(len(first))
@@ -91,6 +89,10 @@ class WordTokens:
         place = np.ones(before[-1], bool)
         place[before[1:] - 1] = False
         out[place] = self.ids[ranges(self.starts[codes], lengths)]
+        if len(self.index) > self.most_words:
+            for word in unknown:
+                del self.index[word]
+            self.starts, self.lengths, self.ids = self.starts[:known[0]], self.lengths[:known[0]], self.ids[:known[1]]
         return out, before
 
 
