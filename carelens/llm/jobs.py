@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from carelens.llm import chat, language_id, packing, warc
+from carelens.llm import chat, language_id, language_model, packing, warc
 from carelens.llm.text import written
 from carelens.session import scratch_dir
 
@@ -36,3 +36,9 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
     profiles = language_id.learn_profiles(docs.filter(~held_out).select("text", "lang"))
     return language_id.identify_language(docs.select("doc_id", held_out.alias("held_out"), "text"), profiles)
+
+
+def scored_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a language model trained on four fifths of the documents."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 1
+    return language_model.score_texts(_table(spark, data_dir, "documents").select("doc_id", "text", held_out.alias("held_out")))
