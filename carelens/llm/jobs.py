@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from carelens.llm import chat, language_id, language_model, packing, warc
+from carelens.llm import chat, decontamination, language_id, language_model, packing, quality, warc
 from carelens.llm.text import written
 from carelens.session import scratch_dir
 
@@ -42,3 +42,14 @@ def scored_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a language model trained on four fifths of the documents."""
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 1
     return language_model.score_texts(_table(spark, data_dir, "documents").select("doc_id", "text", held_out.alias("held_out")))
+
+
+def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality measures and whether the rules keep it."""
+    judged = quality.judge(_table(spark, data_dir, "documents").select("doc_id", "text", "lang"), _table(spark, data_dir, "labels"))
+    return judged.select("document.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold passages of benchmark items, replaced words allowed."""
+    return decontamination.find_overlaps(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
