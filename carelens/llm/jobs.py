@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from carelens.llm import chat, decontamination, language_id, language_model, packing, quality, warc
+from carelens.llm import (chat, decontamination, language_id, language_model, packing, quality, suffix_dedup, warc,
+                          window_dedup)
 from carelens.llm.text import written
 from carelens.session import scratch_dir
 
@@ -53,3 +54,15 @@ def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold passages of benchmark items, replaced words allowed."""
     return decontamination.find_overlaps(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def without_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes of each document repeat elsewhere in strings of 200 bytes, and a digest of what is left."""
+    cut = suffix_dedup.remove_repeated_bytes(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def without_repeated_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat elsewhere in runs of 35 words, and a digest of what is left."""
+    cut = window_dedup.remove_repeated_windows(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", F.col("n_units").alias("n_words"), "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
