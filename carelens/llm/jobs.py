@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from carelens.llm import (chat, decontamination, language_id, language_model, packing, quality, suffix_dedup, warc,
-                          window_dedup)
+from carelens.llm import (chat, decontamination, language_id, language_model, near_duplicates, packing, quality,
+                          suffix_dedup, warc, window_dedup)
 from carelens.llm.text import written
 from carelens.session import scratch_dir
 
@@ -66,3 +66,8 @@ def without_repeated_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat elsewhere in runs of 35 words, and a digest of what is left."""
     cut = window_dedup.remove_repeated_windows(_table(spark, data_dir, "documents").select("doc_id", "text"))
     return cut.select("doc_id", F.col("n_units").alias("n_words"), "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicates_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's near-duplicate class and how many others its shingles link it to."""
+    return near_duplicates.near_duplicate_classes(_table(spark, data_dir, "documents")).select("doc_id", "class_id", "n_links")
