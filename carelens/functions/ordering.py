@@ -57,10 +57,9 @@ def global_index(df: DataFrame, order_cols: list[str], name: str = "pos", bucket
 
 
 def spread_for_iteration(df: DataFrame) -> DataFrame:
-    """Persist an input that an iterative algorithm scans many times, spread over at least as
-    many partitions as the cluster has task slots so every pass uses all of them."""
+    """Persist an input that an iterative algorithm scans many times, dealt evenly over all task slots so
+    that every pass uses them."""
     from pyspark import StorageLevel
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        df = df.repartition(slots)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    spark = df.sparkSession
+    parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)

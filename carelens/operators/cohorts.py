@@ -27,10 +27,15 @@ def with_cohort(events: DataFrame, mortality: DataFrame) -> DataFrame:
             .drop("__dead"))
 
 
-def cohort_events(events: DataFrame, mortality: DataFrame) -> DataFrame:
-    """Every event row, repeated rows kept, with its patient's cohort."""
-    return with_cohort(events.select("patient_id", "event_id", "event_date", "value"), mortality) \
-        .select("patient_id", "event_id", "event_date", "value", "cohort")
+def cohort_events(events: DataFrame, dead: DataFrame) -> DataFrame:
+    """Every event row, repeated rows kept, with its patient's cohort.
+
+    ``dead`` is a written table of ``deceased``: one plain join, which the planner can split for a patient
+    with much of the log.
+    """
+    listed = dead.select("patient_id", F.lit("dead").alias("cohort"))
+    return (events.join(listed, "patient_id", "left")
+            .select("patient_id", "event_id", "event_date", "value", F.coalesce("cohort", F.lit("alive")).alias("cohort")))
 
 
 def event_frequency(events: DataFrame) -> DataFrame:
@@ -74,11 +79,13 @@ def cohort_statistics(events: DataFrame, mortality: DataFrame) -> DataFrame:
 
 
 def top_codes(events: DataFrame, mortality: DataFrame, k: int = 5) -> DataFrame:
-    """The k commonest diagnosis, lab and drug codes per cohort, by occurrences, ties by code."""
-    kinds = events.select("patient_id", "event_id", event_kind("event_id").alias("kind")) \
-        .where(F.col("kind").isNotNull())
-    counts = (with_cohort(kinds, mortality)
-              .groupBy("cohort", "kind", "event_id").agg(F.count(F.lit(1)).alias("n")))
+    """The k commonest diagnosis, lab and drug codes per cohort, by occurrences, ties by code.
+
+    Occurrences are counted per patient and code before patients meet their cohort.
+    """
+    kinds = (events.groupBy("patient_id", "event_id").agg(F.count(F.lit(1)).alias("n"))
+             .withColumn("kind", event_kind("event_id")).where(F.col("kind").isNotNull()))
+    counts = with_cohort(kinds, mortality).groupBy("cohort", "kind", "event_id").agg(F.sum("n").alias("n"))
     w = Window.partitionBy("cohort", "kind").orderBy(F.col("n").desc(), F.col("event_id"))
     return (counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("cohort", "kind", F.col("rank").cast("int"), "event_id", "n"))

@@ -30,15 +30,22 @@ def index_dates(events: DataFrame, mortality: DataFrame, prediction_days: int =
                     F.coalesce(F.date_sub("death_date", prediction_days), F.col("last_date")).alias("index_date")))
 
 
-def event_offsets(events: DataFrame, mortality: DataFrame) -> DataFrame:
-    """Every event with its patient's label and days_before = index date - event date."""
-    idx = index_dates(events, mortality)
-    dead = deceased(mortality).select("patient_id", F.lit(1).alias("__dead"))
+def prediction_dates(events: DataFrame, mortality: DataFrame) -> DataFrame:
+    """index_dates with each patient's label: 1 when listed as deceased, else 0."""
+    dead = deceased(mortality).select("patient_id", F.lit(1).alias("label"))
+    return (index_dates(events, mortality).join(dead, "patient_id", "left")
+            .select("patient_id", "index_date", F.coalesce("label", F.lit(0)).cast("int").alias("label")))
+
+
+def event_offsets(events: DataFrame, dates: DataFrame) -> DataFrame:
+    """Every event with its patient's label and days_before = index date - event date.
+
+    ``dates`` is a written table of ``prediction_dates``: the log then meets it in one plain join, whose
+    partitions the planner can split when one patient holds much of the log.
+    """
     return (events.select("patient_id", "event_id", "event_date", "value")
-            .join(idx, "patient_id", "inner")
-            .join(dead, "patient_id", "left")
-            .select("patient_id", "event_id", "event_date", "value",
-                    F.coalesce("__dead", F.lit(0)).cast("int").alias("label"),
+            .join(dates, "patient_id", "inner")
+            .select("patient_id", "event_id", "event_date", "value", "label",
                     F.datediff("index_date", "event_date").alias("days_before")))
 
 
@@ -55,16 +62,18 @@ def observation_window(events: DataFrame, index: DataFrame, days: int = WINDOW_D
 
 
 def windowed_rows(events: DataFrame, index: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
-    """Rows with a code and a value inside each patient's observation window, as
-    (patient_id, event_id, n, value_sum) with n = 1 per row.
+    """Rows with a code and a value inside each patient's observation window, added up per day, as
+    (patient_id, event_id, n, value_sum).
 
-    The index table has one row per patient: AQE broadcasts it when it is small, and
-    otherwise splits the skewed patient partitions of the sort-merge join.
+    The log is counted per patient, code and day before it meets the index dates, so what one patient
+    brings to a task is bounded by codes and days, however many rows the log has of them.
     """
-    return (events.where(F.col("event_id").isNotNull() & F.col("value").isNotNull())
-            .join(index, "patient_id", "inner")
+    daily = (events.where(F.col("event_id").isNotNull() & F.col("value").isNotNull())
+             .groupBy("patient_id", "event_id", "event_date")
+             .agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("value_sum")))
+    return (daily.join(index, "patient_id", "inner")
             .where(in_window(F.datediff("index_date", "event_date"), days))
-            .select("patient_id", "event_id", F.lit(1).alias("n"), F.col("value").alias("value_sum")))
+            .select("patient_id", "event_id", "n", "value_sum"))
 
 
 def _windowed(events: DataFrame, mortality: DataFrame, days: int) -> DataFrame:

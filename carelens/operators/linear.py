@@ -24,18 +24,16 @@ def _weights_frame(spark, weights: np.ndarray, model_ids: list[int]) -> DataFram
     return spark.createDataFrame(rows, "model_id int, w array<double>")
 
 
-def _dot(features_col: str = "features", weights_col: str = "w"):
+def dot_product(features_col: str = "features", weights_col: str = "w"):
     return F.aggregate(F.col(features_col), F.lit(0.0),
                        lambda acc, f: acc + f["value"] * F.coalesce(F.element_at(F.col(weights_col), f["idx"] + 1),
                                                                     F.lit(0.0)))
 
 
 def with_weights(samples: DataFrame, weights: np.ndarray, model_ids: list[int]) -> DataFrame:
-    """Attach each model's dense weight array by a broadcast join on model_id (size checked)."""
-    if weights.size > MAX_BROADCAST_WEIGHTS:
-        raise ValueError(f"{weights.size} weights exceed the broadcast bound {MAX_BROADCAST_WEIGHTS}")
+    """Attach each model's dense weight array by a join on model_id, broadcast while the weights are few."""
     w = _weights_frame(samples.sparkSession, weights, model_ids)
-    return samples.join(F.broadcast(w), "model_id", "inner")
+    return samples.join(F.broadcast(w) if weights.size <= MAX_BROADCAST_WEIGHTS else w, "model_id", "inner")
 
 
 def single_model(samples: DataFrame, model_id: int = 1) -> DataFrame:
@@ -60,7 +58,7 @@ def gradient_logistic(samples: DataFrame, size: int, eta: float = 0.01, mu: floa
     weights = np.zeros((len(model_ids), size)) if init is None else np.array(init, dtype=float)
     for _ in range(steps):
         scored = with_weights(samples, weights, model_ids).select(
-            "model_id", "features", (sigmoid(_dot()) - F.col("label")).alias("err"))
+            "model_id", "features", (sigmoid(dot_product()) - F.col("label")).alias("err"))
         grad_rows = (scored.select("model_id", "err", F.explode("features").alias("f"))
                      .groupBy("model_id", F.col("f.idx").alias("idx"))
                      .agg(F.sum(F.col("err") * F.col("f.value")).alias("g")).toPandas())
@@ -83,7 +81,7 @@ def weights_table(spark, weights: np.ndarray, model_ids: list[int]) -> DataFrame
 def score_linear(samples: DataFrame, weights: np.ndarray, model_ids: list[int]) -> DataFrame:
     """Per (model_id, patient): probability = sigmoid(w.x); prediction 1 only when > 0.5."""
     return (with_weights(samples, weights, model_ids)
-            .select("model_id", "patient_id", sigmoid(_dot()).alias("probability"))
+            .select("model_id", "patient_id", sigmoid(dot_product()).alias("probability"))
             .withColumn("prediction", (F.col("probability") > 0.5).cast("int")))
 
 

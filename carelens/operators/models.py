@@ -13,28 +13,35 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import (DecisionTreeClassifier, LinearSVC, LogisticRegression,
-                                       MultilayerPerceptronClassifier)
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from carelens.functions.ordering import spread_for_iteration
-
-
-def _to_sparse(size):
-    def build(features):
-        pairs = sorted((int(p["idx"]), float(p["value"])) for p in features or [])
-        return SparseVector(size, [i for i, _ in pairs], [v for _, v in pairs])
-    return build
+from carelens.operators.linear import dot_product, single_model, with_weights
+from carelens.session import scratch_dir
 
 
 def to_ml_vectors(samples: DataFrame, size: int, features_col: str = "features",
                   out_col: str = "vec") -> DataFrame:
-    """Add an MLlib sparse vector column of width ``size`` built from (idx, value) pairs."""
-    conv = F.udf(_to_sparse(size), VectorUDT())
-    return samples.withColumn(out_col, conv(F.col(features_col)))
+    """Add an MLlib sparse vector column of width ``size`` built from (idx, value) pairs.
+
+    The rows are written with the fields that a sparse vector is stored as, and read back as vectors, so no
+    row passes through Python.
+    """
+    pairs = F.array_sort(F.coalesce(F.col(features_col), F.array().cast(samples.schema[features_col].dataType)))
+    fields = F.struct(F.lit(0).cast("byte").alias("type"), F.lit(int(size)).alias("size"),
+                      F.transform(pairs, lambda p: p["idx"].cast("int")).alias("indices"),
+                      F.transform(pairs, lambda p: p["value"].cast("double")).alias("values"))
+    path = scratch_dir(samples.sparkSession, "vectors")
+    samples.withColumn(out_col, fields).write.parquet(path)
+    schema = StructType([*(f for f in samples.schema if f.name != out_col), StructField(out_col, VectorUDT())])
+    return samples.sparkSession.read.schema(schema).parquet(path)
 
 
 def fit_logistic(train: DataFrame, c: float = 1.0, max_iter: int = 1000, tol: float = 1e-8,
@@ -58,12 +65,93 @@ def _fit(estimator, train: DataFrame):
         data.unpersist()
 
 
-def fit_svm(train: DataFrame, c: float = 1.0, features_col: str = "vec", max_iter: int = 50):
-    """Linear SVM with intercept and L2 penalty (MLlib's hinge loss), regParam = 1 / (C n)."""
-    n = train.count()
-    svc = LinearSVC(featuresCol=features_col, labelCol="label", regParam=1.0 / (c * max(n, 1)),
-                    standardization=False, fitIntercept=True, maxIter=max_iter)
-    return _fit(svc, train)
+class SquaredHingeSvm:
+    """A fitted linear separator; ``transform`` adds prediction 1.0 or 0.0 from the (idx, value) pairs."""
+
+    def __init__(self, weights: np.ndarray, intercept: float):
+        self.weights, self.intercept = weights, intercept
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        scored = with_weights(single_model(rows), self.weights[None, :], [1])
+        return scored.withColumn("prediction", (dot_product() + self.intercept > 0).cast("double")).drop("model_id", "w")
+
+
+def fit_svm(train: DataFrame, size: int, c: float = 1.0, tol: float = 1e-5) -> SquaredHingeSvm:
+    """Linear SVM: the minimum of ||w||^2 / 2 + C * sum(max(0, 1 - y (w.x + b))^2), intercept unpenalised.
+
+    The loss is smooth, so quasi-Newton steps on the driver need only its value and gradient, each summed over
+    all tasks in one pass. It ends when the gradient has shrunk to ``tol`` of its first norm.
+    """
+    rows = spread_for_iteration(train.select("label", "features"))
+
+    def value_and_gradient(theta: np.ndarray) -> tuple[float, np.ndarray]:
+        loss, grad = _hinge_sums(rows, theta)
+        penalised = np.append(theta[:-1], 0.0)
+        return 0.5 * penalised @ penalised + c * loss, penalised + c * grad
+
+    try:
+        theta = minimise(value_and_gradient, np.zeros(size + 1), tol)
+    finally:
+        rows.unpersist()
+    return SquaredHingeSvm(theta[:-1], float(theta[-1]))
+
+
+def _hinge_sums(rows: DataFrame, theta: np.ndarray) -> tuple[float, np.ndarray]:
+    """Sum of squared hinge losses and its gradient, the intercept's last."""
+    width = len(theta)
+    bc = rows.sparkSession.sparkContext.broadcast(theta)
+
+    def run(batches):
+        t, total, grad = bc.value, 0.0, np.zeros(width)
+        for batch in batches:
+            idx, val, first = flat_pairs(batch.column("features"))
+            y = 2.0 * np.asarray(batch.column("label"), float) - 1
+            row = np.repeat(np.arange(len(y)), np.diff(first))
+            short = np.maximum(0.0, 1 - y * (np.bincount(row, val * t[idx], len(y)) + t[-1]))
+            total += float(short @ short)
+            slope = -2 * short * y
+            grad += np.bincount(idx, val * slope[row], width)
+            grad[-1] += slope.sum()
+        used = np.flatnonzero(grad)
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(used, width)), pa.array(np.append(grad[used], total))], ["idx", "g"])
+
+    sums = rows.mapInArrow(run, "idx long, g double").groupBy("idx").agg(F.sum("g").alias("g")).toPandas()
+    bc.unpersist()
+    out = np.zeros(width + 1)
+    out[sums["idx"].to_numpy(int)] = sums["g"].to_numpy()
+    return float(out[-1]), out[:-1]
+
+
+def minimise(value_and_gradient, start: np.ndarray, tol: float, memory: int = 20) -> np.ndarray:
+    """Minimum of a smooth convex function by limited-memory quasi-Newton steps with halving line search."""
+    x, steps = start, []
+    value, grad = value_and_gradient(x)
+    target = tol * max(np.linalg.norm(grad), 1e-12)
+    while np.linalg.norm(grad) > target:
+        direction, used = -grad, []
+        for s, g in reversed(steps):
+            used.append((s @ direction) / (s @ g))
+            direction = direction - used[-1] * g
+        if steps:
+            s, g = steps[-1]
+            direction = direction * ((s @ g) / (g @ g))
+        else:
+            direction = direction / max(1.0, np.linalg.norm(grad))
+        for (s, g), a in zip(steps, reversed(used)):
+            direction = direction + s * (a - (g @ direction) / (s @ g))
+        rate = 1.0
+        while True:
+            new_value, new_grad = value_and_gradient(x + rate * direction)
+            if new_value <= value + 1e-4 * rate * (grad @ direction):
+                break
+            rate /= 2
+            if rate < 1e-12:  # no smaller value can be told apart in floating point
+                return x
+        step, change = rate * direction, new_grad - grad
+        if step @ change > 0:
+            steps = [*steps, (step, change)][-memory:]
+        x, value, grad = x + step, new_value, new_grad
+    return x
 
 
 def fit_tree(train: DataFrame, max_depth: int = 5, features_col: str = "vec", seed: int = 6505):
@@ -86,19 +174,34 @@ def predict_binary(model, rows: DataFrame) -> DataFrame:
 
 # --- projections -------------------------------------------------------------------------
 
-def _pairs(feats) -> tuple[np.ndarray, np.ndarray]:
-    idx = np.fromiter((int(p["idx"]) for p in feats), dtype=np.int64, count=len(feats))
-    val = np.fromiter((float(p["value"]) for p in feats), dtype=float, count=len(feats))
-    return idx, val
+def flat_pairs(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Indices and values of a batch's (idx, value) pairs end to end, and where each row's begin."""
+    lengths = np.asarray(pc.fill_null(pc.list_value_length(column), 0), np.int64)
+    pairs = column.flatten()
+    return (np.asarray(pc.struct_field(pairs, "idx"), np.int64), np.asarray(pc.struct_field(pairs, "value"), float),
+            np.append(0, np.cumsum(lengths)))
+
+
+def _products(idx: np.ndarray, val: np.ndarray, first: np.ndarray, m: np.ndarray, most: int = 50_000):
+    """For runs of whole rows of about ``most`` pairs: first row, last row, pair range and the rows' products with m."""
+    low = 0
+    while low < len(first) - 1:
+        high = max(low + 1, int(np.searchsorted(first, first[low] + most, "right")) - 1)
+        a, b = first[low], first[high]
+        out = np.zeros((high - low, m.shape[1]))
+        filled = np.flatnonzero(np.diff(first[low:high + 1]))
+        if len(filled):
+            out[filled] = np.add.reduceat(val[a:b, None] * m[idx[a:b]], first[low:high][filled] - a, axis=0)
+        yield low, high, a, b, out
+        low = high
 
 
 def gram_product(samples: DataFrame, m: np.ndarray, features_col: str = "features") -> np.ndarray:
     """A^T A m for the sparse rows A of ``samples`` and a dense (width x l) matrix ``m``.
 
-    One pass: every task accumulates sum_rows a^T (a m) for its rows in NumPy and emits
-    the non-zero rows of that width x l block as arrays; per feature index the (at most
-    one per task) arrays are added element-wise by built-in higher-order functions.
-    Only width x l values reach the driver.
+    One pass: every task adds up a^T (a m) over its rows in NumPy and emits the non-zero rows of that width x l
+    block as arrays. Per feature index the arrays are added in two stages, so no group holds one per task. Only
+    width x l values reach the driver.
     """
     spark = samples.sparkSession
     width, l = m.shape
@@ -107,22 +210,25 @@ def gram_product(samples: DataFrame, m: np.ndarray, features_col: str = "feature
     def run(batches):
         mm = bc.value
         acc = np.zeros(mm.shape)
-        touched = np.zeros(mm.shape[0], dtype=bool)
-        for pdf in batches:
-            for feats in pdf[features_col]:
-                if feats is None or len(feats) == 0:
-                    continue
-                idx, val = _pairs(feats)
-                acc[idx] += np.outer(val, val @ mm[idx])
-                touched[idx] = True
-        rows = np.nonzero(touched)[0]
-        yield pd.DataFrame({"idx": rows.astype("int32"), "v": list(acc[rows])})
-
-    partial = samples.select(features_col).mapInPandas(run, "idx int, v array<double>")
-    zero = F.array_repeat(F.lit(0.0), l)
-    summed = (partial.groupBy("idx").agg(F.collect_list("v").alias("vs"))
-              .select("idx", F.aggregate("vs", zero, lambda a, x: F.zip_with(a, x, lambda p, q: p + q)).alias("v"))
-              .toPandas())
+        for batch in batches:
+            idx, val, first = flat_pairs(batch.column(0))
+            for low, high, a, b, product in _products(idx, val, first, mm):
+                order = np.argsort(idx[a:b], kind="stable")
+                if len(order):
+                    at = idx[a:b][order]
+                    new = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
+                    row = np.repeat(np.arange(high - low), np.diff(first[low:high + 1]))[order]
+                    acc[at[new]] += np.add.reduceat(val[a:b][order][:, None] * product[row], new, axis=0)
+        rows = np.flatnonzero(acc.any(1))
+        yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int32()), pa.array(list(acc[rows]), pa.list_(pa.float64()))], ["idx", "v"])
+
+    def added(df: DataFrame, *keys: str) -> DataFrame:
+        return df.groupBy(*keys).agg(F.collect_list("v").alias("vs")).select(
+            *keys, F.aggregate("vs", F.array_repeat(F.lit(0.0), l), lambda a, x: F.zip_with(a, x, lambda p, q: p + q)).alias("v"))
+
+    partial = samples.select(features_col).mapInArrow(run, "idx int, v array<double>")
+    stage = F.pmod(F.spark_partition_id(), F.lit(64)).alias("stage")
+    summed = added(added(partial.select("idx", "v", stage), "idx", "stage"), "idx").toPandas()
     result = np.zeros((width, l))
     if len(summed):
         result[summed["idx"].to_numpy()] = np.stack(summed["v"].to_numpy())
@@ -200,6 +306,8 @@ def top_eigenvectors(apply_g, width: int, k: int, seed: int = 6250, tol: float =
         block = _new_directions(z, basis)
         if block.shape[1] == 0 or basis.shape[1] >= width:
             break
+    else:
+        raise RuntimeError(f"eigenvectors haven't converged after {max_iter} passes")
     return vals, sign_fix(vecs)
 
 
@@ -261,17 +369,12 @@ def project(samples: DataFrame, components: np.ndarray, mean: np.ndarray | None
 
     def run(batches):
         m, off = bc.value
-        for pdf in batches:
-            out = []
-            for feats in pdf[features_col]:
-                if feats is None or len(feats) == 0:
-                    out.append((-off).tolist())
-                    continue
-                idx, val = _pairs(feats)
-                out.append((val @ m[idx] - off).tolist())
-            yield pd.DataFrame({key_col: pdf[key_col], out_col: out})
-
-    return samples.select(key_col, features_col).mapInPandas(run, f"{key_col} {key_type}, {out_col} array<double>")
+        for batch in batches:
+            for low, high, _, _, product in _products(*flat_pairs(batch.column(1)), m):
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(low, high - low),
+                                                  pa.array(list(product - off), pa.list_(pa.float64()))], [key_col, out_col])
+
+    return samples.select(key_col, features_col).mapInArrow(run, f"{key_col} {key_type}, {out_col} array<double>")
 
 
 def dense_vectors(df: DataFrame, col: str = "projection", out_col: str = "vec") -> DataFrame:

@@ -15,7 +15,7 @@ def register_event_views(spark: SparkSession, events: DataFrame, mortality: Data
     """Views for SQL users: ``events``, ``mortality`` and the cohort views ``dead_events``, ``alive_events``."""
     events.createOrReplaceTempView("events")
     mortality.createOrReplaceTempView("mortality")
-    tagged = cohorts.cohort_events(events, mortality)
+    tagged = cohorts.cohort_events(events, cohorts.deceased(mortality))
     tagged.where(F.col("cohort") == "dead").drop("cohort").createOrReplaceTempView("dead_events")
     tagged.where(F.col("cohort") == "alive").drop("cohort").createOrReplaceTempView("alive_events")
 
@@ -45,7 +45,9 @@ def event_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event tagged with its patient's cohort."""
     events, mortality = event_tables(spark, data_dir)
-    return cohorts.cohort_events(events, mortality)
+    path = scratch_dir(spark, "deceased")
+    cohorts.deceased(mortality).write.parquet(path)
+    return cohorts.cohort_events(events, spark.read.parquet(path))
 
 
 def top_codes_by_cohort(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

@@ -125,8 +125,8 @@ def logistic_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def svm_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out predictions of a linear SVM fitted on training patients."""
     samples, size, _ = labelled_samples(spark, data_dir)
-    train, test = _train_test(_vectors(samples, size))
-    return md.predict_binary(md.fit_svm(train), test).select("patient_id", "prediction")
+    train, test = _train_test(samples)
+    return md.fit_svm(train, size).transform(test).select("patient_id", F.col("prediction").cast("int"))
 
 
 def tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,14 +154,12 @@ def _grouped_metrics(scored: DataFrame, keys: list[str]) -> DataFrame:
 
 def mortality_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic, linear SVM and depth-5 tree: hard-label metrics on training and validation patients."""
-    samples, size, out = labelled_samples(spark, data_dir)
-    _vectors(samples, size).withColumn(
-        "eval_split", F.when(F.col("split") == "test", F.lit("validation")).otherwise(F.lit("train"))) \
-        .write.mode("overwrite").parquet(f"{out}/vectors")
-    vec = spark.read.parquet(f"{out}/vectors")
+    samples, size, _ = labelled_samples(spark, data_dir)
+    vec = _vectors(samples, size).withColumn(
+        "eval_split", F.when(F.col("split") == "test", F.lit("validation")).otherwise(F.lit("train")))
     train = vec.where(F.col("eval_split") == "train")
     names = ["logistic", "svm", "tree"]
-    models = run_concurrently([lambda: md.fit_logistic(train), lambda: md.fit_svm(train),
+    models = run_concurrently([lambda: md.fit_logistic(train), lambda: md.fit_svm(train, size),
                                lambda: md.fit_tree(train)])
     scored = None
     for name, model in zip(names, models):
@@ -183,7 +181,9 @@ def svd_projection(spark: SparkSession, data_dir: str, k: int = SVD_COMPONENTS)
 def _svd_logistic(train: DataFrame, score: DataFrame, size: int, k: int = SVD_COMPONENTS) -> DataFrame:
     comps = md.svd_components(train, size, k)
     labels = train.select("patient_id", "label")
-    proj_train = md.dense_vectors(md.project(train, comps).join(labels, "patient_id"))
+    path = scratch_dir(train.sparkSession, "projected")
+    md.dense_vectors(md.project(train, comps).join(labels, "patient_id")).write.parquet(path)
+    proj_train = train.sparkSession.read.parquet(path)
     model = md.fit_logistic(proj_train, max_iter=200, tol=1e-6)
     proj = md.dense_vectors(md.project(score, comps))
     return md.predict_binary(model, proj).select("patient_id", "probability")
@@ -241,12 +241,10 @@ def _mean_metrics(spark: SparkSession, rows: list) -> DataFrame:
 
 def kfold_cv_metrics(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Mean accuracy and hard-label AUC of logistic regression over k contiguous folds by patient id."""
-    samples, size, out = labelled_samples(spark, data_dir)
+    samples, size, _ = labelled_samples(spark, data_dir)
     n = samples.count()
     numbered = ev.contiguous_folds(global_index(samples, ["patient_id"], "pos"), n, k)
     vec = _vectors(numbered, size)
-    vec.write.mode("overwrite").parquet(f"{out}/folds")
-    vec = spark.read.parquet(f"{out}/folds")
     def one(fold):
         return lambda: ev.classification_metrics(
             _fit_predict(vec.where(F.col("fold") != fold), vec.where(F.col("fold") == fold))).first()
@@ -256,12 +254,10 @@ def kfold_cv_metrics(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
 def shuffle_cv_metrics(spark: SparkSession, data_dir: str, repeats: int = 5, test: float = 0.2,
                        seed: int = CV_SEED) -> DataFrame:
     """Mean accuracy and hard-label AUC over repeated seeded hold-outs of ceil(test * n) patients."""
-    samples, size, out = labelled_samples(spark, data_dir)
+    samples, size, _ = labelled_samples(spark, data_dir)
     n = samples.count()
     held_n = math.ceil(test * n)
     vec = _vectors(samples, size)
-    vec.write.mode("overwrite").parquet(f"{out}/vectors")
-    vec = spark.read.parquet(f"{out}/vectors")
     def one(r):
         def run():
             ranked = global_index(vec.withColumn("__d", draw(seed, r, F.col("patient_id"))), ["__d", "patient_id"], "rk")

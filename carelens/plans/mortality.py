@@ -32,7 +32,7 @@ def build_mortality_features(spark: SparkSession, data_dir: str, out_dir: str |
     out = out_dir or scratch_dir(spark, "typed-features" if typed else "mortality-features")
     index = _materialize(spark, fx.index_dates(events, mortality), f"{out}/index_dates")
     if write_window_events:
-        fx.observation_window(events, index, days).write.mode("overwrite").parquet(f"{out}/window_events")
+        events = _materialize(spark, fx.observation_window(events, index, days), f"{out}/window_events")
     windowed = fx.windowed_rows(events, index, days)
     agg = fx.typed_aggregate(windowed) if typed else fx.count_aggregate(windowed)
     agg = _materialize(spark, agg, f"{out}/aggregates")
@@ -71,7 +71,8 @@ def index_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event with its patient's label and days between the event and the index date."""
     events, mortality = event_tables(spark, data_dir)
-    return fx.event_offsets(events, mortality)
+    dates = _materialize(spark, fx.prediction_dates(events, mortality), f"{scratch_dir(spark, 'event-offsets')}/dates")
+    return fx.event_offsets(events, dates)
 
 
 def observation_window_events(spark: SparkSession, data_dir: str, days: int = fx.WINDOW_DAYS) -> DataFrame:
@@ -118,8 +119,7 @@ def max_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def outcome_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mortality label (1 dead, 0 alive) of every featured patient."""
     events, mortality = event_tables(spark, data_dir)
-    feats = fx.mortality_features(events, mortality)["features"]
-    return feats.select("patient_id", "label").distinct()
+    return fx.outcome_labels(fx.windowed_counts(events, mortality), mortality)
 
 
 def labelled_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,17 +27,19 @@ def load_signals(signals: DataFrame, layout: str = "flat", length: int = SIGNAL_
     """(signal_id, signal, label) with label = y - 1.
 
     'flat': standardised array of ``length`` floats; 'channel': the same values as one
-    1 x length row; 'sequence': raw values as length rows of one value.
+    1 x length row; 'sequence': raw values as length rows of one value. A missing sample
+    takes its position's mean, which standardises to 0.
     """
     if layout not in LAYOUTS:
         raise ValueError(f"unknown layout {layout!r}; expected one of {LAYOUTS}")
     cols = sample_columns(length)
     label = (F.col("y") - 1).cast("int").alias("label")
     if layout == "sequence":
-        seq = F.array(*[F.array(F.col(c).cast("float")) for c in cols])
+        means = [m for m, _ in stats or position_stats(signals, length)]
+        seq = F.array(*[F.array(F.coalesce(F.col(c), F.lit(m)).cast("float")) for c, m in zip(cols, means)])
         return signals.select("signal_id", seq.alias("signal"), label)
     stats = stats or position_stats(signals, length)
-    z = [F.when(F.lit(sd) > 0, (F.col(c) - F.lit(m)) / F.lit(sd)).otherwise(F.lit(0.0)).cast("float")
+    z = [F.when(F.lit(sd) > 0, F.coalesce((F.col(c) - F.lit(m)) / F.lit(sd), F.lit(0.0))).otherwise(F.lit(0.0)).cast("float")
          for c, (m, sd) in zip(cols, stats)]
     flat = F.array(*z)
     sig = F.array(flat) if layout == "channel" else flat

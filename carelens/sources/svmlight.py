@@ -35,9 +35,10 @@ def write_svmlight(samples: DataFrame, path: str, with_id: bool = False, with_la
 
 def parse_svmlight(lines: DataFrame, with_id: bool = True, col: str = "value") -> DataFrame:
     """Parse text lines into (patient_id?, label, features); blank lines are skipped."""
-    fields = F.split(F.trim(F.col(col)), r"\s+")
+    text = F.btrim(F.col(col), F.lit(" \t\r\n\v\f"))
+    fields = F.split(text, r"\s+")
     first = 2 if with_id else 1
-    parsed = lines.where(F.trim(F.col(col)) != "").select(fields.alias("f"))
+    parsed = lines.where(text != "").select(fields.alias("f"))
     pairs = F.transform(
         F.slice("f", first + 1, 1 << 30),
         lambda t: F.struct(F.split(t, ":")[0].cast("int").alias("idx"),

@@ -62,16 +62,28 @@ MORTALITY_TEXT_SCHEMA = "patient_id long, death_date date, label int"
 VOCABULARY_TEXT_SCHEMA = "idx int, event_id string"
 
 
+def read_checked(spark: SparkSession, path: str, schema: str, header: bool = True, sep: str = ",") -> DataFrame:
+    """A typed scan of delimited text without its malformed lines: those with another number of fields, or
+    a value that doesn't parse. Empty fields are null and fine.
+
+    The parsed lines are written once with their mark, so the rows kept don't depend on the columns that a
+    later query reads. The malformed lines stay beside them under ``_corrupt_record``.
+    """
+    raw = (spark.read.option("header", header).option("sep", sep).option("dateFormat", "yyyy-MM-dd").option("enforceSchema", True)
+           .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT).schema(f"{schema}, {CORRUPT} string").csv(path))
+    parsed_path = scratch_dir(spark, "text-parsed")
+    raw.write.parquet(parsed_path)
+    return spark.read.parquet(parsed_path).where(F.col(CORRUPT).isNull()).drop(CORRUPT)
+
+
 def read_event_text(spark: SparkSession, events_path: str, mortality_path: str, header: bool = True,
                     sep: str = ",") -> tuple[DataFrame, DataFrame]:
-    """Typed scans of delimited event-log and mortality files (dates as yyyy-MM-dd), with or
-    without a header line, giving the same columns as the Parquet tables."""
-    def scan(path, schema):
-        return (spark.read.option("header", header).option("sep", sep).option("dateFormat", "yyyy-MM-dd")
-                .option("mode", "DROPMALFORMED").schema(schema).csv(path))
-    return scan(events_path, EVENT_TEXT_SCHEMA), scan(mortality_path, MORTALITY_TEXT_SCHEMA)
+    """Delimited event-log and mortality files (dates as yyyy-MM-dd), with or without a header line, giving
+    the same columns as the Parquet tables."""
+    return (read_checked(spark, events_path, EVENT_TEXT_SCHEMA, header, sep),
+            read_checked(spark, mortality_path, MORTALITY_TEXT_SCHEMA, header, sep))
 
 
 def read_vocabulary_text(spark: SparkSession, path: str, header: bool = True, sep: str = ",") -> DataFrame:
     """A supplied feature vocabulary (idx, event_id), comma- or space-separated."""
-    return spark.read.option("header", header).option("sep", sep).schema(VOCABULARY_TEXT_SCHEMA).csv(path)
+    return read_checked(spark, path, VOCABULARY_TEXT_SCHEMA, header, sep)

@@ -3,6 +3,7 @@
 # Every patient, code, record and text line below is made up for these tests; malformed lines are malformed on purpose.
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from carelens.operators import linear
@@ -97,3 +98,28 @@ def test_mlp_forward_matches_mllib(spark):
     got = model.transform(df).select(vector_to_array("probability").alias("p"), "vec").collect()
     mine = md.mlp_forward(params, np.array([r["vec"].toArray() for r in got]))
     assert np.allclose(mine, np.array([r["p"] for r in got]), atol=1e-9)
+
+
+def test_svm_matches_the_squared_hinge_optimum(spark):
+    df, x, y = make_samples(spark, n=80, width=5)
+    model = md.fit_svm(df, 5, tol=1e-8)
+    xa, sign, theta = np.hstack([x, np.ones((80, 1))]), 2 * y - 1, np.zeros(6)
+    for _ in range(100):  # Newton's method on the active rows
+        active = sign * (xa @ theta) < 1
+        grad = np.r_[theta[:5], 0] + 2 * xa[active].T @ (xa[active] @ theta - sign[active])
+        theta = theta - np.linalg.solve(2 * xa[active].T @ xa[active] + np.diag([1.0] * 5 + [1e-9]), grad)
+    assert np.allclose(np.append(model.weights, model.intercept), theta, atol=1e-5)
+    got = {r["patient_id"]: r["prediction"] for r in model.transform(df.drop("model_id")).collect()}
+    assert [got[i] for i in range(80)] == (xa @ theta > 0).astype(float).tolist()
+
+
+def test_vectors_hold_missing_and_unsorted_pairs(spark):
+    rows = spark.createDataFrame([(1, [(3, 2.0), (0, 1.0)]), (2, []), (3, None)], "patient_id long, features array<struct<idx:int,value:double>>")
+    got = {r["patient_id"]: r["vec"].toArray().tolist() for r in md.to_ml_vectors(rows, 4).collect()}
+    assert got == {1: [1.0, 0, 0, 2.0], 2: [0.0] * 4, 3: [0.0] * 4}
+
+
+def test_eigenvectors_that_do_not_converge_raise():
+    matrix = np.diag(np.linspace(1, 1.1, 60))
+    with pytest.raises(RuntimeError):
+        md.top_eigenvectors(lambda m: matrix @ m, 60, 3, max_iter=1)
