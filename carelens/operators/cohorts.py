@@ -91,6 +91,24 @@ def top_codes(events: DataFrame, mortality: DataFrame, k: int = 5) -> DataFrame:
             .select("cohort", "kind", F.col("rank").cast("int"), "event_id", "n"))
 
 
+def code_prevalence(events: DataFrame, mortality: DataFrame) -> DataFrame:
+    """Share of each cohort's patients who have a code, for every code of the log and every cohort with patients.
+
+    Rows collapse to patients and codes first. Counts of both cohorts stand side by side per code, so codes
+    that one cohort lacks need no product of codes and cohorts.
+    """
+    pairs = with_cohort(events.where(F.col("event_id").isNotNull()).select("patient_id", "event_id").distinct(), mortality)
+    cohorts = ("dead", "alive")
+    sizes = {r["cohort"]: r["n"] for r in pairs.groupBy("cohort").agg(F.count_distinct("patient_id").alias("n")).collect()}
+    counts = pairs.groupBy("event_id").agg(*(F.count_if(F.col("cohort") == c).alias(c) for c in cohorts))
+    rows = [F.struct(F.lit(c).alias("cohort"), F.col(c).alias("patients"), F.lit(sizes[c]).cast("long").alias("cohort_patients"))
+            for c in cohorts if c in sizes]
+    if not rows:
+        return counts.limit(0).selectExpr("'' cohort", "event_id", "0L patients", "0L cohort_patients", "0D share")
+    return (counts.select("event_id", F.explode(F.array(*rows)).alias("r"))
+            .select("r.cohort", "event_id", "r.patients", "r.cohort_patients", (F.col("r.patients") / F.col("r.cohort_patients")).alias("share")))
+
+
 # Reference SQL (DuckDB) over views named after the tables.
 DECEASED_CTE = """dead AS (
   SELECT patient_id, min(death_date) AS death_date FROM mortality
@@ -137,3 +155,12 @@ n AS (SELECT cohort, kind, event_id, count(*)::BIGINT AS n FROM k WHERE kind IS
 r AS (SELECT *, row_number() OVER (PARTITION BY cohort, kind ORDER BY n DESC, event_id) AS rank FROM n)
 SELECT cohort, kind, rank::INTEGER AS rank, event_id, n FROM r WHERE rank <= 5
 """
+
+CODE_PREVALENCE_SQL = f"""WITH {DECEASED_CTE},
+pairs AS (SELECT DISTINCT e.patient_id, event_id, CASE WHEN d.patient_id IS NULL THEN 'alive' ELSE 'dead' END AS cohort
+          FROM event_log e LEFT JOIN dead d ON e.patient_id = d.patient_id WHERE event_id IS NOT NULL),
+sizes AS (SELECT cohort, count(DISTINCT patient_id) AS n FROM pairs GROUP BY cohort)
+SELECT s.cohort, c.event_id, count(p.patient_id)::BIGINT AS patients, s.n::BIGINT AS cohort_patients,
+       count(p.patient_id) / s.n AS share
+FROM sizes s CROSS JOIN (SELECT DISTINCT event_id FROM pairs) c
+LEFT JOIN pairs p ON p.cohort = s.cohort AND p.event_id = c.event_id GROUP BY s.cohort, c.event_id, s.n"""

@@ -11,12 +11,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelens.functions.columns import trimmed_lower
 
-MAX_RULES = 100_000
 CODE_SETS = ("t1dm_dx", "t2dm_dx", "dm_related_dx", "t1dm_med", "t2dm_med", "abnormal_lab")
 
 
@@ -46,10 +45,7 @@ class Criteria:
 
 
 def read_criteria(criteria: DataFrame) -> Criteria:
-    """Collect the rule table (a fixed, small configuration table, size-checked) into predicates."""
-    n = criteria.count()
-    if n > MAX_RULES:
-        raise ValueError(f"criteria table has {n} rows; rule tables are expected to be small")
+    """Collect the rule table, a fixed configuration table, into predicates."""
     sets = {s: CodeSet() for s in CODE_SETS}
     rules = []
     for r in criteria.select("code_set", "code", "comparator", "threshold").collect():
@@ -134,6 +130,27 @@ def phenotype_labels(flags: DataFrame) -> DataFrame:
                         .otherwise(F.lit(3)).cast("int").alias("phenotype"))
 
 
+def survival(records: DataFrame, labels: DataFrame, dead: DataFrame) -> DataFrame:
+    """Kaplan-Meier estimate per phenotype: one row per day on which a patient of it died.
+
+    A patient is followed from the first record's day to death, or to the last record's day if alive. Only the
+    day counts, bounded by the years covered, are put in order.
+    """
+    day = F.to_date("ts")
+    seen = records.where(F.col("ts").isNotNull()).groupBy("patient_id").agg(F.min(day).alias("first"), F.max(day).alias("last"))
+    deaths = dead.select(F.col("patient_id").alias("id"), "death_date")
+    spans = (labels.join(seen, "patient_id").withColumn("id", F.col("patient_id").try_cast("long")).join(deaths, "id", "left")
+             .select("phenotype", F.datediff(F.coalesce("death_date", "last"), "first").alias("day"), F.col("death_date").isNotNull().alias("died")))
+    left = spans.where("day >= 0").groupBy("phenotype", "day").agg(F.count(F.lit(1)).alias("n"), F.count_if("died").alias("deaths"))
+    later = Window.partitionBy("phenotype").orderBy(F.desc("day"))
+    so_far = Window.partitionBy("phenotype").orderBy("day")
+    steps = left.withColumn("at_risk", F.sum("n").over(later)).where("deaths > 0")
+    # Only the last step can leave nobody.
+    kept = F.exp(F.sum(F.log(F.when(F.col("deaths") < F.col("at_risk"), 1 - F.col("deaths") / F.col("at_risk")))).over(so_far))
+    return steps.select("phenotype", "day", "at_risk", "deaths",
+                        F.when(F.col("deaths") == F.col("at_risk"), 0.0).otherwise(kept).alias("survival"))
+
+
 # Reference SQL (DuckDB) over views named after the tables.
 def _records_sql() -> str:
     from carelens.sources.clinical import instant_sql, number_sql

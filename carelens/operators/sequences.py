@@ -56,6 +56,23 @@ def visit_sequences(visits: DataFrame, outcomes: DataFrame) -> DataFrame:
         "split", "patient_id", F.col("label").cast("int"), F.transform("v", lambda x: x["codes"]).alias("visits"))
 
 
+def comorbidity(categories: DataFrame) -> DataFrame:
+    """Pairs of diagnosis categories that patients have together, with lift over chance.
+
+    Rows collapse to patients and categories first; a patient's pairs are bounded by the code system.
+    """
+    own = categories.select("subject_id", "category").distinct()
+    per_patient = own.groupBy("subject_id").agg(F.array_sort(F.collect_set("category")).alias("c"))
+    total = per_patient.count()
+    pairs = (per_patient.select("c", F.posexplode("c").alias("i", "code_a"))
+             .select("code_a", F.explode(F.slice("c", F.col("i") + 2, F.size("c"))).alias("code_b"))
+             .groupBy("code_a", "code_b").agg(F.count(F.lit(1)).alias("patients")))
+    held = own.groupBy("category").agg(F.count(F.lit(1)).alias("n"))
+    return (pairs.join(held.toDF("code_a", "patients_a"), "code_a").join(held.toDF("code_b", "patients_b"), "code_b")
+            .select("code_a", "code_b", "patients", "patients_a", "patients_b",
+                    (F.col("patients") * F.lit(float(total)) / (F.col("patients_a") * F.col("patients_b"))).alias("lift")))
+
+
 def multi_hot(sequences: DataFrame, n_features: int) -> DataFrame:
     """Visits x categories matrix of 0/1 per patient; repeated codes collapse."""
     grid = F.sequence(F.lit(0), F.lit(n_features - 1)) if n_features > 0 else F.array().cast("array<int>")
@@ -118,3 +135,12 @@ p AS (SELECT *, (row_number() OVER (PARTITION BY split, batch_id ORDER BY length
 SELECT split, batch_id, position, patient_id, length,
        list_concat(visits, [[]::INTEGER[] FOR x IN range(longest - length)]) AS visits, label
 FROM p"""
+
+COMORBIDITY_SQL = """
+WITH own AS (SELECT DISTINCT subject_id, CASE WHEN icd9_code LIKE 'E%' THEN substr(icd9_code, 1, 4) ELSE substr(icd9_code, 1, 3) END AS c
+             FROM admission_dx WHERE icd9_code IS NOT NULL),
+held AS (SELECT c, count(*) AS n FROM own GROUP BY c)
+SELECT a.c AS code_a, b.c AS code_b, count(*)::BIGINT AS patients, ha.n::BIGINT AS patients_a, hb.n::BIGINT AS patients_b,
+       count(*)::DOUBLE * (SELECT count(DISTINCT subject_id) FROM own) / (ha.n * hb.n) AS lift
+FROM own a JOIN own b ON a.subject_id = b.subject_id AND a.c < b.c JOIN held ha ON ha.c = a.c JOIN held hb ON hb.c = b.c
+GROUP BY a.c, b.c, ha.n, hb.n"""

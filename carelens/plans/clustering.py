@@ -93,19 +93,24 @@ def random_centres(k: int, dim: int, seed: int = cl.SEED) -> np.ndarray:
     return np.random.default_rng(seed).standard_normal((k, dim))
 
 
+def _normalised(records: DataFrame) -> DataFrame:
+    """Records with trimmed patient ids and trimmed, lower-case names, so that each feature has one spelling."""
+    name = next(c for c in ("code", "name", "drug") if c in records.columns)
+    return records.withColumns({"patient_id": F.trim("patient_id"), name: F.lower(F.trim(name))})
+
+
 def phenotype_cluster_evaluation(spark: SparkSession, data_dir: str, ks: tuple[int, ...] = SWEEP_KS) -> DataFrame:
     """Purity of k-means, Gaussian-mixture and one-update streaming k-means clusters against the
     phenotype labels, on all clinical features and on criteria-listed candidate features."""
     out = scratch_dir(spark, "cluster-evaluation")
     crit = ph.read_criteria(read_table(spark, data_dir, "criteria"))
-    dx, labs, meds = _records(spark, data_dir)
+    dx, labs, meds = (_normalised(t) for t in _records(spark, data_dir))
     labels = ph.phenotype_labels(ph.criteria_flags(dx, labs, meds, crit))
     labels.write.mode("overwrite").parquet(f"{out}/phenotypes")
     labels = spark.read.parquet(f"{out}/phenotypes").select("patient_id", F.col("phenotype").alias("class"))
     sets = {"all": cf.feature_tuples(dx, labs, meds), "candidate": cf.candidate_tuples(dx, labs, meds, crit)}
     points = run_concurrently([
-        (lambda name=name, tuples=tuples: projected(spark, tuples.withColumn("patient_id", F.trim("patient_id")),
-                                                    out, name))
+        (lambda name=name, tuples=tuples: projected(spark, tuples, out, name))
         for name, tuples in sets.items()])
     points = dict(zip(sets, points))
 

@@ -54,3 +54,9 @@ def top_codes_by_cohort(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
     """The k commonest diagnosis, lab and drug codes per cohort."""
     events, mortality = event_tables(spark, data_dir)
     return cohorts.top_codes(events, mortality, k)
+
+
+def cohort_code_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of deceased and of surviving patients who have each event code."""
+    events, mortality = event_tables(spark, data_dir)
+    return cohorts.code_prevalence(events, mortality)

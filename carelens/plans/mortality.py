@@ -10,6 +10,7 @@ from carelens.plans.common import event_tables
 from carelens.session import scratch_dir
 from carelens.sources.artifacts import load_feature_artifacts, save_feature_artifacts
 from carelens.sources.svmlight import write_svmlight
+from carelens.sources.text import read_event_text, read_vocabulary_text
 
 
 def _materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -171,3 +172,19 @@ def model_artifact_round_trip(spark: SparkSession, data_dir: str, out_dir: str |
     vocab2, maxima2 = load_feature_artifacts(spark, out)
     return (vocab2.join(maxima2, "idx", "left")
             .select(F.col("idx").cast("int"), "event_id", F.col("max_value").cast("long").alias("max_count")))
+
+
+def event_file_features(spark: SparkSession, events_path: str, mortality_path: str, map_path: str, out_dir: str | None = None) -> DataFrame:
+    """Labelled features from delimited event and mortality files on a supplied feature map.
+
+    Indices come from the map alone: codes that it lacks are dropped, and new codes at its end change no
+    existing row. Also writes the features as SVMLight lines.
+    """
+    events, mortality = read_event_text(spark, events_path, mortality_path)
+    vocabulary = read_vocabulary_text(spark, map_path)
+    out = out_dir or scratch_dir(spark, "file-features")
+    encoded = _materialize(spark, fx.encode(fx.typed_aggregates(events, mortality), vocabulary), f"{out}/encoded")
+    features = _materialize(spark, fx.labelled_features(fx.max_scale(encoded), mortality), f"{out}/features")
+    size = (vocabulary.agg(F.max("idx")).first()[0] or 0) + 1
+    write_svmlight(fx.sparse_vectors(features, size, extra_cols=("label",)), f"{out}/svmlight")
+    return features

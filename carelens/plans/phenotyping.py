@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.operators import phenotype as ph
+from carelens.operators.cohorts import deceased
+from carelens.plans.common import event_tables
 from carelens.session import scratch_dir
 from carelens.sources import clinical
 from carelens.sources.tables import read_table
@@ -71,6 +73,16 @@ def medication_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return clinical.load_medications(read_table(spark, data_dir, "medication_orders"))
 
 
-def graph_input_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Patients of the graph inputs; the lab, diagnosis and medication records load alongside."""
-    return clinical.load_graph_records(spark, data_dir)["patients"]
+def graph_input_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Patients of the graph inputs; the lab, diagnosis and medication records are written beside them."""
+    out = out_dir or scratch_dir(spark, "graph-inputs")
+    for name, table in clinical.load_graph_records(spark, data_dir).items():
+        table.write.mode("overwrite").parquet(f"{out}/{name}")
+    return spark.read.parquet(f"{out}/patients")
+
+
+def phenotype_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kaplan-Meier survival of diabetes cases, controls and unknown patients from their first record on."""
+    _, mortality = event_tables(spark, data_dir)
+    records = ph.unified_records(*clinical.clinical_records(spark, data_dir))
+    return ph.survival(records, t2dm_phenotype(spark, data_dir), deceased(mortality))

@@ -61,3 +61,9 @@ def multi_hot_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 def padded_visit_batches(spark: SparkSession, data_dir: str, batch_size: int = sq.BATCH_SIZE) -> DataFrame:
     """Batches of 64 sequences per split, longest first, padded to the batch's longest."""
     return sq.padded_batches(_stages(spark, data_dir)["sequences"], batch_size)
+
+
+def diagnosis_comorbidity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Diagnosis categories that occur in the same patients, and how much more often than chance."""
+    _, dx, _ = _inputs(spark, data_dir)
+    return sq.comorbidity(sq.rollup_icd9(dx))

@@ -20,7 +20,7 @@ def test_svmlight_round_trip_and_odd_lines(spark):
     back = {r["patient_id"]: r for r in svmlight.read_svmlight(spark, out, with_id=True).collect()}
     assert back[2]["label"] == 1 and [(p["idx"], p["value"]) for p in back[2]["features"]] == [(0, 1.0), (3, 0.125)]
     assert back[1]["features"] == []
-    odd = spark.createDataFrame([("7 1.0 4:2 0:1 ",), ("",), ("8\t0",)], "value string")
+    odd = spark.createDataFrame([("7 1.0 4:2 0:1 ",), ("",), ("8\t0\t",), ("\t ",)], "value string")
     rows = {r["patient_id"]: r for r in svmlight.parse_svmlight(odd).collect()}
     assert set(rows) == {7, 8}
     assert rows[7]["label"] == 1 and [p["idx"] for p in rows[7]["features"]] == [0, 4]
@@ -75,12 +75,14 @@ def test_event_text_reader_with_and_without_header(spark):
     folder = tempfile.mkdtemp(prefix="events-")
     with open(os.path.join(folder, "events.csv"), "w") as f:
         f.write("patient_id,event_id,event_description,timestamp,value\n"
-                "1,DIAG1,Some text,2014-01-01,1.0\n1,LAB2,\"Glucose, serum\",2014-01-05,\n")
+                "1,DIAG1,Some text,2014-01-01,1.0\nx,DIAG1,bad id,2014-01-01,1\n1,DIAG1,bad day,soon,1\n"
+                "1,DIAG1,short,2014-01-01\n1,DIAG1,long,2014-01-01,1,2\n1,DIAG1,bad number,2014-01-01,1..2\n1,LAB2,\"Glucose, serum\",2014-01-05,\n")
     with open(os.path.join(folder, "mortality.csv"), "w") as f:
         f.write("patient_id,timestamp,label\n1,2014-03-04,1\n")
     events, mortality = text.read_event_text(spark, os.path.join(folder, "events.csv"),
                                              os.path.join(folder, "mortality.csv"))
-    assert events.count() == 2 and events.where("value is null").count() == 1
+    assert events.count() == len(events.collect()) == events.select("event_id").count() == 2
+    assert events.where("value is null").count() == 1
     idx = fx.index_dates(events, mortality).first()
     assert idx["index_date"] == dt.date(2014, 2, 2)
     with open(os.path.join(folder, "vocab.txt"), "w") as f:
