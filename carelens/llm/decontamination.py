@@ -22,11 +22,15 @@ def words(text: str) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(F.col(text).cast("string"), F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
 
-def _seeds(hashes: str) -> Column:
-    """Per position of a text, the hashes under each mask; positions too near the end have hashes of no item."""
-    def at(first: Column, i: Column) -> Column:
-        return F.array(*(F.xxhash64(F.lit(k), first, *(F.get(hashes, i + j) for j in mask[1:])) for k, mask in enumerate(MASKS)))
-    return F.transform(hashes, at)
+def _seeds(texts: DataFrame) -> DataFrame:
+    """One row per position and mask: position `place` and `seed`, with all columns of texts.
+
+    texts needs hashes, one per word. Seeds that reach beyond the end have hashes of no item. The outer forms
+    keep the planner from working out the arrays a second time to test for empty ones.
+    """
+    placed = texts.select("*", F.posexplode_outer("hashes").alias("place", "first"))
+    masked = F.array(*(F.xxhash64(F.lit(k), "first", *(F.get("hashes", F.col("place") + j) for j in mask[1:])) for k, mask in enumerate(MASKS)))
+    return placed.select("*", F.posexplode_outer(masked).alias("mask", "seed"))
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, least_words: int = 13, similarity: float = 0.8) -> DataFrame:
@@ -41,23 +45,24 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, least_words: int = 13,
     span = max(m[-1] for m in MASKS) + 1
     items = benchmark.select("item_id", words("text").alias("item_words")).filter(F.size("item_words") >= span).distinct()
     items = written(items.withColumn("item", F.xxhash64("item_id", "item_words")), "benchmark-items")
-    hashed = items.withColumn("hashes", F.transform("item_words", lambda w: F.xxhash64(w))).select("item", F.posexplode(_seeds("hashes")).alias("item_at", "seeds"), "hashes")
-    seeds = [hashed.filter(F.col("item_at") + mask[-1] < F.size("hashes")).select("item", "item_at", F.get("seeds", F.lit(k)).alias("seed"))
-             for k, mask in enumerate(MASKS)]
-    index = written(seeds[0].unionByName(seeds[1]), "benchmark-seeds")
+    reach = F.get(F.array(*(F.lit(m[-1]) for m in MASKS)), F.col("mask"))
+    seeds = _seeds(items.select("item", F.transform("item_words", lambda w: F.xxhash64(w)).alias("hashes")))
+    index = written(seeds.filter(F.col("place") + reach < F.size("hashes")).select("item", F.col("place").alias("item_at"), "seed"), "benchmark-seeds")
     small = index.count() <= MOST_SENT
     texts = docs.select("doc_id", words("text").alias("words")).withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
-    # The outer form keeps the planner from working out the seeds a second time to test for empty arrays.
-    exploded = texts.select("doc_id", "words", F.posexplode_outer(F.flatten(_seeds("hashes"))).alias("place", "seed"))
-    hits = (exploded.join(F.broadcast(index) if small else index, "seed")
-            .withColumn("start", F.floor(F.col("place") / len(MASKS)) - F.col("item_at"))
+    hits = (_seeds(texts).select("doc_id", "words", "place", "seed").join(F.broadcast(index) if small else index, "seed")
+            .withColumn("start", F.col("place") - F.col("item_at"))
             .join(F.broadcast(items) if small else items, "item"))
-    equal = F.transform("item_words", lambda w, i: F.when(F.col("start") + i < 0, 0).otherwise(
-        F.coalesce((F.get("words", (F.col("start") + i).cast("int")) == w).cast("int"), F.lit(0))))
     length = F.least(F.size("item_words"), F.lit(least_words))
-    matched = F.array_max(F.transform(F.sequence(F.lit(1), F.size("item_words") - length + 1),
-                                      lambda i: F.aggregate(F.slice("equal", i, length), F.lit(0), lambda a, x: a + x)))
-    verified = (hits.withColumn("equal", equal).select("doc_id", "item_id", "start", length.alias("length"), matched.alias("matched"))
+
+    def equal(i: Column) -> Column:
+        return F.coalesce((F.get("words", (F.col("start") + i).cast("int")) == F.get("item_words", i)).cast("int"), F.lit(0))
+
+    # One pass: `now` counts the equal words among the last `length`, `most` is its largest value so far.
+    matched = F.aggregate(F.sequence(F.lit(0), F.size("item_words") - 1), F.struct(F.lit(0).alias("now"), F.lit(0).alias("most")),
+                          lambda a, i: F.struct((a["now"] + equal(i) - F.when(i >= length, equal(i - length)).otherwise(0)).alias("now"),
+                                                F.greatest(a["now"], a["most"]).alias("most")), lambda a: F.greatest(a["now"], a["most"]))
+    verified = (hits.select("doc_id", "item_id", "start", length.alias("length"), matched.alias("matched"))
                 .filter(F.col("matched") >= F.ceil(F.col("length") * similarity)))
     best = F.max(F.struct("matched", (-F.col("start")).alias("before"), "length"))
     return verified.groupBy("doc_id", "item_id").agg(best.alias("best")).select(
