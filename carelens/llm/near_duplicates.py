@@ -154,7 +154,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, size: int =
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).withColumn("row_key", F.xxhash64("doc_id", "text"))
     signed = written(texts.mapInArrow(sign, "doc_id long, row_key long, node long, labels array<long>"), "signatures")
     sets = written(signed.filter("node is not null").groupBy("node").agg(
-        F.count("*").alias("copies"), F.min("row_key").alias("row_key"), F.first("labels").alias("labels")), "shingle-sets")
+        F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"), F.min("row_key").alias("row_key"), F.first("labels").alias("labels")), "shingle-sets")
 
     labelled = sets.select("node", F.explode("labels").alias("label"))
     together = labelled.groupBy("label").agg(F.min("node").alias("least"), F.count("*").alias("n")).filter("n > 1").drop("n")
@@ -166,7 +166,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, size: int =
     own = F.pmod(F.xxhash64("node", F.lit(3)), F.col("blocks")).cast("int")
     units = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda j: F.struct(
         F.xxhash64("component", F.least("block", j), F.greatest("block", j)).alias("unit"), (F.col("block") == j).alias("within")))
-    members = (groups.join(sizes, "component").withColumn("block", own).join(sets.drop("labels"), "node")
+    members = (groups.join(sizes, "component").withColumn("block", own).join(sets.select("node", "row_key", "copies"), "node")
                .select("node", "row_key", "copies", "block", F.explode(units).alias("u")).select("node", "row_key", "copies", "block", "u.*"))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     compared = (members.join(texts.select("row_key", "text"), "row_key")
@@ -175,12 +175,15 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, size: int =
 
     classes = components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    known = (signed.select("doc_id", "row_key", "node").join(sets.select("node", "copies"), "node", "left")
-             .join(links, "node", "left").join(classes, "node", "left"))
-    rows = known.select("doc_id", "row_key", F.coalesce("component", "node", "row_key").alias("class_key"),
-                        (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"))
-    least = rows.groupBy("class_key").agg(F.min("doc_id").alias("class_id"))
-    return rows.join(least, "class_key").select("doc_id", "row_key", "class_key", "class_id", "n_links")
+    # What is known of each distinct set is written before rows meet it: plain joins that the planner can split
+    # where very many rows are copies, or very many sets one class.
+    nodes = written(sets.select("node", "copies", "doc_id").join(links, "node", "left").join(classes, "node", "left").select(
+        "node", "doc_id", F.coalesce("component", "node").alias("class_key"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")), "nodes")
+    least = written(nodes.groupBy("class_key").agg(F.min("doc_id").alias("class_id")), "classes")
+    known = written(nodes.drop("doc_id").join(least, "class_key"), "node-classes")
+    return signed.select("doc_id", "row_key", "node").join(known, "node", "left").select(
+        "doc_id", "row_key", F.coalesce("class_key", "row_key").alias("class_key"), F.coalesce("class_id", "doc_id").alias("class_id"),
+        F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"))
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
