@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from carelens.llm.text import in_blocks, mixed, ranges, text_buckets, utf8, word_hashes, word_spans
 
+#: Strings are matched in lots of about so many bytes, to bound the arrays built.
+MATCHED_BYTES = 2 << 20
 _SECOND = np.uint64(0xC2B2AE3D27D4EB4F)
 
 #: Given distinct strings (end to end, with offsets), each one's shard key and number of windows: which windows
@@ -43,8 +45,11 @@ class Windows:
         at = np.arange(len(data))
         return data, at, at + 1, data, offsets
 
-    def runs(self, hashes: np.ndarray, first: np.ndarray, block: int = 4 << 20) -> Iterator[tuple[np.ndarray, ...]]:
-        """Text, first window, number of windows, anchor and second anchor of each run; block by block."""
+    def runs(self, hashes: np.ndarray, first: np.ndarray, block: int = 1 << 19) -> Iterator[tuple]:
+        """For every window its text, first unit, whether a run begins with it, and its anchor; block by block.
+
+        Last comes a function that works out the windows' second anchors.
+        """
         sizes = np.maximum(0, np.diff(first) - self.length + 1)
         before = np.append(0, np.cumsum(sizes))
         for low in range(0, int(before[-1]), block):
@@ -61,17 +66,16 @@ class Windows:
             new = np.ones(len(at), bool)
             # The anchor's place also changes when it was the window's first gram.
             new[1:] = (least[1:] != least[:-1]) | (grams[at[:-1] - base] == least[:-1]) | (text[1:] != text[:-1])
-            second = sliding_least(mixed(grams ^ _SECOND), self.length - self.gram + 1)[at - base]
-            yield text, at, new, least, second
+            yield text, at, new, least, lambda: sliding_least(mixed(grams ^ _SECOND), self.length - self.gram + 1)[at - base]
 
 
 def gram_hashes(values: np.ndarray, gram: int) -> np.ndarray:
     """Hash of each run of `gram` values, a power of two, by doubling."""
     out = mixed(np.arange(1, 257, dtype=np.uint64))[values] if values.dtype == np.uint8 else values
-    size, base = 1, np.uint64(0x9E3779B97F4A7C15)
+    size, base = 1, 0x9E3779B97F4A7C15
     while size < gram:
-        out = out[:max(0, len(out) - size)] * base + out[size:]
-        size, base = 2 * size, base * base * np.uint64(0xBF58476D1CE4E5B9)
+        out = out[:max(0, len(out) - size)] * np.uint64(base) + out[size:]
+        size, base = 2 * size, base * base % (1 << 64)
     return mixed(out)
 
 
@@ -99,7 +103,7 @@ def remove_repeats(docs: DataFrame, windows: Windows, match: Matcher) -> DataFra
     docs needs doc_id and text; all its columns stay, so none may have an added name. A null text is empty.
     Rows equal in doc_id and text are copies of each other like any others.
     """
-    groups = text_buckets(docs)
+    groups = text_buckets(docs, bucket_bytes=8 << 20)
     key = F.xxhash64("doc_id", "text")
     texts = docs.withColumns({"_key": key, "_group": F.pmod(key, F.lit(groups))})
 
@@ -154,7 +158,7 @@ def _packed(table: pa.Table, repeated: pa.Table, windows: Windows, shards: int)
             found = np.minimum(np.searchsorted(known, least), len(known) - 1)
             use = known[found] == least
             hot = use & (total[found] > windows.hot_runs)
-            shard = np.where(hot, mixed(least ^ second), least)
+            shard = np.where(hot, mixed(least ^ second()), least) if hot.any() else least
             new = new.copy()
             new[1:] |= shard[1:] != shard[:-1]
             start, count = _cut(new)
@@ -186,14 +190,23 @@ def _marked(table: pa.Table, match: Matcher) -> pa.Table:
     windows[which], keys[which] = table.column("windows").to_numpy(), table.column("key").to_numpy()
     data, offsets = utf8(strings.dictionary)
     repeated = np.repeat(counts > 1, windows)
-    # A string alone with its key can't share a window with another.
-    alone = np.unique(keys, return_inverse=True, return_counts=True)
-    shared = np.flatnonzero(alone[2][alone[1]] > 1)
-    if len(shared):
-        size = offsets[shared + 1] - offsets[shared]
-        first = np.cumsum(windows) - windows
-        at = ranges(first[shared], windows[shared])
-        repeated[at] |= match(data[ranges(offsets[shared], size)], np.append(0, np.cumsum(size)), keys[shared], windows[shared])
+    # A string alone with its key can't share a window with another; the others are matched a few keys at a time.
+    order = np.argsort(keys, kind="stable")
+    new = np.flatnonzero(np.append(True, keys[order][1:] != keys[order][:-1]))[:len(order)]
+    times = np.diff(np.append(new, len(order)))
+    shared = order[np.repeat(times > 1, times)]
+    last = np.cumsum(times[times > 1])
+    size = np.diff(offsets)
+    bytes_before = np.append(0, np.cumsum(size[shared]))
+    first = np.cumsum(windows) - windows
+    low = 0
+    while low < len(shared):
+        fits = int(np.searchsorted(bytes_before[last], bytes_before[low] + MATCHED_BYTES, "right"))
+        high = int(last[max(fits - 1, int(np.searchsorted(last, low, "right")))])
+        few = shared[low:high]
+        repeated[ranges(first[few], windows[few])] |= match(
+            data[ranges(offsets[few], size[few])], np.append(0, np.cumsum(size[few])), keys[few], windows[few])
+        low = high
     bounds = np.append(0, np.cumsum(windows))
     edge = np.diff(np.concatenate([[0], repeated.view(np.int8), [0]]))
     starts = np.union1d(np.flatnonzero(edge == 1), bounds[:-1][repeated[np.minimum(bounds[:-1], len(repeated) - 1)]] if len(repeated) else [])

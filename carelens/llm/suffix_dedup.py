@@ -16,8 +16,8 @@ from carelens.llm.text import ranges
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
-    """Starts of all suffixes in order; text holds small integers and ends with a 0 that occurs nowhere else."""
-    n = len(text)
+    """Starts of all suffixes in order; text holds integers below 65536 and ends with a 0 that occurs nowhere else."""
+    n, text = len(text), text.astype(np.uint16)  # stable sorts of short integers take linear time
     if n < 3:
         return np.arange(n)[::-1].copy()
     # A suffix is smaller (S) than the next if its first change of symbol is a rise.
@@ -58,7 +58,7 @@ def _sorted_names(names: np.ndarray) -> np.ndarray:
         follow = np.zeros(len(names), np.int64)
         follow[:-reach] = names[reach:] + 1
         pair = names * most + follow
-        order = np.argsort(pair, kind="stable")
+        order = np.argsort(pair)
         ranked = pair[order]
         names = np.empty_like(names)
         names[order] = np.cumsum(np.append(0, ranked[1:] != ranked[:-1]))
