@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelens.functions.ordering import global_index
 
 
+def batch_path(path: str, number: int) -> str:
+    return f"{path}/stream/batch-{number:09d}"
+
+
 def stage_ordered_batches(df: DataFrame, order_col: str, batch_size: int, path: str) -> int:
     """Write rows in ascending ``order_col`` as consecutive batches of ``batch_size``, one folder each.
 
-    Batches are written in order so a file source with ``maxFilesPerTrigger=1`` delivers
-    them in order; on a local file system their modification times are also spaced
-    explicitly. Returns the number of batches.
+    A batch's number is the name of its folder. Learners take batches by number, so neither the order of
+    arrival nor file times matter. Returns the number of batches.
     """
     numbered = global_index(df, [order_col], "__pos").withColumn(
         "__batch", (F.col("__pos") / batch_size).cast("long")).drop("__pos")
@@ -24,15 +25,6 @@ def stage_ordered_batches(df: DataFrame, order_col: str, batch_size: int, path:
     staged = df.sparkSession.read.parquet(staged_path)
     n_batches = staged.agg(F.max("__batch")).first()[0]
     n_batches = 0 if n_batches is None else int(n_batches) + 1
-    base = None
     for b in range(n_batches):
-        target = f"{path}/stream/batch-{b:09d}"
-        staged.where(F.col("__batch") == b).drop("__batch").coalesce(1).write.mode("overwrite").parquet(target)
-        local = target[len("file:"):] if target.startswith("file:") else target
-        if os.path.isdir(local):
-            for name in os.listdir(local):
-                full = os.path.join(local, name)
-                if base is None:
-                    base = os.path.getmtime(full)
-                os.utime(full, (base + b, base + b))
+        staged.where(F.col("__batch") == b).drop("__batch").coalesce(1).write.mode("overwrite").parquet(batch_path(path, b))
     return n_batches

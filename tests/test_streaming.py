@@ -80,3 +80,16 @@ def test_streaming_kmeans_resumes_when_later_batches_arrive(spark):
         shutil.copytree(f"{staged}/stream/{name}", f"{live}/stream/{name}")
     run_streaming_kmeans(spark, live, f"{live}/state", df.schema, k=3)
     assert np.allclose(final_centres(spark, f"{live}/state"), batch_replay(rows, 8))
+
+
+def test_order_of_arrival_does_not_matter(spark):
+    import os
+    df, rows = points(spark, n=12, seed=5)
+    base = tempfile.mkdtemp(prefix="skm-order-")
+    stage_ordered_batches(df, "patient_id", 9, f"{base}/input")
+    names = sorted(os.listdir(f"{base}/input/stream"), reverse=True)
+    for age, name in enumerate(names):  # the last batch has the oldest files, and two share a time
+        for file in os.listdir(f"{base}/input/stream/{name}"):
+            os.utime(f"{base}/input/stream/{name}/{file}", (1_000_000 + age // 2, 1_000_000 + age // 2))
+    run_streaming_kmeans(spark, f"{base}/input", f"{base}/state", df.schema, k=3)
+    assert np.allclose(final_centres(spark, f"{base}/state"), batch_replay(rows, 9))
