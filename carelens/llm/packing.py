@@ -59,11 +59,11 @@ class WordTokens:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def piece(self, text: str) -> list[int]:
+        data = text.encode()
+        if (known := self.index.get(data)) is not None:
+            return self.ids[self.starts[known]:self.starts[known] + self.lengths[known]].tolist()
         if (ids := self.pieces.get(text)) is None:
-            chars = text.encode().decode("latin-1").translate(self.byte_chars)
-            ids = [t.id for t in self.tokenizer.model.tokenize(chars)]
-            if len(self.pieces) < self.most_words:
-                self.pieces[text] = ids
+            ids = self.pieces[text] = [t.id for t in self.tokenizer.model.tokenize(data.decode("latin-1").translate(self.byte_chars))]
         return ids
 
     def learn(self, words: list[bytes]) -> None:
@@ -73,6 +73,7 @@ class WordTokens:
         self.starts = np.append(self.starts, len(self.ids) + np.cumsum(lengths) - lengths)
         self.lengths = np.append(self.lengths, lengths)
         self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(encoded), np.uint32, int(lengths.sum())))
+        self.pieces.clear()
 
     def encode(self, column: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All token ids end to end, each text followed by end_id, and each text's offset among them."""
