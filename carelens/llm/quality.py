@@ -2,12 +2,14 @@
 
 Fixed rules come first. Further rules reject what lies beyond a cutoff, and each stratum (language) gets the
 cutoffs for which an exact binomial test bounds the share of good documents rejected, corrected for all
-tests made. A rule without a certified cutoff rejects nothing in that stratum. DataFrame functions alone do
-the work.
+tests made. Languages with few labelled documents form one stratum together. A rule without a certified
+cutoff rejects nothing in that stratum. DataFrame functions alone do the work.
 """
 
 from __future__ import annotations
 
+from math import log
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from carelens.llm.text import written
@@ -15,6 +17,8 @@ from carelens.llm.text import written
 SPACES = r"[\x20\x09-\x0D]+"
 #: Most labelled documents that the list of abusive words is learned from, and most words on it.
 FIT_ROWS, MOST_WORDS = 20_000, 500
+#: One in so many labelled documents serves to find abusive words; the others certify cutoffs.
+FIT_PART = 3
 #: Each noise measure is divided by what is commonly taken as too much; the rule looks at the largest.
 TOO_MUCH = {"symbols": 0.1, "exclamations": 0.1, "repeated_lines": 0.3, "repeated_words": 0.2}
 CUTOFFS = {"noise": (0.5, 1.0, 2.0), "abuse": (0.0, 1.0, 2.0)}
@@ -96,8 +100,12 @@ def certified_cutoffs(scored: DataFrame, labels: DataFrame, false_rejection: flo
     """Per stratum the cutoff of each rule (null: none holds): stratum, noise_cutoff, abuse_cutoff.
 
     With probability 1 - risk, every cutoff rejects at most the share `false_rejection` of its stratum's good
-    documents. All cutoffs are tested, so each test is held to risk divided by their number. Of those that
-    pass, the one that best tells bad documents from good is taken.
+    documents. A lower cutoff rejects no fewer documents, so it passes only if all higher ones do, and a rule's
+    cutoffs need no correction among themselves: each is held to risk divided by the number of strata and rules.
+    Of those that pass, the one that best tells bad documents from good is taken.
+
+    A stratum stands alone if it has twice the good documents that a test without a false rejection needs. All
+    others are tested as one, whose row has a null stratum; it also holds for strata without a row.
     """
     good = F.coalesce((F.col("quality") == 1) & (F.col("toxic") == 0), F.lit(False))
     bad = {"noise": F.coalesce(F.col("quality") == 0, F.lit(False)), "abuse": F.coalesce(F.col("toxic") == 1, F.lit(False))}
@@ -108,11 +116,15 @@ def certified_cutoffs(scored: DataFrame, labels: DataFrame, false_rejection: flo
     counts = (labelled.select("stratum", good.alias("good"), F.explode(F.array(*tries)).alias("try")).groupBy("stratum", "try.rule", "try.cutoff")
               .agg(F.count_if("good").alias("n"), F.count_if(F.col("good") & F.col("try.rejected")).alias("k"),
                    F.count_if(F.col("try.bad") & F.col("try.rejected")).alias("caught")))
-    tests = F.count("*").over(Window.partitionBy(F.lit(1)))
-    passed = (counts.withColumn("tests", tests).filter(_chance_of_so_few("k", "n", false_rejection) <= risk / F.col("tests"))
-              .filter("caught > 5 * k"))
-    best = F.max_by("cutoff", F.struct(F.col("caught") - 5 * F.col("k"), "cutoff"))
-    chosen = passed.groupBy("stratum", "rule").agg(best.alias("cutoff"))
+    everywhere = Window.partitionBy(F.lit(1))
+    strata = F.size(F.collect_set("stratum").over(everywhere))
+    enough = 2 * F.log(risk / (strata * len(CUTOFFS))) / log(1 - false_rejection)
+    pooled = (counts.withColumn("enough", enough).groupBy(F.when(F.col("n") >= F.col("enough"), F.col("stratum")).alias("stratum"), "rule", "cutoff")
+              .agg(*(F.sum(c).alias(c) for c in ("n", "k", "caught"))))
+    tests = F.size(F.collect_set(F.struct("stratum", "rule")).over(everywhere))
+    passed = ((_chance_of_so_few("k", "n", false_rejection) <= risk / F.col("tests")) & (F.col("caught") > 5 * F.col("k")))
+    best = F.max_by("cutoff", F.when(F.col("passed"), F.struct(F.col("caught") - 5 * F.col("k"), "cutoff")))
+    chosen = pooled.withColumn("tests", tests).withColumn("passed", passed).groupBy("stratum", "rule").agg(best.alias("cutoff"))
     return chosen.groupBy("stratum").agg(*(F.max(F.when(F.col("rule") == r, F.col("cutoff"))).alias(f"{r}_cutoff") for r in CUTOFFS))
 
 
@@ -120,12 +132,17 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Each row of docs as struct `document`, with its measures, base_failed and kept.
 
     docs needs doc_id, text and lang, labels doc_id, quality and toxic; other columns are kept or ignored. A
-    null text has no words and fails. A null language is a stratum of its own. Labels that are null make a
-    document neither good nor bad. Half of the labelled documents serve to find abusive words, the others to
-    certify cutoffs; with too few of them in a stratum, only the fixed rules reject there.
+    null text has no words and fails. A null language counts as a language. Labels that are null make a
+    document neither good nor bad. A third of the labelled documents serves to find abusive words, the others to
+    certify cutoffs. Languages with too few of them share their cutoffs; if they have too few even together,
+    only the fixed rules reject there.
     """
-    half = F.pmod(F.xxhash64("doc_id"), F.lit(2))
-    scored = written(_scored(measure(docs, abusive_words(docs.select("doc_id", "text"), labels.filter(half == 0).select("doc_id", "toxic")))), "measured")
-    cutoffs = written(certified_cutoffs(scored, labels.filter(half == 1)), "cutoffs")
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(FIT_PART))
+    scored = written(_scored(measure(docs, abusive_words(docs.select("doc_id", "text"), labels.filter(part == 0).select("doc_id", "toxic")))), "measured")
+    cutoffs = written(certified_cutoffs(scored, labels.filter(part != 0)), "cutoffs")
+    shared = cutoffs.filter("stratum is null").first()
+    alone = cutoffs.filter("stratum is not null").withColumn("alone", F.lit(True))
+
+    used = {f"{r}_cutoff": F.when(F.col("alone"), F.col(f"{r}_cutoff")).otherwise(F.lit(shared and shared[f"{r}_cutoff"]).cast("double")) for r in CUTOFFS}
     fine = [F.coalesce(F.col(r) <= F.col(f"{r}_cutoff"), F.lit(True)) for r in CUTOFFS]
-    return scored.join(cutoffs, "stratum", "left").withColumn("kept", ~F.col("base_failed") & fine[0] & fine[1])
+    return scored.join(alone, "stratum", "left").withColumns(used).drop("alone").withColumn("kept", ~F.col("base_failed") & fine[0] & fine[1])

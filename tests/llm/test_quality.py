@@ -47,6 +47,17 @@ def test_rejects_bad_and_keeps_good(spark, frame):
         assert k == (i != 9000 and (i >= 5000 or i % 10 not in (3, 7)))
 
 
+def test_languages_with_few_labels_share_cutoffs(frame):
+    # Made-up documents: every tenth is noisy, every tenth abusive; no small language has enough labels alone.
+    def text(i):
+        return " ".join(f"w{k}" + "!!" * (i % 10 == 3) for k in range(30)) + " nastyword" * (i % 10 == 7)
+    rows = [(i, text(i), "en" if i < 3000 else ("de", "fr", None)[i % 3]) for i in range(3900)] + [(i, text(i), "new") for i in range(4000, 4020)]
+    labels = [(i, int(i % 10 != 3), int(i % 10 == 7)) for i in range(3900)]
+    got = quality.judge(frame(rows, "doc_id long, text string, lang string"), frame(labels, "doc_id long, quality int, toxic int"))
+    kept = {r.doc_id: r.kept for r in got.select("document.doc_id", "kept").collect()}
+    assert kept == {i: i % 10 not in (3, 7) for i, *_ in rows}
+
+
 def test_empty_tables(frame):
     docs, labels = frame([], "doc_id long, text string, lang string"), frame([], "doc_id long, quality int, toxic int")
     assert quality.judge(docs, labels).count() == 0
