@@ -1,7 +1,7 @@
 """Benchmark decontamination by spaced seeds.
 
 A seed hashes the words at a mask's positions and ignores the ones between, so a few replaced words don't
-hide an overlap. Seeds of texts and benchmark items are joined, and each hit is verified by comparing the
+hide an overlap. Short items have a denser mask besides, and the shortest are seeds as a whole. Seeds of texts and benchmark items are joined, and each hit is verified by comparing the
 aligned words around it. DataFrame functions alone do the work.
 """
 
@@ -13,6 +13,10 @@ from carelens.llm.text import written
 
 #: Word positions that count, from the seed's first word on.
 MASKS = ((0, 1, 3, 6, 7), (0, 2, 3, 5, 8))
+#: Items of fewer words than the masks span count only as a whole.
+SPAN = max(m[-1] for m in MASKS) + 1
+#: In 13 words the masks find any two replaced ones. Items of fewer words need this mask as well.
+SHORT_MASK, SHORT = (0, 1, 2, 4), 13
 #: Up to this many seeds of the benchmark are sent to every task; beyond it the planner shuffles both sides.
 MOST_SENT = 2_000_000
 
@@ -22,14 +26,21 @@ def words(text: str) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(F.col(text).cast("string"), F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
 
-def _seeds(texts: DataFrame) -> DataFrame:
+def _masks(sizes: set[int]) -> list[tuple[tuple[int, ...], int, int]]:
+    """The masks for items of these numbers of words, each with the least and the most words of the items it serves."""
+    whole = [(tuple(range(n)), n, n) for n in sorted(sizes) if n < SPAN]
+    dense = [(SHORT_MASK, SPAN, SHORT - 1)] if any(SPAN <= n < SHORT for n in sizes) else []
+    return [(m, SPAN, 2**31 - 1) for m in MASKS] + dense + whole
+
+
+def _seeds(texts: DataFrame, masks: list[tuple[int, ...]]) -> DataFrame:
     """One row per position and mask: position `place` and `seed`, with all columns of texts.
 
     texts needs hashes, one per word. Seeds that reach beyond the end have hashes of no item. The outer forms
     keep the planner from working out the arrays a second time to test for empty ones.
     """
     placed = texts.select("*", F.posexplode_outer("hashes").alias("place", "first"))
-    masked = F.array(*(F.xxhash64(F.lit(k), "first", *(F.get("hashes", F.col("place") + j) for j in mask[1:])) for k, mask in enumerate(MASKS)))
+    masked = F.array(*(F.xxhash64(F.lit(k), "first", *(F.get("hashes", F.col("place") + j) for j in mask[1:])) for k, mask in enumerate(masks)))
     return placed.select("*", F.posexplode_outer(masked).alias("mask", "seed"))
 
 
@@ -39,18 +50,20 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, least_words: int = 13,
     docs needs doc_id and text, benchmark item_id and text; other columns are ignored. An overlap is a run
     of `least_words` aligned words (or a whole shorter item) of which at least `similarity` are equal. start
     is the document's word where the item would begin, matched the most equal words in such a run, share
-    their part of it. One row per document and item. Null and empty texts overlap with nothing; nor do
-    items of fewer words than a mask spans, which ordinary text holds by chance.
+    their part of it. One row per document and item. Null and empty texts overlap with nothing. Items of fewer
+    than SPAN words must occur unchanged; ordinary text can hold them by chance, which a low `matched` tells.
     """
-    span = max(m[-1] for m in MASKS) + 1
-    items = benchmark.select("item_id", words("text").alias("item_words")).filter(F.size("item_words") >= span).distinct()
+    items = benchmark.select("item_id", words("text").alias("item_words")).filter(F.size("item_words") > 0).distinct()
     items = written(items.withColumn("item", F.xxhash64("item_id", "item_words")), "benchmark-items")
-    reach = F.get(F.array(*(F.lit(m[-1]) for m in MASKS)), F.col("mask"))
-    seeds = _seeds(items.select("item", F.transform("item_words", lambda w: F.xxhash64(w)).alias("hashes")))
-    index = written(seeds.filter(F.col("place") + reach < F.size("hashes")).select("item", F.col("place").alias("item_at"), "seed"), "benchmark-seeds")
+    short = items.select(F.size("item_words").alias("n")).filter(F.col("n") < SHORT).distinct().collect()
+    served = _masks({r.n for r in short})
+    masks = [m for m, _, _ in served]
+    reach, least, most = (F.get(F.array(*(F.lit(x) for x in column)), F.col("mask")) for column in zip(*((m[-1], a, b) for m, a, b in served)))
+    seeds = _seeds(items.select("item", F.transform("item_words", lambda w: F.xxhash64(w)).alias("hashes")), masks)
+    index = written(seeds.filter((F.col("place") + reach < F.size("hashes")) & F.size("hashes").between(least, most)).select("item", F.col("place").alias("item_at"), "seed"), "benchmark-seeds")
     small = index.count() <= MOST_SENT
     texts = docs.select("doc_id", words("text").alias("words")).withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
-    hits = (_seeds(texts).select("doc_id", "words", "place", "seed").join(F.broadcast(index) if small else index, "seed")
+    hits = (_seeds(texts, masks).select("doc_id", "words", "place", "seed").join(F.broadcast(index) if small else index, "seed")
             .withColumn("start", F.col("place") - F.col("item_at"))
             .join(F.broadcast(items) if small else items, "item"))
     length = F.least(F.size("item_words"), F.lit(least_words))

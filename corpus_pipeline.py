@@ -34,10 +34,10 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold passages of benchmark items."""
+    """Drop documents that hold passages of benchmark items; fewer than eight equal words can be there by chance."""
     keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
     found = decontamination.find_overlaps(keyed.select(F.col("row_key").alias("doc_id"), "text"), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    contaminated = written(found.select(F.col("doc_id").alias("row_key")).distinct(), "contaminated")
+    contaminated = written(found.filter("matched >= 8").select(F.col("doc_id").alias("row_key")).distinct(), "contaminated")
     return keyed.join(contaminated, "row_key", "left_anti").drop("row_key")
 
 

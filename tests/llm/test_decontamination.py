@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import combinations
 
 from carelens.llm.decontamination import find_overlaps
 
@@ -11,9 +12,9 @@ def plain(docs, items, least=13, similarity=0.8):
         item = [w for w in re.split(r"[\W_]+", (text or "").lower()) if w]
         n = min(least, len(item))
         for (doc_id, _), words in zip(docs, split):
-            for start in range(1 - len(item), len(words)) if n >= 9 else ():
+            for start in range(1 - len(item), len(words)) if n else ():
                 equal = [0 <= start + i < len(words) and words[start + i] == w for i, w in enumerate(item)]
-                if any(sum(equal[i:i + n]) >= similarity * n for i in range(len(item) - n + 1)):
+                if any(sum(equal[i:i + n]) >= (similarity if n >= 9 else 1) * n for i in range(len(item) - n + 1)):
                     found.add((doc_id, item_id))
     return found
 
@@ -38,6 +39,21 @@ def test_equals_brute_force_with_replaced_words(frame):
     assert len(pairs) == len(set(pairs)) and set(pairs) <= want and len(pairs) >= 0.97 * len(want) > 40
 
 
+def test_short_items_with_any_two_words_replaced(frame):
+    items = [(n, " ".join(f"i{n}w{k}" for k in range(n))) for n in (10, 11, 12, 13)]
+    docs = [(1000 * n + 20 * a + b, " ".join(["before", *("other" if k in (a, b) else w for k, w in enumerate(text.split())), "after"]))
+            for n, text in items for a, b in combinations(range(n), 2)]
+    got = find_overlaps(frame(docs, "doc_id long, text string"), frame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.matched) for r in got.collect()} == {(d, d // 1000, d // 1000 - 2) for d, _ in docs}
+
+
+def test_shortest_items_count_as_a_whole(frame):
+    items = [(1, "问题一"), (3, "what is it"), (8, "a b c d e f g h")]
+    docs = [(1, "x, 问题一。y"), (2, "So: what is it?"), (3, "what is"), (4, "z a b c d e f g h"), (5, "a b c d x f g h"), (6, "")]
+    got = find_overlaps(frame(docs, "doc_id long, text string"), frame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.start, r.share) for r in got.collect()} == {(1, 1, 1, 1.0), (2, 3, 1, 1.0), (4, 8, 1, 1.0)}
+
+
 def test_empty_tables(frame):
     docs, items = frame([], "doc_id long, text string"), frame([], "item_id long, text string")
     assert find_overlaps(docs, items).count() == 0
