@@ -1,8 +1,8 @@
-"""Join documents whose sets of five-word shingles are similar, by a MinHash LSH forest.
+"""Join documents whose sets of five-word shingles are similar, by MinHash banding.
 
-Each tree of the forest orders documents by a run of minimum hashes. Documents next to each other share long
-prefixes. The prefix that counts is shortened until pairs at the wanted similarity are found with the target
-recall. Documents joined that way come together once, and shared shingles are counted exactly.
+Each tree hashes a run of minimum hashes to one code, and documents with an equal code in any tree come
+together. All runs have the same length, the longest with which pairs at the wanted similarity are found with
+the target recall. Documents joined that way come together once, and shared shingles are counted exactly.
 """
 
 from __future__ import annotations
