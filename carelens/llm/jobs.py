@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from carelens.llm import (chat, decontamination, language_id, language_model, near_duplicates, packing, quality,
-                          suffix_dedup, warc, window_dedup)
+from carelens.llm import (chat, decontamination, language_id, language_model, lexical_search, near_duplicates, packing,
+                          quality, source_divergence, suffix_dedup, token_counts, warc, window_dedup)
 from carelens.llm.text import written
 from carelens.session import scratch_dir
 
@@ -71,3 +71,20 @@ def without_repeated_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's near-duplicate class and how many others its shingles link it to."""
     return near_duplicates.near_duplicate_classes(_table(spark, data_dir, "documents")).select("doc_id", "class_id", "n_links")
+
+
+def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match the words of each benchmark item best."""
+    index = lexical_search.build_index(_table(spark, data_dir, "documents"))
+    return lexical_search.search(index, _table(spark, data_dir, "benchmark"))
+
+
+def token_counts_of_documents(spark: SparkSession, data_dir: str, limit: int = 1024) -> DataFrame:
+    """How many tokens each document has, and whether it is too long for a context of `limit` tokens."""
+    counts = token_counts.count_tokens(_table(spark, data_dir, "documents"), packing.tokenizer_file("byte_bpe_50k.json"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def audited_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the sources of each language differ from one another, and the terms that set each apart."""
+    return source_divergence.audit_sources(_table(spark, data_dir, "documents"))

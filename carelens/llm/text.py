@@ -13,6 +13,13 @@ from carelens.session import scratch_dir
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[ord("A"):ord("Z") + 1] += 32
+#: Bytes of letters: all of ASCII's, and all that belong to longer characters.
+LETTERS = np.arange(256) >= 128
+LETTERS[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = True
+LETTERS_DIGITS = LETTERS.copy()
+LETTERS_DIGITS[ord("0"):ord("9") + 1] = True
 
 BLOCK_BYTES = 4 << 20
 _RNG = np.random.default_rng(20)
@@ -65,11 +72,15 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
     Words are runs of bytes other than space and the control characters 9 to 13; none crosses texts.
     """
-    inside = ~SPACE[data]
-    before = np.zeros(len(data) + 1, bool)
+    return runs_inside(~SPACE[data], offsets)
+
+
+def runs_inside(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every run of marked bytes, and each text's first run (with a last entry for the end)."""
+    before = np.zeros(len(inside) + 1, bool)
     before[1:] = inside
     before[offsets] = False
-    after = np.zeros(len(data) + 1, bool)
+    after = np.zeros(len(inside) + 1, bool)
     after[:-1] = inside
     after[offsets] = False
     starts = np.flatnonzero(inside & ~before[:-1])
@@ -77,6 +88,27 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, np.searchsorted(starts, offsets)
 
 
+def terms(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Runs of the bytes marked in `letters`, A to Z lower-cased, as numbers of the distinct runs.
+
+    Returns the number of every run, each text's first run (with a last entry for the end), and the distinct
+    runs as binary values.
+    """
+    inside = letters[data]
+    starts, ends, first = runs_inside(inside, offsets)
+    places = pa.py_buffer(np.append(0, np.cumsum(ends - starts)))
+    runs = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, places, pa.py_buffer(LOWER[data[inside]])])
+    encoded = runs.dictionary_encode()
+    return np.asarray(encoded.indices), first, encoded.dictionary
+
+
+def counted(codes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, number and count of every distinct value in each text, from what `terms` returns."""
+    text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    keys, counts = np.unique(text * max(size, 1) + codes, return_counts=True)
+    return *np.divmod(keys, max(size, 1)), counts
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that their order is as good as random."""
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
