@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from carelens.llm.text import LETTERS, counted, in_blocks, terms, utf8, written
 
-COUNTS = "lang string, source string, term string, n long, docs long"
+COUNTS = "lang string, term string, docs long, n long, sources array<string>, source_n array<long>"
 COUNTED = "lang string, source string, term string, n long, lang_n long"
 BLOCK_BYTES = 8 << 20
 #: Rows that a task holds before it reduces them to skybands.
@@ -45,39 +45,48 @@ def _whole(a, b):
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each lang and term in a block of texts: its documents, its occurrences, and those in each source."""
     for batch in batches:
         for part in in_blocks(batch, size=BLOCK_BYTES):
             codes, first, words = terms(*utf8(part.column("text")), LETTERS)
             doc, code, count = counted(codes, first, len(words))
-            groups = part.select(["lang", "source"]).to_pandas()
-            group = groups.groupby(["lang", "source"], sort=False).ngroup().to_numpy()
-            keys = group[doc] * max(len(words), 1) + code
+            if not len(doc):
+                continue
+            lang, source = (part.column(c).dictionary_encode() for c in ("lang", "source"))
+            term = np.asarray(lang.indices, np.int64)[doc] * len(words) + code
+            keys = term * len(source.dictionary) + np.asarray(source.indices)[doc]
             order = np.argsort(keys, kind="stable")
-            new = np.flatnonzero(np.diff(keys[order], prepend=-1))
-            if len(new):
-                at = order[new]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("lang").take(pa.array(doc[at])), part.column("source").take(pa.array(doc[at])),
-                     words.take(pa.array(code[at])).cast(pa.string()), pa.array(np.add.reduceat(count[order], new)),
-                     pa.array(np.diff(np.append(new, len(order))))], ["lang", "source", "term", "n", "docs"])
+            entry = np.flatnonzero(np.diff(keys[order], prepend=-1))
+            row = np.flatnonzero(np.diff(term[order], prepend=-1))
+            at = order[row]
+            ends = pa.array(np.append(np.searchsorted(entry, row), len(entry)), pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [part.column("lang").take(pa.array(doc[at])), words.take(pa.array(code[at])).cast(pa.string()),
+                 pa.array(np.diff(np.append(row, len(order)))), pa.array(np.add.reduceat(count[order], row)),
+                 pa.ListArray.from_arrays(ends, part.column("source").take(pa.array(doc[order[entry]]))),
+                 pa.ListArray.from_arrays(ends, pa.array(np.add.reduceat(count[order], entry)))],
+                ["lang", "term", "docs", "n", "sources", "source_n"])
 
 
 def count_terms(docs: DataFrame, min_docs: int = 10) -> DataFrame:
     """Occurrences n of every term in each lang and source, and in the lang (lang_n), as a written table.
 
     A term is a run of letters and characters beyond ASCII, with A to Z lower-cased. Terms in fewer than
-    `min_docs` documents of a lang are left out there.
+    `min_docs` documents of a lang are left out there. Counts are added up in one shuffle, by lang and term.
     """
-    found = docs.mapInArrow(_term_counts, COUNTS).groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
-    by_term = found.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("lang_n"),
-                                                F.collect_list(F.struct("source", "n")).alias("sources"))
-    kept = by_term.where(F.col("docs") >= min_docs).select("lang", "term", "lang_n", F.explode("sources").alias("s"))
-    return written(kept.select("lang", "s.source", "term", "s.n", "lang_n"), "term-counts")
+    same = Window.partitionBy("term", "lang")  # sorted by term first, as sorts compare the first bytes fastest
+    found = docs.mapInArrow(_term_counts, COUNTS).select("*", F.sum("docs").over(same).alias("all_docs"), F.sum("n").over(same).alias("lang_n"))
+    entries = found.where(F.col("all_docs") >= min_docs).select("lang", "term", "lang_n", F.explode(F.arrays_zip("sources", "source_n")).alias("s"))
+    added = entries.groupBy("term", "lang", F.col("s.sources").alias("source")).agg(F.sum("s.source_n").alias("n"), F.first("lang_n").alias("lang_n"))
+    return written(added.select("lang", "source", "term", "n", "lang_n"), "term-counts")
 
 
 def skyband(n: np.ndarray, lang_n: np.ndarray, place: np.ndarray, k: int) -> np.ndarray:
     """Which terms fewer than k others dominate: by at least their n, at most their lang_n and an earlier place."""
     order = np.lexsort((place, lang_n, -n))  # no term dominates one before it
+    alike = np.diff(n[order], prepend=-1).astype(bool) | np.diff(lang_n[order], prepend=-1).astype(bool)
+    run = np.flatnonzero(alike)
+    order = order[np.arange(len(order)) - run[np.cumsum(alike) - 1] < k]  # k earlier ones with equal counts dominate the others
     kept = np.zeros(0, np.int64)
     for start in range(0, len(order), 256):
         block = order[start:start + 256]

@@ -24,6 +24,11 @@ TABLE_SIZE = 20_000
 CACHE_SIZE = 500_000
 #: First bytes of characters that may be white space beyond ASCII, and control characters that some count as such.
 DOUBTFUL = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3, 0x1C, 0x1D, 0x1E, 0x1F])
+LETTER = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
+MARK = np.array([32 < b < 127 and not chr(b).isalnum() for b in range(256)])
+#: How byte-level tokenizers write bytes: the printable ones of Latin-1 as themselves, the others from U+0100 on.
+PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_CHARS = {b: b for b in PRINTABLE} | {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(PRINTABLE)))}
 _ENCODERS: dict[str, Encoder] = {}
 
 
@@ -56,15 +61,23 @@ class Encoder:
         unknown = [w for w in words if w not in self.cache]
         if len(self.cache) + len(unknown) > CACHE_SIZE:
             self.cache, unknown = {}, words
-        self.cache.update(zip(unknown, self.lengths([w.decode() for w in unknown])))
+        self.cache.update(zip(unknown, map(self.length, unknown)))
         return [self.cache[w] for w in words]
 
+    def length(self, word: bytes) -> int:
+        """Tokens of one piece. Plain words go straight to the merge rules, which is several times as fast."""
+        text = word.decode()
+        letters = text.removeprefix(" ")
+        if letters.isalpha() and max(letters) < "\u0250":
+            return len(self.tokenizer.model.tokenize(word.decode("latin-1").translate(BYTE_CHARS)))
+        return len(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
 
 def pre_tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """Texts cut where no token can cross: all pieces end to end, and each text's first piece.
 
     A cut lies before white space that follows a word, before the last white space in front of a word, and
-    behind it unless it is a blank, which belongs to the word. Next to a character that may be white space
+    behind it unless it is a blank, which belongs to the word. Another lies between a letter and a mark. Next to a character that may be white space
     beyond ASCII there is no cut.
     """
     if not len(data):
@@ -76,6 +89,9 @@ def pre_tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndar
     word_end[2:] &= ~(doubtful[:-2] & (data[:-2] > 0xC2))
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = word_end[:-1] & space[1:] | space[:-1] & (data[:-1] != 0x20) & word_start[1:]
+    letter = LETTER[data]
+    letter[1:] |= (data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] != 0x97) & (data[1:] != 0xB7)
+    cut[1:-1] |= letter[:-1] & MARK[data[1:]]
     last = space[:-1] & word_start[1:]
     last[offsets[(offsets > 0) & (offsets < len(data))] - 1] = False
     cut[:-2] |= last
@@ -92,10 +108,11 @@ def _proposed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in in_blocks(batch):
             found = pre_tokens(*utf8(part.column("text")))[0].value_counts()
             table = pa.table({"word": found.field("values"), "n": found.field("counts")})
+            table = table.filter(pc.field("n") > 1)  # a pre-token found once in a block isn't frequent
             if total is not None:
                 table = pa.concat_tables([total, table]).group_by("word", use_threads=False).aggregate([("n", "sum")]).rename_columns(["word", "n"])
             # four times the size, so that words near the end of the list aren't lost between blocks
-            total = table.take(pc.select_k_unstable(table, 4 * TABLE_SIZE, [("n", "descending")]))
+            total = table.sort_by([("n", "descending")]).slice(0, 4 * TABLE_SIZE)
     if total is not None:
         best = total.slice(0, TABLE_SIZE)
         yield from best.set_column(0, "word", best["word"].cast(pa.binary())).combine_chunks().to_batches()
