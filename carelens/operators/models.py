@@ -20,7 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from carelens.functions.ordering import spread_for_iteration
 from carelens.operators.linear import dot_product, single_model, with_weights
@@ -422,17 +422,17 @@ def batch_score(df: DataFrame, forward, input_col: str, key_col: str,
                 key_type: str = "bigint") -> DataFrame:
     """Apply a caller's trained network to every row, batch by batch inside the tasks.
 
-    ``forward`` maps a (rows x inputs) array, or a list of ragged inputs, to class
-    probabilities (rows x classes). Returns (key, probabilities, prediction) with
-    prediction the first index of the largest probability.
+    ``forward`` maps inputs to class probabilities (rows x classes): a (rows x inputs) array where the column
+    holds arrays of numbers, and a list of ragged inputs where it holds arrays of arrays. Returns (key,
+    probabilities, prediction) with prediction the first index of the largest probability.
     """
+    ragged = isinstance(df.schema[input_col].dataType.elementType, ArrayType)
+
     def run(batches):
         for pdf in batches:
             x = list(pdf[input_col])
-            try:
-                x = np.asarray(np.stack([np.asarray(v, dtype=float) for v in x]))
-            except ValueError:
-                pass
+            if not ragged and x:
+                x = np.stack([np.asarray(v, dtype=float) for v in x])
             probs = np.asarray(forward(x)) if len(pdf) else np.zeros((0, 1))
             yield pd.DataFrame({key_col: pdf[key_col], "probabilities": [p.tolist() for p in probs],
                                 "prediction": probs.argmax(axis=1).astype("int32") if len(pdf) else []})

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from carelens.functions.columns import draw
 from carelens.operators import evaluation as ev
 from carelens.operators import models as md
+from carelens.plans.visits import score_visit_sequences, train_visit_network
 from carelens.session import scratch_dir
 from carelens.sources.signals import load_signals
 from carelens.sources.tables import read_table
@@ -58,12 +59,19 @@ def seizure_signal_classifier(spark: SparkSession, data_dir: str, out_dir: str |
     return ev.confusion_matrix(pred, LAYERS[-1])
 
 
-def batch_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply a trained signal network to every signal inside the tasks (NumPy forward pass, softmax)."""
+def batch_model_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the trained signal network to every signal and the visit network to every visit sequence.
+
+    Both run batch by batch inside the tasks. ``input`` says what ``id`` names: a 'signal' or a patient's 'visits'.
+    """
+    out = out_dir or scratch_dir(spark, "batch-scores")
     data = _split(spark, data_dir)
     model = _fit(data)
     params = md.mlp_layers(np.asarray(model.weights.toArray()), LAYERS)
-    return md.batch_score(data, lambda x: md.mlp_forward(params, x), "signal", "signal_id")
+    signals = md.batch_score(data, lambda x: md.mlp_forward(params, x), "signal", "signal_id")
+    patients = score_visit_sequences(spark, train_visit_network(spark, data_dir, out), f"{out}/model")
+    return (signals.select(F.lit("signal").alias("input"), F.col("signal_id").alias("id"), "probabilities", "prediction")
+            .unionByName(patients.select(F.lit("visits").alias("input"), F.col("patient_id").alias("id"), "probabilities", "prediction")))
 
 
 def best_model_selection(spark: SparkSession, data_dir: str, steps: tuple[int, ...] = CURVE_STEPS) -> DataFrame:

@@ -1,9 +1,12 @@
-"""Fitted artifacts (vocabularies, per-feature maxima, weights) persisted as Parquet tables."""
+"""Fitted artifacts: vocabularies, per-feature maxima and network weights as Parquet tables, and MLlib models."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from carelens.operators.sequence_network import VisitNetwork
+
 
 def save_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
@@ -21,3 +24,14 @@ def save_feature_artifacts(vocabulary: DataFrame, maxima: DataFrame, path: str)
 
 def load_feature_artifacts(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     return load_table(spark, f"{path}/vocabulary"), load_table(spark, f"{path}/maxima")
+
+
+def save_network(spark: SparkSession, network: VisitNetwork, weights: np.ndarray, path: str) -> None:
+    """Store a visit network: its shape and its weights in one row."""
+    row = (network.width, network.units, network.cells, network.layers, network.classes, weights.tolist())
+    save_table(spark.createDataFrame([row], "width int, units int, cells int, layers int, classes int, weights array<double>"), path)
+
+
+def load_network(spark: SparkSession, path: str) -> tuple[VisitNetwork, np.ndarray]:
+    *shape, weights = load_table(spark, path).first()
+    return VisitNetwork(*shape), np.array(weights)
