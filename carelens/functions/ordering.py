@@ -1,51 +1,49 @@
 """Distributed global ordering.
 
 A window with ``orderBy`` and no ``partitionBy`` funnels every row through one
-task. ``global_index`` instead cuts the leading sort key into ranges at sampled
-quantiles, numbers rows inside each range in parallel and adds the row counts of
-the ranges before it, so patient-sized orderings stay distributed.
+task. ``global_index`` instead cuts the sort key into ranges at sampled keys,
+numbers rows inside each range in parallel and adds the row counts of the ranges
+before it, so patient-sized orderings stay distributed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Keys sampled for each range.
+SAMPLED = 50
 
-def order_proxy(df: DataFrame, col: str):
-    """A double that never decreases along the column's order.
 
-    Numbers are used as they are; text maps to the big-endian value of its first
-    seven UTF-8 bytes, so equal prefixes share a range and the window inside the
-    range settles the full order.
+def range_number(df: DataFrame, order_cols: list[str], buckets: int) -> tuple[Column, int]:
+    """A column that numbers ``buckets`` ranges of similar size in the order of the whole key, and the last number.
+
+    The bounds are keys of rows whose hashes are smallest: always the same ones, and spread like all rows where
+    keys are mostly distinct.
     """
-    dtype = df.schema[col].dataType.simpleString()
-    if dtype == "string":
-        return F.conv(F.rpad(F.substring(F.hex(F.col(col)), 1, 14), 14, "0"), 16, 10).cast("double")
-    return F.col(col).cast("double")
+    sample = df.select(*order_cols).orderBy(F.xxhash64(*order_cols)).limit(buckets * SAMPLED)
+    keys = sample.distinct().orderBy(*order_cols).collect()
+    bounds = [keys[len(keys) * i // buckets] for i in range(1, buckets)] if len(keys) >= buckets else keys
+    if not bounds:
+        return F.lit(0), 0
+    types = [df.schema[c].dataType for c in order_cols]
+    values = F.array(*[F.struct(*[F.lit(v).cast(t).alias(c) for v, t, c in zip(b, types, order_cols)]) for b in bounds])
+    return F.size(F.filter(values, lambda b: b <= F.struct(*order_cols))), len(bounds)
 
 
-def global_index(df: DataFrame, order_cols: list[str], name: str = "pos", buckets: int | None = None,
-                 relative_error: float = 0.001) -> DataFrame:
+def global_index(df: DataFrame, order_cols: list[str], name: str = "pos", buckets: int | None = None) -> DataFrame:
     """Add ``name``: the 0-based position of each row in ascending order of ``order_cols``.
 
     Ties on all columns are numbered in an arbitrary but complete way, so callers pass
     a unique key as the last column.
     """
-    spark = df.sparkSession
-    df = df.withColumn("__lead", order_proxy(df, order_cols[0]))
-    lead = "__lead"
     if buckets is None:
-        buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = sorted(set(df.approxQuantile(lead, probs, relative_error))) if probs else []
-    bounds = [b for b in bounds if b is not None]
-    bound_arr = F.array(*[F.lit(float(b)) for b in bounds]) if bounds else F.array().cast("array<double>")
-    keyed = df.withColumn(
-        "__bucket", F.size(F.filter(bound_arr, lambda b: b <= F.col(lead))))
+        buckets = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    number, last = range_number(df, order_cols, buckets)
+    keyed = df.withColumn("__bucket", number)
     counts = {r["__bucket"]: r["n"] for r in keyed.groupBy("__bucket").agg(F.count(F.lit(1)).alias("n")).collect()}
     offsets, running = [], 0
-    for b in range(len(bounds) + 1):
+    for b in range(last + 1):
         offsets.append(running)
         running += counts.get(b, 0)
     offset_arr = F.array(*[F.lit(int(o)) for o in offsets])
@@ -53,7 +51,7 @@ def global_index(df: DataFrame, order_cols: list[str], name: str = "pos", bucket
     return (keyed
             .withColumn(name, (F.row_number().over(w) - 1 + F.element_at(offset_arr, F.col("__bucket") + 1))
                         .cast("long"))
-            .drop("__bucket", "__lead"))
+            .drop("__bucket"))
 
 
 def spread_for_iteration(df: DataFrame) -> DataFrame:

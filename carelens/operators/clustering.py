@@ -33,18 +33,10 @@ def gmm_assign(points: DataFrame, k: int = 3, max_iter: int = MAX_ITER, seed: in
 
 def nearest_centre(centres: np.ndarray, vec_col: str = "projection") -> Column:
     """Index of the nearest centre (squared Euclidean distance; ties to the lower index)."""
-    v = F.col(vec_col)
-    best_d, best_i = None, None
-    for i, c in enumerate(centres):
-        d = F.aggregate(F.zip_with(v, F.array(*[F.lit(float(x)) for x in c]), lambda a, b: (a - b) * (a - b)),
-                        F.lit(0.0), lambda acc, x: acc + x)
-        if best_d is None:
-            best_d, best_i = d, F.lit(i)
-        else:
-            better = d < best_d
-            best_i = F.when(better, F.lit(i)).otherwise(best_i)
-            best_d = F.when(better, d).otherwise(best_d)
-    return best_i
+    distances = F.array(*[
+        F.aggregate(F.zip_with(F.col(vec_col), F.array(*[F.lit(float(x)) for x in c]), lambda a, b: (a - b) * (a - b)),
+                    F.lit(0.0), lambda acc, x: acc + x) for c in centres])
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
 def centre_sums(points: DataFrame, centres: np.ndarray, vec_col: str = "projection") -> tuple[np.ndarray, np.ndarray]:
@@ -70,6 +62,18 @@ def streaming_update(centres: np.ndarray, weights: np.ndarray, sums: np.ndarray,
     return new_c, new_w
 
 
+def split_dying(centres: np.ndarray, weights: np.ndarray, least: float = 1e-8, step: float = 0.01) -> tuple[np.ndarray, np.ndarray]:
+    """Replace a centre that has lost its weight: when the lightest weighs under ``least`` of the heaviest, both
+    take half of their joint weight and places just below and above the heaviest's."""
+    light, heavy = int(np.argmin(weights)), int(np.argmax(weights))
+    if light == heavy or weights[light] >= least * weights[heavy]:
+        return centres, weights
+    centres, weights = centres.copy(), weights.copy()
+    centres[light], centres[heavy] = centres[heavy] - step, centres[heavy] + step
+    weights[[light, heavy]] = (weights[light] + weights[heavy]) / 2
+    return centres, weights
+
+
 def assign(points: DataFrame, centres: np.ndarray, key_col: str = "patient_id",
            vec_col: str = "projection") -> DataFrame:
     return points.select(key_col, nearest_centre(centres, vec_col).cast("int").alias("cluster"))
@@ -88,13 +92,3 @@ def cluster_distribution(assignments: DataFrame, cluster_col: str = "cluster", c
                                 F.col(class_col).cast("int").alias("class")).agg(F.count(F.lit(1)).alias("n"))
     per_class = F.sum("n").over(Window.partitionBy("class"))
     return cells.select("cluster", "class", "n", (F.lit(100.0) * F.col("n") / per_class).alias("pct"))
-
-
-PURITY_TEMPLATE = """
-WITH c AS (SELECT cluster, class, count(*) AS n FROM assignments GROUP BY ALL),
-b AS (SELECT cluster, max(n) AS best, sum(n) AS rows FROM c GROUP BY cluster)
-SELECT (sum(best) / sum(rows))::DOUBLE AS purity FROM b"""
-
-DISTRIBUTION_TEMPLATE = """
-WITH c AS (SELECT cluster::INTEGER AS cluster, class::INTEGER AS class, count(*)::BIGINT AS n FROM assignments GROUP BY ALL)
-SELECT cluster, class, n, 100.0 * n / sum(n) OVER (PARTITION BY class) AS pct FROM c"""

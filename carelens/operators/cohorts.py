@@ -164,3 +164,8 @@ SELECT s.cohort, c.event_id, count(p.patient_id)::BIGINT AS patients, s.n::BIGIN
        count(p.patient_id) / s.n AS share
 FROM sizes s CROSS JOIN (SELECT DISTINCT event_id FROM pairs) c
 LEFT JOIN pairs p ON p.cohort = s.cohort AND p.event_id = c.event_id GROUP BY s.cohort, c.event_id, s.n"""
+
+COHORT_ACTIVITY_SQL = """
+SELECT CASE WHEN patient_id IN (SELECT patient_id FROM mortality WHERE patient_id IS NOT NULL) THEN 'dead' ELSE 'alive' END AS cohort,
+       year(event_date)::INTEGER AS year, count(*)::BIGINT AS events, count(DISTINCT patient_id)::BIGINT AS patients
+FROM event_log GROUP BY ALL"""

@@ -83,17 +83,11 @@ def multi_hot(sequences: DataFrame, n_features: int) -> DataFrame:
 def padded_batches(sequences: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Consecutive batches of ``batch_size`` patients (ascending id) per split, longest sequence first,
     each padded with empty visits to its batch's longest length."""
-    splits = [r[0] for r in sequences.select("split").distinct().collect()]
-    parts = []
-    for s in sorted(splits):
-        part = global_index(sequences.where(F.col("split") == s), ["patient_id"], "pos")
-        parts.append(part.withColumn("batch_id", (F.col("pos") / batch_size).cast("int")))
-    if not parts:
-        return sequences.select(F.col("split"), F.lit(0).alias("batch_id"), F.lit(0).alias("position"),
-                                "patient_id", F.lit(0).alias("length"), "visits", "label").limit(0)
-    numbered = parts[0]
-    for p in parts[1:]:
-        numbered = numbered.unionByName(p)
+    starts, position = F.lit(0), 0
+    for r in sequences.groupBy("split").agg(F.count(F.lit(1)).alias("n")).orderBy("split").collect():
+        starts = F.when(F.col("split") == r.split, position).otherwise(starts)
+        position += r.n
+    numbered = global_index(sequences, ["split", "patient_id"], "pos").withColumn("batch_id", ((F.col("pos") - starts) / batch_size).cast("int"))
     numbered = numbered.withColumn("length", F.size("visits"))
     in_batch = Window.partitionBy("split", "batch_id")
     order = in_batch.orderBy(F.col("length").desc(), "patient_id")

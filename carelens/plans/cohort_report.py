@@ -60,3 +60,15 @@ def cohort_code_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of deceased and of surviving patients who have each event code."""
     events, mortality = event_tables(spark, data_dir)
     return cohorts.code_prevalence(events, mortality)
+
+
+COHORT_ACTIVITY_QUERY = """
+SELECT cohort, year(event_date) AS year, count(*) AS events, count(DISTINCT patient_id) AS patients
+FROM (SELECT 'alive' AS cohort, patient_id, event_date FROM {schema}.alive_events
+      UNION ALL SELECT 'dead', patient_id, event_date FROM {schema}.dead_events)
+GROUP BY cohort, year(event_date)"""
+
+
+def cohort_activity_by_year(spark: SparkSession, schema: str = "default") -> DataFrame:
+    """Events and patients per cohort and calendar year, from the registered text tables as they are now."""
+    return spark.sql(COHORT_ACTIVITY_QUERY.format(schema=schema))

@@ -18,6 +18,7 @@ from carelens.operators import models as md
 from carelens.plans.common import event_tables, run_concurrently
 from carelens.plans.mortality import build_mortality_features
 from carelens.session import scratch_dir
+from carelens.sources.artifacts import load_feature_artifacts, load_model, save_feature_artifacts, save_model
 
 ETA = 0.01
 MU = 0.0
@@ -26,6 +27,8 @@ N_MODELS = 5
 BAG_RATIO = 0.4
 SVD_COMPONENTS = 175
 CV_SEED = 545510477
+#: Patients whose index date lies before this day train the prospective model; later ones are scored.
+FIRST_SCORED_DAY = "2010-01-01"
 
 
 def labelled_samples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> tuple[DataFrame, int, str]:
@@ -222,6 +225,53 @@ def risk_score_submission(spark: SparkSession, data_dir: str, out_dir: str | Non
     return scores
 
 
+# --- train now, score later ---------------------------------------------------------------------
+
+def _counted_patients(spark: SparkSession, data_dir: str, condition: str) -> tuple[DataFrame, DataFrame]:
+    """Index dates with labels, and windowed counts, of the patients whose index date meets a condition."""
+    events, mortality = event_tables(spark, data_dir)
+    path = scratch_dir(spark, "prediction-dates")
+    fx.prediction_dates(events, mortality).where(condition).write.parquet(path)
+    dates = spark.read.parquet(path)
+    return dates, fx.count_aggregate(fx.windowed_rows(events, dates.select("patient_id", "index_date")))
+
+
+def train_risk_model(spark: SparkSession, data_dir: str, model_dir: str, before: str = FIRST_SCORED_DAY) -> None:
+    """Fit the mortality model on patients whose index date lies before a day, and save all that scoring needs:
+    the vocabulary, the largest count per code and the fitted model. Without such patients there is no model."""
+    dates, counts = _counted_patients(spark, data_dir, f"index_date < date '{before}'")
+    counts.write.mode("overwrite").parquet(f"{model_dir}/training_counts")
+    counts = spark.read.parquet(f"{model_dir}/training_counts")
+    vocabulary = fx.build_vocabulary(counts)
+    save_feature_artifacts(vocabulary, fx.feature_maxima(fx.encode(counts, vocabulary)), model_dir)
+    vocabulary, maxima = load_feature_artifacts(spark, model_dir)
+    if size := vocabulary.count():
+        samples = fx.sparse_vectors(fx.max_scale(fx.encode(counts, vocabulary), maxima), size).join(dates, "patient_id")
+        save_model(md.fit_logistic(_vectors(samples.select("patient_id", "label", "features"), size)), f"{model_dir}/model")
+
+
+def score_with_saved_model(spark: SparkSession, data_dir: str, model_dir: str, since: str = FIRST_SCORED_DAY) -> DataFrame:
+    """Probability of death for patients whose index date is a given day or later, from saved artifacts alone.
+
+    Codes that the vocabulary lacks are dropped; patients without any known code are not scored.
+    """
+    dates, counts = _counted_patients(spark, data_dir, f"index_date >= date '{since}'")
+    vocabulary, maxima = load_feature_artifacts(spark, model_dir)
+    size = vocabulary.count()
+    if not size:
+        return dates.select("patient_id", "index_date", "label", F.lit(0.0).alias("probability")).limit(0)
+    samples = fx.sparse_vectors(fx.max_scale(fx.encode(counts, vocabulary), maxima), size)
+    scored = md.predict_binary(load_model(spark, f"{model_dir}/model"), _vectors(samples, size))
+    return dates.join(scored, "patient_id").select("patient_id", "index_date", "label", "probability")
+
+
+def prospective_risk_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train on past patients and save the model; then score later patients in a run that only loads it."""
+    out = out_dir or scratch_dir(spark, "prospective")
+    train_risk_model(spark, data_dir, out)
+    return score_with_saved_model(spark, data_dir, out)
+
+
 # --- cross-validation ------------------------------------------------------------------------
 
 def _fit_predict(train: DataFrame, held: DataFrame) -> DataFrame:

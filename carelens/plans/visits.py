@@ -63,7 +63,7 @@ def multi_hot_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def padded_visit_batches(spark: SparkSession, data_dir: str, batch_size: int = sq.BATCH_SIZE) -> DataFrame:
     """Batches of 64 sequences per split, longest first, padded to the batch's longest."""
-    return sq.padded_batches(_stages(spark, data_dir)["sequences"], batch_size)
+    return sq.padded_batches(visit_sequence_dataset(spark, data_dir), batch_size)
 
 
 def diagnosis_comorbidity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import DataFrame, SparkSession
 
 from carelens.operators.sequence_network import VisitNetwork
@@ -35,3 +36,13 @@ def save_network(spark: SparkSession, network: VisitNetwork, weights: np.ndarray
 def load_network(spark: SparkSession, path: str) -> tuple[VisitNetwork, np.ndarray]:
     *shape, weights = load_table(spark, path).first()
     return VisitNetwork(*shape), np.array(weights)
+
+
+def save_model(model, path: str) -> None:
+    """Store a fitted MLlib model of any kind."""
+    model.write().overwrite().save(path)
+
+
+def load_model(spark: SparkSession, path: str):
+    """The model that ``save_model`` stored, of whichever kind it is."""
+    return DefaultParamsReader.loadParamsInstance(path, spark.sparkContext)

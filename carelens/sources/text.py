@@ -87,3 +87,29 @@ def read_event_text(spark: SparkSession, events_path: str, mortality_path: str,
 def read_vocabulary_text(spark: SparkSession, path: str, header: bool = True, sep: str = ",") -> DataFrame:
     """A supplied feature vocabulary (idx, event_id), comma- or space-separated."""
     return read_checked(spark, path, VOCABULARY_TEXT_SCHEMA, header, sep)
+
+
+#: How delivered event text is written: quotes doubled, every field quoted, line breaks allowed, null as \\N.
+DELIVERY_OPTIONS = {"lineSep": "\n", "quote": '"', "escape": '"', "multiLine": "true", "nullValue": "\\N", "ignoreLeadingWhiteSpace": "false",
+                    "ignoreTrailingWhiteSpace": "false"}
+
+
+def deliver_text(df: DataFrame, path: str) -> None:
+    """Add rows to a folder of comma-separated text without header, as further files."""
+    df.write.mode("append").options(**DELIVERY_OPTIONS, quoteAll="true", emptyValue="").csv(path)
+
+
+def register_event_tables(spark: SparkSession, events_path: str, mortality_path: str, schema: str = "default") -> None:
+    """SQL tables ``events`` and ``mortality`` over two folders of text, and views ``alive_events`` and ``dead_events``.
+
+    The tables are views that list their folder whenever they are queried, so files delivered later show at once;
+    a table with a location would keep the list of its first query. A patient listed in ``mortality`` is dead.
+    Registering again replaces all four by the same.
+    """
+    options = ", ".join(f"'{k}' = '{v}'".replace("\\", "\\\\") for k, v in DELIVERY_OPTIONS.items())
+    for name, path, columns in (("events", events_path, EVENT_TEXT_SCHEMA), ("mortality", mortality_path, MORTALITY_TEXT_SCHEMA)):
+        typed = ", ".join(f"CAST(_c{i} AS {kind}) AS {column}" for i, (column, kind) in enumerate(c.split() for c in columns.split(", ")))
+        spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS SELECT {typed} FROM csv.`{path}` WITH ({options})")
+    for name, kind in (("dead_events", "SEMI"), ("alive_events", "ANTI")):
+        spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS SELECT e.* FROM {schema}.events e LEFT {kind} JOIN {schema}.mortality m "
+                  "ON e.patient_id = m.patient_id")

@@ -12,13 +12,14 @@ def batch_path(path: str, number: int) -> str:
     return f"{path}/stream/batch-{number:09d}"
 
 
-def stage_ordered_batches(df: DataFrame, order_col: str, batch_size: int, path: str) -> int:
-    """Write rows in ascending ``order_col`` as consecutive batches of ``batch_size``, one folder each.
+def stage_ordered_batches(df: DataFrame, order_cols: str | list[str], batch_size: int, path: str) -> int:
+    """Write rows in ascending order of ``order_cols`` as consecutive batches of ``batch_size``, one folder each.
 
     A batch's number is the name of its folder. Learners take batches by number, so neither the order of
     arrival nor file times matter. Returns the number of batches.
     """
-    numbered = global_index(df, [order_col], "__pos").withColumn(
+    order_cols = [order_cols] if isinstance(order_cols, str) else order_cols
+    numbered = global_index(df, order_cols, "__pos").withColumn(
         "__batch", (F.col("__pos") / batch_size).cast("long")).drop("__pos")
     staged_path = f"{path}/_numbered"
     numbered.write.mode("overwrite").partitionBy("__batch").parquet(staged_path)

@@ -5,8 +5,9 @@
 import datetime as dt
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from carelens.functions.ordering import global_index
+from carelens.functions.ordering import global_index, range_number
 from carelens.operators import sequences as sq
 
 
@@ -63,3 +64,14 @@ def test_global_index_with_a_hot_leading_value(spark):
     got = {r["id"]: r["pos"] for r in global_index(df, ["k", "id"], "pos", buckets=6).collect()}
     want = {rid: pos for pos, (_, rid) in enumerate(sorted(rows))}
     assert got == want
+
+
+def test_long_common_starts_and_equal_leading_keys_spread_over_the_ranges(spark):
+    rows = spark.range(5000).select(F.concat(F.lit("patient-number-"), F.lpad(F.col("id").cast("string"), 9, "0")).alias("s"),
+                                    F.lit(2001).alias("year"), (F.col("id") * 7919 % 5003).alias("id"))
+    for keys in (["s"], ["year", "id"]):
+        number, last = range_number(rows, keys, 8)
+        sizes = [r["count"] for r in rows.groupBy(number.alias("b")).count().collect()]
+        assert last == 7 and len(sizes) == 8 and max(sizes) < 2 * 5000 / 8
+        got = [r.pos for r in global_index(rows, keys, "pos", 8).orderBy(*keys).collect()]
+        assert got == list(range(5000))
