@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from carelens.functions.ordering import spread_for_iteration
+from carelens.functions.sums import task_sum
 from carelens.operators.linear import dot_product, single_model, with_weights
 from carelens.session import scratch_dir
 
@@ -76,57 +77,62 @@ class SquaredHingeSvm:
         return scored.withColumn("prediction", (dot_product() + self.intercept > 0).cast("double")).drop("model_id", "w")
 
 
-def fit_svm(train: DataFrame, size: int, c: float = 1.0, tol: float = 1e-5) -> SquaredHingeSvm:
+def fit_svm(train: DataFrame, size: int, c: float = 1.0, tol: float = 1e-5, task_rows: int = 20_000) -> SquaredHingeSvm:
     """Linear SVM: the minimum of ||w||^2 / 2 + C * sum(max(0, 1 - y (w.x + b))^2), intercept unpenalised.
 
-    The loss is smooth, so quasi-Newton steps on the driver need only its value and gradient, each summed over
-    all tasks in one pass. It ends when the gradient has shrunk to ``tol`` of its first norm.
+    First every task solves the problem on its own rows, and the mean of the solutions is the starting point; up to
+    ``task_rows`` rows fit one task, whose solution is the optimum. Quasi-Newton steps over all rows, one pass each,
+    do the rest, until the gradient has shrunk to ``tol`` of its norm at zero weights.
     """
-    rows = spread_for_iteration(train.select("label", "features"))
+    tasks = max(1, -(-train.count() // task_rows))
+    rows = train.select("label", "features").repartition(tasks).persist()
+    zero = np.zeros(size + 1)
 
-    def value_and_gradient(theta: np.ndarray) -> tuple[float, np.ndarray]:
-        loss, grad = _hinge_sums(rows, theta)
-        penalised = np.append(theta[:-1], 0.0)
-        return 0.5 * penalised @ penalised + c * loss, penalised + c * grad
+    def over_all_rows(theta: np.ndarray) -> tuple[float, np.ndarray]:
+        shared = rows.sparkSession.sparkContext.broadcast(theta)
+        out = task_sum(rows, lambda batches: np.append(*reversed(_HingeRows(batches).loss(shared.value, c * tasks))), tasks) / tasks
+        shared.unpersist()
+        return float(out[-1]), out[:-1]
+
+    def own_optimum(batches) -> np.ndarray:
+        own = _HingeRows(batches)
+        return minimise(lambda theta: own.loss(theta, c * tasks), zero, 0.5 * tol)
 
     try:
-        theta = minimise(value_and_gradient, np.zeros(size + 1), tol)
+        target = tol * np.linalg.norm(over_all_rows(zero)[1])
+        theta = minimise(over_all_rows, task_sum(rows, own_optimum, tasks) / tasks, tol, target)
     finally:
         rows.unpersist()
     return SquaredHingeSvm(theta[:-1], float(theta[-1]))
 
 
-def _hinge_sums(rows: DataFrame, theta: np.ndarray) -> tuple[float, np.ndarray]:
-    """Sum of squared hinge losses and its gradient, the intercept's last."""
-    width = len(theta)
-    bc = rows.sparkSession.sparkContext.broadcast(theta)
+class _HingeRows:
+    """A task's rows with the squared hinge loss summed over them; the intercept comes last."""
 
-    def run(batches):
-        t, total, grad = bc.value, 0.0, np.zeros(width)
-        for batch in batches:
-            idx, val, first = flat_pairs(batch.column("features"))
-            y = 2.0 * np.asarray(batch.column("label"), float) - 1
-            row = np.repeat(np.arange(len(y)), np.diff(first))
-            short = np.maximum(0.0, 1 - y * (np.bincount(row, val * t[idx], len(y)) + t[-1]))
-            total += float(short @ short)
-            slope = -2 * short * y
-            grad += np.bincount(idx, val * slope[row], width)
-            grad[-1] += slope.sum()
-        used = np.flatnonzero(grad)
-        yield pa.RecordBatch.from_arrays([pa.array(np.append(used, width)), pa.array(np.append(grad[used], total))], ["idx", "g"])
-
-    sums = rows.mapInArrow(run, "idx long, g double").groupBy("idx").agg(F.sum("g").alias("g")).toPandas()
-    bc.unpersist()
-    out = np.zeros(width + 1)
-    out[sums["idx"].to_numpy(int)] = sums["g"].to_numpy()
-    return float(out[-1]), out[:-1]
+    def __init__(self, batches):
+        parts = [(*flat_pairs(b.column("features")), np.asarray(b.column("label"), float)) for b in batches]
+        self.y = 2 * np.concatenate([np.zeros(0), *(p[3] for p in parts)]) - 1
+        self.idx = np.concatenate([np.zeros(0, np.int64), *(p[0] for p in parts)])
+        self.val = np.concatenate([np.zeros(0), *(p[1] for p in parts)])
+        self.row = np.repeat(np.arange(len(self.y)), np.concatenate([np.zeros(0, np.int64), *(np.diff(p[2]) for p in parts)]))
 
+    def loss(self, theta: np.ndarray, c: float) -> tuple[float, np.ndarray]:
+        """The whole objective, as if these were all rows with weight c, and its gradient."""
+        short = np.maximum(0.0, 1 - self.y * (np.bincount(self.row, self.val * theta[self.idx], len(self.y)) + theta[-1]))
+        slope = -2 * c * short * self.y
+        grad = np.bincount(self.idx, self.val * slope[self.row], len(theta)) + theta
+        grad[-1] = slope.sum()
+        return c * (short @ short) + 0.5 * (theta[:-1] @ theta[:-1]), grad
 
-def minimise(value_and_gradient, start: np.ndarray, tol: float, memory: int = 20) -> np.ndarray:
-    """Minimum of a smooth convex function by limited-memory quasi-Newton steps with halving line search."""
+
+def minimise(value_and_gradient, start: np.ndarray, tol: float, target: float | None = None, memory: int = 20) -> np.ndarray:
+    """Minimum of a smooth convex function by limited-memory quasi-Newton steps with halving line search.
+
+    It ends at a gradient norm of ``target``, or of ``tol`` times the first one, and raises if it gets stuck before.
+    """
     x, steps = start, []
     value, grad = value_and_gradient(x)
-    target = tol * max(np.linalg.norm(grad), 1e-12)
+    target = target or tol * max(np.linalg.norm(grad), 1e-12)
     while np.linalg.norm(grad) > target:
         direction, used = -grad, []
         for s, g in reversed(steps):
@@ -145,8 +151,8 @@ def minimise(value_and_gradient, start: np.ndarray, tol: float, memory: int = 20
             if new_value <= value + 1e-4 * rate * (grad @ direction):
                 break
             rate /= 2
-            if rate < 1e-12:  # no smaller value can be told apart in floating point
-                return x
+            if rate < 1e-12:
+                raise RuntimeError(f"no smaller value found at a gradient of {np.linalg.norm(grad):.3g}, wanted {target:.3g}")
         step, change = rate * direction, new_grad - grad
         if step @ change > 0:
             steps = [*steps, (step, change)][-memory:]

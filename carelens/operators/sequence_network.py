@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from carelens.functions.columns import draw
 from carelens.functions.ordering import spread_for_iteration
+from carelens.functions.sums import task_sum
 
 PASSES = 10
 BATCH = 32
@@ -141,7 +142,7 @@ def _pieces(batch: pa.RecordBatch, size: int) -> Iterator[tuple[list, np.ndarray
         yield part.column("visits").to_pylist(), part.column("label").to_numpy()
 
 
-def _one_pass(train: DataFrame, network: VisitNetwork, state: np.ndarray) -> np.ndarray:
+def _one_pass(train: DataFrame, network: VisitNetwork, state: np.ndarray, tasks: int) -> np.ndarray:
     """Every task learns from its patients, starting from `state`; returns the mean state, weighted by patients."""
     shared = train.sparkSession.sparkContext.broadcast(state)
 
@@ -149,18 +150,11 @@ def _one_pass(train: DataFrame, network: VisitNetwork, state: np.ndarray) -> np.
         own, patients = shared.value, 0
         for batch in batches:
             own, patients = _learn(network, own, _pieces(batch, BATCH)), patients + len(batch)
-        if patients:
-            yield pa.RecordBatch.from_arrays([pa.array([own * patients], pa.list_(pa.float64())), pa.array([patients])], ["state", "patients"])
+        return np.append(own, 1) * patients
 
-    def add(table: pa.Table) -> pa.Table:
-        total = sum(np.asarray(v.values) for v in table["state"])
-        return pa.table({"state": pa.array([total], pa.list_(pa.float64())), "patients": [sum(table["patients"].to_pylist())]})
-
-    schema = "state array<double>, patients long"
-    learned = train.select("visits", "label").mapInArrow(run, schema)
-    rows = learned.groupBy((F.spark_partition_id() / 32).cast("int")).applyInArrow(add, schema).collect()
+    learned = task_sum(train.select("visits", "label"), run, tasks)
     shared.unpersist()
-    return sum(np.array(r.state) for r in rows) / sum(r.patients for r in rows)
+    return learned[:-1] / learned[-1]
 
 
 def loss_and_accuracy(rows: DataFrame, network: VisitNetwork, weights: np.ndarray) -> dict[str, tuple[float, float]]:
@@ -197,7 +191,7 @@ def train_network(sequences: DataFrame, network: VisitNetwork, passes: int = PAS
         # dealt by patient, in an order of its own, so that every run learns alike
         dealt = train.repartition(tasks, "patient_id").sortWithinPartitions(draw(seed, F.col("patient_id")), "patient_id").persist()
         for number in range(1, passes + 1):
-            state = _one_pass(dealt, network, state)
+            state = _one_pass(dealt, network, state, tasks)
             weights = state[:network.size]
             found = loss_and_accuracy(known, network, weights)
             curve += [(number, split, *values) for split, values in sorted(found.items())]

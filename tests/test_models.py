@@ -123,3 +123,22 @@ def test_eigenvectors_that_do_not_converge_raise():
     matrix = np.diag(np.linspace(1, 1.1, 60))
     with pytest.raises(RuntimeError):
         md.top_eigenvectors(lambda m: matrix @ m, 60, 3, max_iter=1)
+
+
+def test_svm_optimum_is_the_same_for_one_task_and_for_many(spark):
+    """Made-up samples; every tenth row is on the wrong side."""
+    rng = np.random.default_rng(21)
+    x = (rng.random((1200, 30)) < 0.3) * rng.random((1200, 30))
+    y = ((x[:, 0] + x[:, 1] - x[:, 2] > 0.1) ^ (rng.random(1200) < 0.1)).astype(int)
+    rows = [(i, int(y[i]), [(int(j), float(x[i, j])) for j in np.flatnonzero(x[i])]) for i in range(len(x))]
+    train = spark.createDataFrame(rows, "patient_id long, label int, features array<struct<idx:int,value:double>>")
+    signs = 2 * y - 1
+
+    def gradient(model):
+        short = np.maximum(0, 1 - signs * (x @ model.weights + model.intercept))
+        return np.append(model.weights - 2 * x.T @ (short * signs), -2 * (short * signs).sum())
+
+    one, many = md.fit_svm(train, 30), md.fit_svm(train, 30, task_rows=300)
+    start = np.linalg.norm(np.append(2 * x.T @ signs, 2 * signs.sum()))
+    assert max(np.linalg.norm(gradient(m)) for m in (one, many)) <= 1.0001e-5 * start
+    assert np.allclose(one.weights, many.weights, atol=1e-3) and abs(one.intercept - many.intercept) < 1e-3
