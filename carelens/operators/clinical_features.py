@@ -6,11 +6,15 @@ that share a name stay separate features.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelens.functions.columns import trimmed_lower
+from carelens.operators.models import column_moments, flat_pairs
 from carelens.operators.phenotype import Criteria
+from carelens.session import scratch_dir
 
 
 def diagnosis_features(diagnoses: DataFrame) -> DataFrame:
@@ -75,25 +79,31 @@ def feature_vectors(tuples: DataFrame, index: DataFrame) -> DataFrame:
 def standardize(tuples: DataFrame, index: DataFrame) -> DataFrame:
     """Dense z-scores: every patient gets every feature (absent = 0), sample deviation, constant -> 0.
 
-    The result is patients x features by definition; each patient row is expanded over
-    the feature index range and joined back to its present values by equi-joins.
+    The result is patients x features by definition. It is built from each patient's present values where they lie,
+    with the features' names, means and deviations broadcast (their number is bounded by the code system), so only
+    present values are shuffled.
     """
-    n_rows = tuples.select("patient_id").distinct()
-    n = n_rows.count()
-    width = index.count()
-    stats = (tuples.join(index, ["kind", "name"]).groupBy("idx")
-             .agg(F.sum("value").alias("s"), F.sum(F.col("value") * F.col("value")).alias("ss")))
-    mean = F.col("s") / F.lit(n)
-    var = (F.col("ss") - F.lit(n) * mean * mean) / F.lit(max(n - 1, 1))
-    stats = index.join(stats, "idx", "left").select(
-        "idx", "kind", "name", F.coalesce(mean, F.lit(0.0)).alias("mean"),
-        F.sqrt(F.greatest(F.coalesce(var, F.lit(0.0)), F.lit(0.0))).alias("sd"))
-    grid = n_rows.select("patient_id", F.explode(F.sequence(F.lit(0), F.lit(width - 1))).alias("idx")) \
-        if width > 0 else n_rows.select("patient_id", F.lit(0).alias("idx")).limit(0)
-    present = tuples.join(index, ["kind", "name"]).select("patient_id", "idx", F.col("value").alias("x"))
-    full = grid.join(present, ["patient_id", "idx"], "left").join(stats, "idx")
-    z = F.when(F.col("sd") > 0, (F.coalesce("x", F.lit(0.0)) - F.col("mean")) / F.col("sd")).otherwise(F.lit(0.0))
-    return full.select("patient_id", "kind", "name", z.alias("value"))
+    names = index.orderBy("idx").toArrow()
+    path = scratch_dir(tuples.sparkSession, "feature-vectors")
+    feature_vectors(tuples, index).write.parquet(path)
+    vectors = tuples.sparkSession.read.parquet(path)
+    mean, sd, _ = column_moments(vectors, len(names))
+    shared = tuples.sparkSession.sparkContext.broadcast((names, mean, np.where(sd > 0, sd, np.inf)))
+
+    def run(batches):
+        features, centre, scale = shared.value
+        width, rows = len(features), max(1, 100_000 // max(len(features), 1))
+        for batch in (b.slice(i, rows) for b in batches for i in range(0, len(b), rows)):
+            idx, val, first = flat_pairs(batch.column("features"))
+            x = np.zeros((len(batch), width))
+            x[np.repeat(np.arange(len(batch)), np.diff(first)), idx] = val
+            column = pa.array(np.tile(np.arange(width), len(batch)))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("patient_id").take(pa.array(np.repeat(np.arange(len(batch)), width))),
+                 *(features[c].combine_chunks().take(column) for c in ("kind", "name")), pa.array(((x - centre) / scale).ravel())],
+                ["patient_id", "kind", "name", "value"])
+
+    return vectors.select("patient_id", "features").mapInArrow(run, "patient_id string, kind string, name string, value double")
 
 
 # Reference SQL (DuckDB) over views named after the tables.

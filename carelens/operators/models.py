@@ -243,16 +243,20 @@ def gram_product(samples: DataFrame, m: np.ndarray, features_col: str = "feature
 
 
 def column_moments(samples: DataFrame, width: int, features_col: str = "features") -> tuple[np.ndarray, np.ndarray, int]:
-    """Per-feature sums and sums of squares (absent entries are 0) and the row count."""
+    """Per-feature means and sample deviations (absent entries are 0) and the row count.
+
+    Spark merges the centred moments of the present entries; the absent ones are added here. So a constant feature
+    has deviation 0 exactly, and large values don't cancel.
+    """
     n = samples.count()
-    agg = (samples.select(F.explode(features_col).alias("f"))
-           .groupBy(F.col("f.idx").alias("idx"))
-           .agg(F.sum("f.value").alias("s"), F.sum(F.col("f.value") * F.col("f.value")).alias("ss")).toPandas())
-    sums, sumsq = np.zeros(width), np.zeros(width)
+    agg = (samples.select(F.explode(features_col).alias("f")).groupBy(F.col("f.idx").alias("idx"))
+           .agg(F.count("f.value").alias("m"), F.avg("f.value").alias("mean"), F.var_pop("f.value").alias("var")).toPandas())
+    mean, sd = np.zeros(width), np.zeros(width)
     if len(agg):
-        sums[agg["idx"].to_numpy()] = agg["s"].to_numpy()
-        sumsq[agg["idx"].to_numpy()] = agg["ss"].to_numpy()
-    return sums, sumsq, int(n)
+        idx, m, own = agg["idx"].to_numpy(), agg["m"].to_numpy(float), agg["mean"].to_numpy()
+        mean[idx] = own * (m / n)
+        sd[idx] = np.sqrt((m * agg["var"].to_numpy() + m * (n - m) / n * own * own) / max(n - 1, 1))
+    return mean, sd, int(n)
 
 
 def sign_fix(vecs: np.ndarray) -> np.ndarray:
@@ -335,10 +339,7 @@ def pca_components(samples: DataFrame, size: int, k: int = 10) -> tuple[np.ndarr
     times a block, so the data is never densified or centred.
     """
     samples = spread_for_iteration(samples.select("features"))
-    sums, sumsq, n = column_moments(samples, size)
-    mean = sums / max(n, 1)
-    var = np.clip((sumsq - n * mean * mean) / max(n - 1, 1), 0.0, None)
-    sd = np.sqrt(var)
+    mean, sd, n = column_moments(samples, size)
     inv = np.where(sd > 0, 1.0 / np.where(sd > 0, sd, 1.0), 0.0)
 
     def apply_cov(m):
@@ -391,10 +392,12 @@ def dense_vectors(df: DataFrame, col: str = "projection", out_col: str = "vec")
 # --- multilayer perceptron ------------------------------------------------------------------
 
 def fit_mlp(train: DataFrame, layers: list[int], seed: int = 6250, max_iter: int = 100,
-            features_col: str = "vec"):
-    """Feed-forward classifier (sigmoid hidden layers, softmax output, L-BFGS)."""
+            features_col: str = "vec", start=None):
+    """Feed-forward classifier (sigmoid hidden layers, softmax output, L-BFGS), from random weights or from ``start``."""
     mlp = MultilayerPerceptronClassifier(featuresCol=features_col, labelCol="label", layers=layers,
                                          seed=seed, maxIter=max_iter, blockSize=128)
+    if start is not None:
+        mlp.setInitialWeights(start)
     return _fit(mlp, train)
 
 

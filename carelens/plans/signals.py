@@ -32,8 +32,8 @@ def _split(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("held_out", draw(HOLDOUT_SEED, F.col("signal_id")) < HOLDOUT_SHARE))
 
 
-def _fit(data: DataFrame, max_iter: int = 100):
-    return md.fit_mlp(data.where(~F.col("held_out")), LAYERS, seed=HOLDOUT_SEED, max_iter=max_iter)
+def _fit(data: DataFrame, max_iter: int = 100, start=None):
+    return md.fit_mlp(data.where(~F.col("held_out")), LAYERS, seed=HOLDOUT_SEED, max_iter=max_iter, start=start)
 
 
 def _predict(model, rows: DataFrame) -> DataFrame:
@@ -75,15 +75,17 @@ def batch_model_scoring(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def best_model_selection(spark: SparkSession, data_dir: str, steps: tuple[int, ...] = CURVE_STEPS) -> DataFrame:
-    """Learning curve of loss and accuracy per training length; the earliest step with the best
-    validation accuracy is marked."""
+    """Learning curve of loss and accuracy at some steps of one training run, which goes on from the last
+    weights; the earliest step with the best validation accuracy is marked."""
     data = _split(spark, data_dir)
     out = scratch_dir(spark, "learning-curve")
     data.write.mode("overwrite").parquet(f"{out}/data")
     data = spark.read.parquet(f"{out}/data")
-    rows = []
+    rows, done, weights = [], 0, None
     for step in steps:
-        pred = _predict(_fit(data, step), data).join(data.select("signal_id", "held_out"), "signal_id")
+        model = _fit(data, step - done, weights)
+        done, weights = step, model.weights
+        pred = _predict(model, data).join(data.select("signal_id", "held_out"), "signal_id")
         for split, cond in (("train", ~F.col("held_out")), ("validation", F.col("held_out"))):
             m = ev.loss_and_accuracy(pred.where(cond), eps=1e-15).first()
             rows.append((step, split, float(m["loss"]), float(m["accuracy"])))

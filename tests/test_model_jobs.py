@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from carelens.plans import clustering, models, mortality, phenotyping, signals
+from carelens.plans import clustering, models, mortality, phenotyping, signals, visits
 
 
 @pytest.fixture(scope="module")
@@ -43,11 +43,37 @@ def test_every_patient_has_a_cluster(spark, small_dir, job):
     assert {r["cluster"] for r in rows} <= {0, 1, 2} and len({r["cluster"] for r in rows}) > 1
 
 
+def test_cluster_purity_lies_between_the_largest_class_and_one(spark, small_dir):
+    rows = clustering.phenotype_cluster_evaluation(spark, small_dir, ks=(2, 3)).collect()
+    classes = [r["phenotype"] for r in phenotyping.t2dm_phenotype(spark, small_dir).collect()]
+    assert len(rows) == 10 and len({(r["feature_set"], r["algorithm"], r["k"]) for r in rows}) == 10
+    largest = max(map(classes.count, set(classes))) / len(classes)
+    assert all(largest - 1e-9 <= r["purity"] <= 1 for r in rows if r["feature_set"] == "all")
+    assert all(1 / 3 <= r["purity"] <= 1 for r in rows)
+
+
+def test_learning_curve_goes_on_from_the_last_weights(spark, small_dir, monkeypatch):
+    spent, fit = [], signals.md.fit_mlp
+
+    def counted(*args, max_iter, **rest):
+        spent.append(max_iter)
+        return fit(*args, max_iter=max_iter, **rest)
+
+    monkeypatch.setattr(signals.md, "fit_mlp", counted)
+    rows = signals.best_model_selection(spark, small_dir).collect()
+    assert sum(spent) == 100 and len(rows) == 14
+    loss = [r["loss"] for r in sorted(rows) if r["split"] == "train"]
+    assert loss == sorted(loss, reverse=True)
+    validation = sorted((-r["accuracy"], r["step"]) for r in rows if r["split"] == "validation")
+    assert {r["step"] for r in rows if r["is_best"]} == {validation[0][1]}
+
+
 def test_signal_jobs_take_missing_samples(spark, odd_dir):
     table = spark.read.parquet(f"{odd_dir}/signals.parquet")
     assert table.where(F.col("x1").isNull()).count() > 0
     scored = signals.batch_model_scoring(spark, odd_dir).collect()
-    assert len(scored) == table.count()
+    patients = visits.visit_sequence_dataset(spark, odd_dir).count()
+    assert [sum(r["input"] == kind for r in scored) for kind in ("signal", "visits")] == [table.count(), patients]
     assert all(abs(sum(r["probabilities"]) - 1) < 1e-6 for r in scored)
     matrix = signals.seizure_signal_classifier(spark, odd_dir).collect()
     assert len(matrix) == 25

@@ -142,3 +142,13 @@ def test_svm_optimum_is_the_same_for_one_task_and_for_many(spark):
     start = np.linalg.norm(np.append(2 * x.T @ signs, 2 * signs.sum()))
     assert max(np.linalg.norm(gradient(m)) for m in (one, many)) <= 1.0001e-5 * start
     assert np.allclose(one.weights, many.weights, atol=1e-3) and abs(one.intercept - many.intercept) < 1e-3
+
+
+def test_moments_of_constant_and_large_features(spark):
+    """Made-up samples: a constant, a value far from 0 that hardly varies, and a rare one."""
+    x = np.array([[0.1, 1e9 + i % 3, 5.0 * (i == 4)] for i in range(30)])
+    rows = spark.createDataFrame([(i, [(j, float(v)) for j, v in enumerate(r) if v]) for i, r in enumerate(x)],
+                                 "patient_id long, features array<struct<idx:int,value:double>>").repartition(7)
+    mean, sd, n = md.column_moments(rows, 4)
+    assert n == 30 and sd[0] == 0 and sd[3] == mean[3] == 0
+    assert np.allclose(mean[:3], x.mean(0), rtol=1e-12) and np.allclose(sd[1:3], x.std(0, ddof=1)[1:], rtol=1e-6)
