@@ -190,5 +190,5 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """docs with one row of each near-duplicate class: that with the smallest doc_id, a null one first."""
     classes = near_duplicate_classes(docs)
     chosen = classes.groupBy("class_key").agg(F.min(F.struct("doc_id", "row_key")).alias("first")).select("first.row_key")
-    keyed = docs.withColumn("row_key", F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string")))
-    return keyed.join(written(chosen, "kept-rows"), "row_key", "left_semi").dropDuplicates(["row_key"]).drop("row_key")
+    keyed = docs.select(F.struct("*").alias("document"), F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string")).alias("row_key"))
+    return keyed.join(written(chosen, "kept-rows"), "row_key", "left_semi").dropDuplicates(["row_key"]).select("document.*")

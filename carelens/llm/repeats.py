@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from carelens.llm.text import in_blocks, mixed, ranges, text_buckets, utf8, word_hashes, word_spans
+from carelens.llm.text import SPACE, in_blocks, mixed, ranges, text_buckets, utf8, word_hashes, word_spans
 
 #: Strings are matched in lots of about so many bytes, to bound the arrays built.
 MATCHED_BYTES = 2 << 20
@@ -30,11 +30,15 @@ Matcher = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 @dataclass(frozen=True)
 class Windows:
-    """Windows of `length` bytes or words with grams of `gram`; an anchor with over hot_runs runs is split."""
+    """Windows of `length` bytes or words with grams of `gram`; an anchor with over hot_runs runs is split.
+
+    With `readable`, bytes are cut so that what is left is text: see _readable.
+    """
     length: int
     gram: int
     of_words: bool
     hot_runs: int = 1000
+    readable: bool = False
 
     def units(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The column's bytes, each unit's first and last byte and hash, and each text's first unit."""
@@ -249,7 +253,25 @@ def _without(table: pa.Table, marked: pa.Table, windows: Windows, columns: list[
         if windows.of_words:
             kept = [b" ".join(data[starts[i]:ends[i]].tobytes() for i in np.flatnonzero(~gone[a:b]) + a) for a, b in zip(first[:-1], first[1:])]
         else:
-            kept = [data[a:b][~gone[a:b]].tobytes() for a, b in zip(first[:-1], first[1:])]
+            data, left = _readable(data, gone, first) if windows.readable else (data, ~gone)
+            kept = [data[a:b][left[a:b]].tobytes() for a, b in zip(first[:-1], first[1:])]
         added = {"kept": pa.array(kept, pa.binary()), "n_units": np.diff(first), "n_removed": np.diff(sums[0]), "n_spans": np.diff(sums[1])}
         out.append(pa.table({**{c: part.column(c) for c in columns}, **added}))
     return pa.concat_tables(out)
+
+
+def _readable(data: np.ndarray, gone: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Widen cuts to whole characters and leave a space where a cut would join two words; returns the bytes and
+    which of them stay."""
+    if not gone.any():
+        return data, ~gone
+    character = np.cumsum((data & 0xC0) != 0x80)
+    gone = np.bincount(character[gone], minlength=character[-1] + 1)[character] > 0
+    change = np.diff(gone.view(np.int8), prepend=0, append=0)
+    begin, end = np.flatnonzero(change == 1), np.flatnonzero(change == -1)
+    inside = np.searchsorted(first, begin, "left") == np.searchsorted(first, end, "right")  # touches no text's start or end
+    begin, end = begin[inside], end[inside]
+    joint = begin[~SPACE[data[begin - 1]] & ~SPACE[data[end]]]
+    data = data.copy()
+    data[joint], gone[joint] = ord(" "), False
+    return data, ~gone

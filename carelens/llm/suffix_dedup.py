@@ -160,12 +160,13 @@ def repeated_windows(data: np.ndarray, offsets: np.ndarray, counts: np.ndarray,
     return found[ranges(offsets[:-1] + np.arange(len(sizes)), counts)]
 
 
-def remove_repeated_bytes(docs: DataFrame, length: int = 200, hot_runs: int = 1000) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, length: int = 200, hot_runs: int = 1000, readable: bool = False) -> DataFrame:
     """docs with every byte removed that a string of `length` bytes covers which also starts elsewhere.
 
-    See remove_repeats for the columns and odd rows; units are bytes, and kept may end within a character.
+    See remove_repeats for the columns and odd rows; units are bytes, and kept may end within a character. With
+    `readable`, kept is text: characters cut in part go as a whole, and a space stays where two words would join.
     """
     def match(data: np.ndarray, offsets: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
         return repeated_windows(data, offsets, counts, length)
 
-    return remove_repeats(docs, Windows(length, min(16, 1 << (length.bit_length() - 3)), of_words=False, hot_runs=hot_runs), match)
+    return remove_repeats(docs, Windows(length, min(16, 1 << (length.bit_length() - 3)), of_words=False, hot_runs=hot_runs, readable=readable), match)
