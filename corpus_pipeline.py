@@ -7,6 +7,7 @@ return documents with the same columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructField, StructType
 
 from carelens.llm import decontamination, near_duplicates, packing, quality, suffix_dedup
 from carelens.llm.text import written
@@ -25,20 +26,25 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that occur in more than one place; documents of which nothing is left go."""
-    cut = suffix_dedup.remove_repeated_bytes(docs)
-    # A cut can fall within a character; what is left of it is no text.
-    text = F.when(F.col("n_removed") > 0, F.make_valid_utf8(F.col("kept").cast("string"))).otherwise(F.col("text"))
-    changed = cut.filter("n_removed = 0 or n_removed < n_units").withColumns({
-        "n_chars": F.when(F.col("n_removed") > 0, F.length(text)).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType), "text": text})
-    return changed.select(*docs.columns)
+    others = [f.name for f in docs.schema if f.name not in ("doc_id", "text")]
+    # The other columns travel as one, so that none clashes with an added one; each may hold nulls, as in Parquet.
+    row = StructType([StructField(c, docs.schema[c].dataType) for c in others])
+    packed = docs.select("doc_id", "text", F.struct(*others).cast(row).alias("others"))
+    cut = suffix_dedup.remove_repeated_bytes(packed, readable=True).filter("n_removed = 0 or length(kept) > 0")
+    text = F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col("text"))
+    values = {c: F.col("others")[c] for c in others} | {"doc_id": F.col("doc_id"), "text": text}
+    if "n_chars" in others:
+        n_chars = F.when(F.col("n_removed") > 0, F.length(text)).otherwise(values["n_chars"])
+        values["n_chars"] = n_chars.cast(docs.schema["n_chars"].dataType)
+    return cut.select(*(values[c].alias(c) for c in docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold passages of benchmark items; fewer than eight equal words can be there by chance."""
-    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    found = decontamination.find_overlaps(keyed.select(F.col("row_key").alias("doc_id"), "text"), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    keyed = docs.select(F.struct("*").alias("document"), F.xxhash64("doc_id", "text").alias("row_key"))
+    found = decontamination.find_overlaps(keyed.select(F.col("row_key").alias("doc_id"), "document.text"), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
     contaminated = written(found.filter("matched >= 8").select(F.col("doc_id").alias("row_key")).distinct(), "contaminated")
-    return keyed.join(contaminated, "row_key", "left_anti").drop("row_key")
+    return keyed.join(contaminated, "row_key", "left_anti").select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
