@@ -1,8 +1,9 @@
-"""Join documents whose sets of five-word shingles are similar, by MinHash banding.
+"""Join documents whose sets of five-word shingles are similar, by a MinHash LSH forest.
 
-Each tree hashes a run of minimum hashes to one code, and documents with an equal code in any tree come
-together. All runs have the same length, the longest with which pairs at the wanted similarity are found with
-the target recall. Documents joined that way come together once, and shared shingles are counted exactly.
+Each tree of the forest orders documents by a path of eight minimum hashes, so that those with a common prefix
+stand next to each other. Documents that share a whole path in any tree are compared first. The similarities found
+tell how many links were missed, and how many shorter prefixes would find: they are shortened until the target
+recall is met. Shared shingles are counted exactly.
 """
 
 from __future__ import annotations
@@ -11,21 +12,31 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
-from carelens.llm.text import in_blocks, mixed, run_hashes, utf8, word_hashes, word_spans, written
+from carelens.llm.text import BLOCK_BYTES, in_blocks, mixed, run_hashes, utf8, word_hashes, word_spans, written
 
 TREES, DEPTH = 20, 8
 #: Documents compared at once; larger groups are compared block by block in tasks of their own.
 BLOCK = 1024
+#: About the text that one call of the comparison receives.
+PART_BYTES = 16 << 20
+#: Steps between the wanted similarity and 1 in which found links are counted to estimate the recall.
+STEPS = 64
 _RNG = np.random.default_rng(11)
 _FACTORS = _RNG.integers(1, 1 << 31, TREES * DEPTH, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _OFFSETS = _RNG.integers(0, 1 << 32, TREES * DEPTH, dtype=np.uint32)
 
 
+def found_share(similarity: float | np.ndarray, depth: int, trees: int = TREES) -> float | np.ndarray:
+    """The probability that two sets of this similarity share a prefix of this depth in any tree."""
+    return 1 - (1 - similarity**depth) ** trees
+
+
 def prefix_length(similarity: float, recall: float, trees: int = TREES, depth: int = DEPTH) -> int:
     """Shorten the prefix from its full depth until the trees together reach the recall at this similarity."""
-    while depth > 1 and 1 - (1 - similarity**depth) ** trees < recall:
+    while depth > 1 and found_share(similarity, depth, trees) < recall:
         depth -= 1
     return depth
 
@@ -53,17 +64,17 @@ def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[keep], np.searchsorted(text[keep], np.arange(len(counts) + 1))
 
 
-def signatures(shingles: np.ndarray, first: np.ndarray, depth: int) -> np.ndarray:
-    """Per text and tree, a 64-bit code of its minimum hashes down to the given depth."""
+def paths(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Per text and tree, the path in bytes: the tree's number, then two bytes of each minimum hash."""
     filled = np.flatnonzero(np.diff(first) > 0)
     low = (shingles >> np.uint64(32)).astype(np.uint32)
-    out = np.zeros((len(first) - 1, TREES), np.uint64)
-    for tree in range(TREES):
-        label = np.full(len(filled), tree + 1, np.uint64)
-        for k in range(tree * DEPTH, tree * DEPTH + depth):
-            least = np.minimum.reduceat(low * _FACTORS[k] + _OFFSETS[k], first[filled]) if len(filled) else np.zeros(0, np.uint32)
-            label = mixed(label * np.uint64(0x9E3779B97F4A7C15) + least)
-        out[filled, tree] = label
+    steps = np.zeros((len(first) - 1, TREES * DEPTH), np.uint16)
+    if len(filled):
+        for k in range(TREES * DEPTH):
+            steps[filled, k] = np.minimum.reduceat(low * _FACTORS[k] + _OFFSETS[k], first[filled]) & np.uint32(0xFFFF)
+    out = np.empty((len(first) - 1, TREES, 1 + 2 * DEPTH), np.uint8)
+    out[:, :, 0] = np.arange(TREES)
+    out[:, :, 1:] = steps.view(np.uint8).reshape(len(out), TREES, 2 * DEPTH)
     return out
 
 
@@ -105,73 +116,126 @@ def _shared(shingles: np.ndarray, first: np.ndarray, columns: int = 4096) -> np.
     return out
 
 
-def _links(table: pa.Table, size: int, similarity: float) -> pa.Table:
+def _links(table: pa.Table, size: int, similarity: float, depth: int) -> pa.Table:
     """Per document of each group that came together: how many documents it links to, and the smallest one that
-    these links reach. In a group of two blocks only pairs across them count."""
+    these links reach. In a group of two blocks only pairs across them count.
+
+    expected estimates how many different sets link to it in all, then how many of them prefixes of depth 1, 2, ...
+    find: each link found counts for all those of its similarity that were as likely to be missed.
+    """
+    steps = similarity + (1 - similarity) * (np.arange(STEPS) + 0.5) / STEPS
+    weights = np.stack([np.ones(STEPS)] + [found_share(steps, d) for d in range(1, DEPTH + 1)], 1) / found_share(steps, depth)[:, None]
     table = table.sort_by([("unit", "ascending"), ("node", "ascending")])
     unit, node = table.column("unit").to_numpy(), table.column("node").to_numpy()
     # Repeated rows of one doc_id and text arrive once each; their number is in copies.
     table = table.filter(pa.array(np.append(True, (unit[1:] != unit[:-1]) | (node[1:] != node[:-1]))[:len(unit)]))
     unit, within, block, node, copies = (table.column(c).to_numpy() for c in ("unit", "within", "block", "node", "copies"))
     cuts = np.flatnonzero(np.append(True, unit[1:] != unit[:-1])) if len(unit) else np.zeros(0, int)
-    out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+    out: list[tuple[np.ndarray, ...]] = []
     for a, b in zip(cuts, np.append(cuts[1:], len(unit))):
         shingles, first = shingle_sets(table.column("text").slice(a, b - a).combine_chunks(), size)
         sizes = np.diff(first)
-        linked = _shared(shingles, first) * (1 + similarity) >= similarity * (sizes[:, None] + sizes) - 1e-4
+        shared, both = _shared(shingles, first), sizes[:, None] + sizes
+        linked = shared * (1 + similarity) >= similarity * both - 1e-4
         linked &= ~np.eye(b - a, dtype=bool) if within[a] else block[a:b, None] != block[a:b]
         root, last = np.arange(b - a), None
         while last is None or (root != last).any():
             last = root
             root = np.minimum(root, np.where(linked, root, b - a).min(1))
             root = root[root]
-        out.append((node[a:b], linked @ copies[a:b], node[a:b][root]))
-    columns = [np.concatenate(c) if out else np.zeros(0, np.int64) for c in (zip(*out) if out else ((), (), ()))]
-    return pa.table(dict(zip(("node", "links", "root"), (c.astype(np.int64) for c in columns))))
+        one, other = np.nonzero(linked)
+        share = shared[one, other] / (both[one, other] - shared[one, other])
+        step = np.clip((share - similarity) / (1 - similarity + 1e-9) * STEPS, 0, STEPS - 1).astype(np.int64)
+        expected = np.bincount(one * STEPS + step, minlength=(b - a) * STEPS).reshape(b - a, STEPS) @ weights
+        out.append((node[a:b], linked @ copies[a:b], node[a:b][root], expected))
+    node, links, root, expected = (np.concatenate(c) for c in zip(*out)) if out else (np.zeros(0, np.int64),) * 4
+    lists = pa.ListArray.from_arrays(pa.array(np.arange(0, expected.size + 1, DEPTH + 1), pa.int32()), pa.array(expected.ravel().astype(float)))
+    return pa.table({"node": node, "links": links.astype(np.int64), "root": root, "expected": lists})
+
+
+def _meetings(forest: DataFrame, sets: DataFrame, depth: int) -> DataFrame:
+    """Where sets that share a prefix of this depth in any tree are compared: node, block, unit, within.
+
+    A set's home is the smallest set that it shares a prefix with; homes are cut into blocks of bounded size. A set
+    goes to its own block and to each pair of blocks in whose other half it shares a prefix with some set. So every
+    pair that shares a prefix is compared in exactly one unit.
+    """
+    trie = forest.select("node", F.substring("path", 1, 1 + 2 * depth).alias("prefix"))
+    shared = trie.groupBy("prefix").agg(F.min("node").alias("least"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    met = written(trie.join(shared, "prefix"), "shared-prefixes")
+    homes = met.groupBy("node").agg(F.min("least").alias("home")).join(sets.select("node", "bytes"), "node")
+    sizes = homes.groupBy("home").agg(F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("bytes") / BLOCK_BYTES)).alias("blocks"))
+    blocks = written(homes.join(sizes, "home").select(
+        "node", F.xxhash64("home", F.pmod(F.xxhash64("node", F.lit(3)), "blocks")).alias("block")), "blocks")
+    reached = met.join(blocks, "node").groupBy("prefix").agg(F.collect_set("block").alias("reached"))
+    others = met.join(reached, "prefix").groupBy("node").agg(F.array_distinct(F.flatten(F.collect_set("reached"))).alias("others"))
+    placed = blocks.join(others, "node").select("node", "block", F.explode("others").alias("other"))
+    units = placed.select("node", "block", F.xxhash64(F.least("block", "other"), F.greatest("block", "other")).alias("unit"),
+                          (F.col("block") == F.col("other")).alias("within"))
+    alone = blocks.groupBy("block").agg(F.count("*").alias("n")).filter("n = 1").select("block", F.lit(True).alias("within"))
+    return units.join(alone, ["block", "within"], "left_anti")
 
 
-def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, size: int = 5, recall: float = 0.995) -> DataFrame:
+def _compare(texts: DataFrame, forest: DataFrame, sets: DataFrame, depth: int, size: int, similarity: float) -> DataFrame:
+    """Exact links between sets that share a prefix of this depth: what `_links` returns."""
+    members = written(_meetings(forest, sets, depth).join(sets.select("node", "row_key", "copies", "bytes"), "node"), "members")
+    least = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(8 * least, -(-(members.agg(F.sum("bytes")).first()[0] or 0) // PART_BYTES))
+    compared = (members.join(texts.select("row_key", "text"), "row_key")
+                .select(F.pmod("unit", F.lit(parts)).alias("part"), "unit", "within", "block", "node", "copies", "text"))
+    return written(compared.groupBy("part").applyInArrow(
+        lambda t: _links(t, size, similarity, depth), "node long, links long, root long, expected array<double>"), "links")
+
+
+def expected_recall(found: DataFrame) -> list[float] | None:
+    """The share of its links that a set with links finds, on average, by prefixes of depth 1, 2, ...; None without links."""
+    sums = found.groupBy("node").agg(*(F.sum(F.get("expected", F.lit(d))).alias(f"d{d}") for d in range(DEPTH + 1))).filter("d0 > 0")
+    shares = sums.agg(*(F.avg(F.col(f"d{d}") / F.col("d0")) for d in range(1, DEPTH + 1))).first()
+    return None if shares[0] is None else list(shares)
+
+
+def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, size: int = 5, recall: float = 0.999) -> DataFrame:
     """Each row's doc_id, row_key, class_key, class_id and n_links.
 
     docs needs doc_id and text; other columns are ignored. n_links counts the other rows whose sets of `size`-word
     shingles have at least this Jaccard similarity; class_id is the smallest doc_id that such links reach. Texts
     with equal sets count as copies and are compared once. A text of fewer words has its words as its only
     shingle; null and empty texts link to nothing and are classes of their own. row_key is a hash of doc_id and
-    text, class_key the same for all rows of a class. A pair at exactly this similarity is found with probability `recall`, a closer one more surely.
+    text, class_key the same for all rows of a class. Prefixes are shortened until a document finds at least the share
+    `recall` of its links on average, or until a pair at exactly this similarity is found with that probability.
     """
-    depth = prefix_length(similarity, recall)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for b in batches for p in in_blocks(b)):
             shingles, first = shingle_sets(part.column("text"), size)
             sums = np.append(np.uint64(0), np.cumsum(mixed(shingles ^ np.uint64(0x5851F42D4C957F2D))))
             shape = mixed(np.diff(sums[first]) + np.diff(first).astype(np.uint64)).view(np.int64)
-            labels = signatures(shingles, first, depth).view(np.int64)
-            items = pa.ListArray.from_arrays(pa.array(np.arange(0, labels.size + 1, TREES), pa.int32()), pa.array(labels.ravel()))
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("row_key"), pa.array(shape, mask=np.diff(first) == 0), items],
-                                             ["doc_id", "row_key", "node", "labels"])
+            steps = paths(shingles, first)
+            ends = pa.py_buffer(np.arange(0, steps.size + 1, steps.shape[2], dtype=np.int32))
+            each = pa.Array.from_buffers(pa.binary(), len(steps) * TREES, [None, ends, pa.py_buffer(steps)])
+            trees = pa.ListArray.from_arrays(pa.array(np.arange(0, len(each) + 1, TREES), pa.int32()), each)
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("row_key"), pa.array(shape, mask=np.diff(first) == 0),
+                                              pc.fill_null(pc.binary_length(part.column("text")), 0).cast(pa.int64()), trees],
+                                             ["doc_id", "row_key", "node", "bytes", "paths"])
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).withColumn("row_key", F.xxhash64("doc_id", "text"))
-    signed = written(texts.mapInArrow(sign, "doc_id long, row_key long, node long, labels array<long>"), "signatures")
+    signed = written(texts.mapInArrow(sign, "doc_id long, row_key long, node long, bytes long, paths array<binary>"), "signatures")
     sets = written(signed.filter("node is not null").groupBy("node").agg(
-        F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"), F.min("row_key").alias("row_key"), F.first("labels").alias("labels")), "shingle-sets")
-
-    labelled = sets.select("node", F.explode("labels").alias("label"))
-    together = labelled.groupBy("label").agg(F.min("node").alias("least"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    groups = components(labelled.join(together, "label").select(F.col("node").alias("a"), F.col("least").alias("b")))
-    groups = groups.unionByName(groups.select(F.col("component").alias("node"), "component").distinct())
-
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    # Block pairs (i, j) with i <= j: each document goes to those that hold its own block.
-    own = F.pmod(F.xxhash64("node", F.lit(3)), F.col("blocks")).cast("int")
-    units = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda j: F.struct(
-        F.xxhash64("component", F.least("block", j), F.greatest("block", j)).alias("unit"), (F.col("block") == j).alias("within")))
-    members = (groups.join(sizes, "component").withColumn("block", own).join(sets.select("node", "row_key", "copies"), "node")
-               .select("node", "row_key", "copies", "block", F.explode(units).alias("u")).select("node", "row_key", "copies", "block", "u.*"))
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    compared = (members.join(texts.select("row_key", "text"), "row_key")
-                .withColumn("part", F.pmod("unit", F.lit(8 * parts))).select("part", "unit", "within", "block", "node", "copies", "text"))
-    found = written(compared.groupBy("part").applyInArrow(lambda t: _links(t, size, similarity), "node long, links long, root long"), "links")
+        F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"), F.min(F.struct("row_key", "bytes", "paths")).alias("one"))
+        .select("node", "copies", "doc_id", "one.*"), "shingle-sets")
+    # In the order of the tries, rows with a common prefix lie together and are summed up before any shuffle.
+    forest = written(sets.select("node", F.explode("paths").alias("path")).repartitionByRange("path", "node").sortWithinPartitions("path", "node"), "forest")
+    sets = sets.drop("paths")
+
+    depth, shortest = DEPTH, prefix_length(similarity, recall)
+    found = _compare(texts, forest, sets, depth, size, similarity)
+    while depth > shortest:
+        shares = expected_recall(found)
+        enough = [d for d in range(shortest, depth + 1) if shares and shares[d - 1] >= recall]
+        if depth in enough:
+            break
+        depth = max(enough, default=shortest)
+        found = _compare(texts, forest, sets, depth, size, similarity)
 
     classes = components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))

@@ -1,5 +1,6 @@
 import random
 
+import pyarrow as pa
 import pytest
 
 from carelens.llm import near_duplicates as nd
@@ -49,3 +50,24 @@ def test_odd_tables(frame):
 
 def test_prefixes_shorten_until_the_recall_is_reached():
     assert nd.prefix_length(0.8, 0.5) == 8 and nd.prefix_length(0.8, 0.995) == 6 and nd.prefix_length(0.1, 0.999) == 1
+
+
+def test_finds_pairs_just_above_the_threshold(frame):
+    rng = random.Random(9)
+    rows = []
+    for pair in range(300):
+        base = [f"w{rng.randrange(10**6)}" for _ in range(100)]
+        changed = list(base)
+        changed[rng.randrange(10, 40)], changed[rng.randrange(50, 90)] = "new", "words"  # 86 of 106 shingles stay common
+        rows += [(2 * pair, " ".join(base)), (2 * pair + 1, " ".join(changed))]
+    got = nd.near_duplicate_classes(frame(rows, "doc_id long, text string")).collect()
+    assert sum(r.n_links for r in got) >= 0.99 * len(rows)
+    assert all(r.class_id in (r.doc_id, r.doc_id - 1) for r in got)
+
+
+def test_estimates_how_many_links_longer_prefixes_miss():
+    half = nd._links(pa.table({"unit": [1, 1], "node": [1, 2], "within": [True] * 2, "block": [0, 0], "copies": [1, 1],
+                               "text": ["a b c d e f g h i j k l m n", "a b c d e f g h i j k l m"]}), 5, 0.8, 8)
+    total, *by_depth = half.column("expected").to_pylist()[0]
+    assert total == pytest.approx(1 / nd.found_share(0.9, 8), rel=0.01) and by_depth[7] == pytest.approx(1)
+    assert by_depth == sorted(by_depth, reverse=True)
