@@ -78,6 +78,24 @@ def paths(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out
 
 
+def with_neighbours(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
+    """Of rows in the order of their paths, those that share a prefix of this depth with the row before or after.
+
+    The first and the last row stay too, as their neighbours may lie in other partitions.
+    """
+    held, joined = None, True
+    for batch in batches:
+        rows = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
+        if not rows.num_rows:
+            continue
+        steps = utf8(rows.column("path"))[0].reshape(-1, 1 + 2 * DEPTH)[:, :1 + 2 * depth]
+        same = np.append(joined, (steps[1:] == steps[:-1]).all(1))
+        yield from rows.slice(0, len(same) - 1).filter(pa.array(same[:-1] | same[1:])).to_batches()
+        held, joined = rows.slice(len(same) - 1).to_batches()[0], same[-1]
+    if held is not None:
+        yield held
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Connected components of edges (a, b): node and component, its smallest node, for all nodes but that one.
 
@@ -223,19 +241,21 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, size: int =
     sets = written(signed.filter("node is not null").groupBy("node").agg(
         F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"), F.min(F.struct("row_key", "bytes", "paths")).alias("one"))
         .select("node", "copies", "doc_id", "one.*"), "shingle-sets")
-    # In the order of the tries, rows with a common prefix lie together and are summed up before any shuffle.
-    forest = written(sets.select("node", F.explode("paths").alias("path")).repartitionByRange("path", "node").sortWithinPartitions("path", "node"), "forest")
-    sets = sets.drop("paths")
-
     depth, shortest = DEPTH, prefix_length(similarity, recall)
-    found = _compare(texts, forest, sets, depth, size, similarity)
+    # In the order of the tries, rows with a common prefix are neighbours: most sets have none and go no further.
+    ordered = sets.select("node", F.explode("paths").alias("path")).repartitionByRange("path", "node").sortWithinPartitions("path", "node")
+    forest = written(ordered.mapInArrow(lambda b: with_neighbours(b, shortest), "node long, path binary"), "forest")
+    meeting = written(sets.drop("paths").join(forest.select("node").distinct(), "node", "left_semi"), "sets-that-meet")
+    compared = written(texts.select("row_key", "text").join(meeting.select("row_key"), "row_key", "left_semi"), "texts-that-meet")
+
+    found = _compare(compared, forest, meeting, depth, size, similarity)
     while depth > shortest:
         shares = expected_recall(found)
         enough = [d for d in range(shortest, depth + 1) if shares and shares[d - 1] >= recall]
         if depth in enough:
             break
         depth = max(enough, default=shortest)
-        found = _compare(texts, forest, sets, depth, size, similarity)
+        found = _compare(compared, forest, meeting, depth, size, similarity)
 
     classes = components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))

@@ -71,3 +71,13 @@ def test_estimates_how_many_links_longer_prefixes_miss():
     total, *by_depth = half.column("expected").to_pylist()[0]
     assert total == pytest.approx(1 / nd.found_share(0.9, 8), rel=0.01) and by_depth[7] == pytest.approx(1)
     assert by_depth == sorted(by_depth, reverse=True)
+
+
+def test_drops_paths_without_neighbours():
+    rng = random.Random(2)
+    rows = sorted(bytes([0, *(rng.choice([1, 2, 3]) for _ in range(6)), *(rng.randrange(256) for _ in range(10))]) for _ in range(300))
+    wanted = [i for i, r in enumerate(rows) if i in (0, 299) or r[:7] in (rows[i - 1][:7], rows[i + 1][:7])]
+    table = pa.table({"node": range(300), "path": pa.array(rows, pa.binary())})
+    for size in (1, 7, 300):
+        got = nd.with_neighbours(iter(table.to_batches(size)), 3)
+        assert [n for b in got for n in b.column("node").to_pylist()] == wanted
