@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.operators import features as fx
+from carelens.operators.risk_panel import monthly_panel
 from carelens.plans.common import event_tables
 from carelens.session import scratch_dir
 from carelens.sources.artifacts import load_feature_artifacts, save_feature_artifacts
@@ -188,3 +189,8 @@ def event_file_features(spark: SparkSession, events_path: str, mortality_path: s
     size = (vocabulary.agg(F.max("idx")).first()[0] or 0) + 1
     write_svmlight(fx.sparse_vectors(features, size, extra_cols=("label",)), f"{out}/svmlight")
     return features
+
+
+def monthly_risk_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each patient's recent history at every month start, and whether death followed within 30 days."""
+    return monthly_panel(*event_tables(spark, data_dir))
