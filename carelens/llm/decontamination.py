@@ -62,21 +62,31 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, least_words: int = 13,
     seeds = _seeds(items.select("item", F.transform("item_words", lambda w: F.xxhash64(w)).alias("hashes")), masks)
     index = written(seeds.filter((F.col("place") + reach < F.size("hashes")) & F.size("hashes").between(least, most)).select("item", F.col("place").alias("item_at"), "seed"), "benchmark-seeds")
     small = index.count() <= MOST_SENT
-    texts = docs.select("doc_id", words("text").alias("words")).withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
-    hits = (_seeds(texts, masks).select("doc_id", "words", "place", "seed").join(F.broadcast(index) if small else index, "seed")
-            .withColumn("start", F.col("place") - F.col("item_at"))
-            .join(F.broadcast(items) if small else items, "item"))
-    length = F.least(F.size("item_words"), F.lit(least_words))
-
-    def equal(i: Column) -> Column:
-        return F.coalesce((F.get("words", (F.col("start") + i).cast("int")) == F.get("item_words", i)).cast("int"), F.lit(0))
-
-    # One pass: `now` counts the equal words among the last `length`, `most` is its largest value so far.
-    matched = F.aggregate(F.sequence(F.lit(0), F.size("item_words") - 1), F.struct(F.lit(0).alias("now"), F.lit(0).alias("most")),
-                          lambda a, i: F.struct((a["now"] + equal(i) - F.when(i >= length, equal(i - length)).otherwise(0)).alias("now"),
-                                                F.greatest(a["now"], a["most"]).alias("most")), lambda a: F.greatest(a["now"], a["most"]))
-    verified = (hits.select("doc_id", "item_id", "start", length.alias("length"), matched.alias("matched"))
-                .filter(F.col("matched") >= F.ceil(F.col("length") * similarity)))
-    best = F.max(F.struct("matched", (-F.col("start")).alias("before"), "length"))
-    return verified.groupBy("doc_id", "item_id").agg(best.alias("best")).select(
+    texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("document"))
+    hashes = texts.select("document", F.transform(words("text"), lambda w: F.xxhash64(w)).alias("hashes"))
+    hits = (_seeds(hashes, masks).select("document", "place", "seed").join(F.broadcast(index) if small else index, "seed")
+            .select("document", "item", (F.col("place") - F.col("item_at")).alias("start")))
+    # Only numbers travel with a hit. A document's words are fetched once, to be compared with all items that it may hold.
+    starts = hits.groupBy("document", "item").agg(F.collect_set("start").alias("starts")).join(F.broadcast(items) if small else items, "item")
+    candidates = starts.groupBy("document").agg(F.collect_list(F.struct("item_id", "item_words", "starts")).alias("candidates"))
+    met = texts.join(candidates, "document").select("doc_id", words("text").alias("words"), "candidates")
+
+    def best_place(candidate: Column) -> Column:
+        item, length = candidate["item_words"], F.least(F.size(candidate["item_words"]), F.lit(least_words))
+
+        def equal(start: Column, i: Column) -> Column:
+            return F.coalesce((F.get("words", (start + i).cast("int")) == F.get(item, i)).cast("int"), F.lit(0))
+
+        def matched(start: Column) -> Column:
+            # One pass: `now` counts the equal words among the last `length`, `most` is its largest value so far.
+            return F.aggregate(F.sequence(F.lit(0), F.size(item) - 1), F.struct(F.lit(0).alias("now"), F.lit(0).alias("most")),
+                               lambda a, i: F.struct((a["now"] + equal(start, i) - F.when(i >= length, equal(start, i - length)).otherwise(0)).alias("now"),
+                                                     F.greatest(a["now"], a["most"]).alias("most")), lambda a: F.greatest(a["now"], a["most"]))
+
+        places = F.transform(candidate["starts"], lambda start: F.struct(matched(start).alias("matched"), (-start).alias("before"), length.alias("length")))
+        return F.struct(candidate["item_id"].alias("item_id"), F.array_max(places).alias("place"))
+
+    verified = (met.select("doc_id", F.explode(F.transform("candidates", best_place)).alias("found")).select("doc_id", "found.item_id", "found.place")
+                .filter(F.col("place.matched") >= F.ceil(F.col("place.length") * similarity)))
+    return verified.groupBy("doc_id", "item_id").agg(F.max("place").alias("best")).select(
         "doc_id", "item_id", (-F.col("best.before")).alias("start"), "best.matched", (F.col("best.matched") / F.col("best.length")).alias("share"))

@@ -54,6 +54,23 @@ def test_shortest_items_count_as_a_whole(frame):
     assert {(r.doc_id, r.item_id, r.start, r.share) for r in got.collect()} == {(1, 1, 1, 1.0), (2, 3, 1, 1.0), (4, 8, 1, 1.0)}
 
 
+def test_a_long_text_that_repeats_an_item_thousands_of_times(frame):
+    """With the word list copied to every hit, this one made-up document would fill some gigabytes."""
+    item = "a b c d e f g h i j"
+    docs = [(1, f"{item} {' '.join(map(str, range(6)))} " * 5000), (2, "x y z")]
+    got = find_overlaps(frame(docs, "doc_id long, text string"), frame([(7, item)], "item_id long, text string"))
+    assert [tuple(r) for r in got.collect()] == [(1, 7, 0, 10, 1.0)]
+
+
+def test_shuffled_seeds_find_the_same(frame, monkeypatch):
+    items = [(n, " ".join(f"i{n}w{k}" for k in range(n))) for n in (3, 10, 30)]
+    docs = [(10 * n + k, f"{'before ' * k}{text.replace('w2', 'other', k if n > 9 else 0)} after") for n, text in items for k in (0, 1)]
+    tables = frame(docs, "doc_id long, text string"), frame(items, "item_id long, text string")
+    sent = sorted(map(tuple, find_overlaps(*tables).collect()))
+    monkeypatch.setattr("carelens.llm.decontamination.MOST_SENT", -1)
+    assert len(sent) == 6 and sorted(map(tuple, find_overlaps(*tables).collect())) == sent
+
+
 def test_empty_tables(frame):
     docs, items = frame([], "doc_id long, text string"), frame([], "item_id long, text string")
     assert find_overlaps(docs, items).count() == 0
