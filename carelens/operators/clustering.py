@@ -52,6 +52,14 @@ def centre_sums(points: DataFrame, centres: np.ndarray, vec_col: str = "projecti
     return sums, counts
 
 
+def nearest_sums(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``centre_sums`` of the rows of an array."""
+    nearest = np.stack([((x - c) ** 2).sum(1) for c in centres]).argmin(0)
+    sums = np.zeros(centres.shape)
+    np.add.at(sums, nearest, x)
+    return sums, np.bincount(nearest, minlength=len(centres)).astype(float)
+
+
 def streaming_update(centres: np.ndarray, weights: np.ndarray, sums: np.ndarray, counts: np.ndarray,
                      decay: float = 1.0) -> tuple[np.ndarray, np.ndarray]:
     """c' = (c n d + s) / (n d + m), n' = n d + m for every centre."""

@@ -14,7 +14,7 @@ from carelens.plans.common import event_tables
 from carelens.plans.models import labelled_samples
 from carelens.session import scratch_dir
 from carelens.streaming.learners import centre_history, final_centres, run_online_logistic, run_streaming_kmeans
-from carelens.streaming.replay import stage_ordered_batches
+from carelens.streaming.replay import BATCH, read_batches, stage_ordered_batches
 
 BATCH_SIZE = 1000
 #: Where the centres of care profiles start, the same in every coordinate.
@@ -68,6 +68,6 @@ def care_profile_drift(spark: SparkSession, data_dir: str, batch_size: int = BAT
         return spark.createDataFrame([], "batch int, cluster int, last_year int, points long, weight double, diagnoses double, drugs double, labs double")
     run_streaming_kmeans(spark, f"{out}/input", f"{out}/state", points.schema, vec_col="profile", initial=np.outer(PROFILE_STARTS, np.ones(3)),
                          half_life=half_life, replace_dying=True)
-    last = spark.read.parquet(f"{out}/input/_numbered").groupBy(F.col("__batch").cast("int").alias("batch")).agg(F.max("year").alias("last_year"))
+    last = read_batches(spark, f"{out}/input", points.schema).groupBy(F.col(BATCH).cast("int").alias("batch")).agg(F.max("year").alias("last_year"))
     return centre_history(spark, f"{out}/state").join(last, "batch").select(
         "batch", F.col("i").alias("cluster"), "last_year", "points", F.col("w").alias("weight"), *columns)

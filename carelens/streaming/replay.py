@@ -4,28 +4,34 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 from carelens.functions.ordering import global_index
 
+#: The column that tells a row's batch; it is the name of the batch's folder as well.
+BATCH = "stream_batch"
+
 
 def batch_path(path: str, number: int) -> str:
-    return f"{path}/stream/batch-{number:09d}"
+    return f"{path}/stream/{BATCH}={number}"
+
+
+def read_batches(spark, path: str, schema: StructType, numbers: range | None = None) -> DataFrame:
+    """The rows of some batches (default: all that are there), with their batch numbers."""
+    paths = [f"{path}/stream"] if numbers is None else [batch_path(path, n) for n in numbers]
+    with_batch = StructType([*schema.fields]).add(BATCH, LongType())
+    return spark.read.schema(with_batch).option("basePath", f"{path}/stream").parquet(*paths)
 
 
 def stage_ordered_batches(df: DataFrame, order_cols: str | list[str], batch_size: int, path: str) -> int:
     """Write rows in ascending order of ``order_cols`` as consecutive batches of ``batch_size``, one folder each.
 
-    A batch's number is the name of its folder. Learners take batches by number, so neither the order of
-    arrival nor file times matter. Returns the number of batches.
+    One job writes all folders. Learners take batches by number, so neither the order of arrival nor file times
+    matter. Returns the number of batches.
     """
     order_cols = [order_cols] if isinstance(order_cols, str) else order_cols
-    numbered = global_index(df, order_cols, "__pos").withColumn(
-        "__batch", (F.col("__pos") / batch_size).cast("long")).drop("__pos")
-    staged_path = f"{path}/_numbered"
-    numbered.write.mode("overwrite").partitionBy("__batch").parquet(staged_path)
-    staged = df.sparkSession.read.parquet(staged_path)
-    n_batches = staged.agg(F.max("__batch")).first()[0]
-    n_batches = 0 if n_batches is None else int(n_batches) + 1
-    for b in range(n_batches):
-        staged.where(F.col("__batch") == b).drop("__batch").coalesce(1).write.mode("overwrite").parquet(batch_path(path, b))
-    return n_batches
+    numbered = global_index(df, order_cols, "__pos").withColumn(BATCH, (F.col("__pos") / batch_size).cast("long")).drop("__pos")
+    (numbered.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+     .partitionBy(BATCH).parquet(f"{path}/stream"))
+    last = read_batches(df.sparkSession, path, df.schema).agg(F.max(BATCH)).first()[0]
+    return 0 if last is None else int(last) + 1

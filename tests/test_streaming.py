@@ -134,3 +134,18 @@ def test_a_dying_centre_takes_half_of_the_heaviest():
     assert np.allclose(centres, [[4.99, 5.99], [5.01, 6.01], [1, 1]]) and np.allclose(weights, [4, 4, 1])
     same = np.array([[0.0], [1.0]]), np.array([1e-3, 2.0])
     assert all(a is b for a, b in zip(cl.split_dying(*same), same))
+
+
+def test_one_job_learns_from_many_batches(spark, monkeypatch):
+    """Made-up points in 30 batches, 12 to a job: three commits, the same centres as batch by batch."""
+    import os
+
+    from carelens.streaming import learners
+    df, rows = points(spark, n=20, seed=6)
+    base = tempfile.mkdtemp(prefix="skm-jobs-")
+    assert stage_ordered_batches(df, "patient_id", 2, f"{base}/input") == 30
+    monkeypatch.setattr(learners, "BATCHES_A_JOB", 12)
+    run_streaming_kmeans(spark, f"{base}/input", f"{base}/state", df.schema, k=2)
+    assert sorted(os.listdir(f"{base}/state/centres")) == ["000000011", "000000023", "000000029"]
+    assert np.allclose(final_centres(spark, f"{base}/state"), batch_replay(rows, 2, k=2))
+    assert learners.centre_history(spark, f"{base}/state").groupBy("batch").count().count() == 30
