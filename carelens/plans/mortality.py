@@ -126,10 +126,7 @@ def outcome_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labelled_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """(patient_id, label, size, features) for every featured patient."""
-    events, mortality = event_tables(spark, data_dir)
-    stages = fx.mortality_features(events, mortality)
-    size = stages["vocabulary"].agg(F.count(F.lit(1))).first()[0]
-    return fx.sparse_vectors(stages["features"], size, extra_cols=("label",))
+    return build_mortality_features(spark, data_dir, svmlight=False)["vectors"]
 
 
 def patient_sparse_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,10 +162,10 @@ def svmlight_export(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def model_artifact_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit vocabulary and per-feature maxima, save both as tables and load them back."""
     events, mortality = event_tables(spark, data_dir)
-    counts = fx.windowed_counts(events, mortality)
+    out = out_dir or scratch_dir(spark, "artifacts")
+    counts = _materialize(spark, fx.windowed_counts(events, mortality), f"{out}/counts")
     vocab = fx.build_vocabulary(counts)
     maxima = fx.feature_maxima(fx.encode(counts, vocab))
-    out = out_dir or scratch_dir(spark, "artifacts")
     save_feature_artifacts(vocab, maxima, out)
     vocab2, maxima2 = load_feature_artifacts(spark, out)
     return (vocab2.join(maxima2, "idx", "left")

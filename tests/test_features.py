@@ -72,3 +72,9 @@ def test_split_draw_is_md5_based_and_row_independent(spark):
     for pid, split in got.items():
         d = int(hashlib.md5(f"6505:{pid}".encode()).hexdigest()[:8], 16) / 2 ** 32
         assert split == ("test" if d < 0.2 else "train")
+
+
+def test_vectors_come_from_written_features(spark, small_dir):
+    """Each use of the vectors would otherwise count the whole event log again."""
+    from carelens.plans.mortality import labelled_vectors
+    assert "event_log" not in labelled_vectors(spark, small_dir)._jdf.queryExecution().toString()
