@@ -6,13 +6,28 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Arrays added up in one place; with more tasks they are added in groups first.
 TOGETHER = 64
 
 
+def pass_tasks(spark: SparkSession) -> int:
+    """Tasks for one pass of an iterative fit: enough for all cores, however many partitions the rows have, as each
+    sends an array as large as the model."""
+    return max(TOGETHER // 2, spark.sparkContext.defaultParallelism)
+
+
+def flat_pairs(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Indices and values of a batch's (idx, value) pairs end to end, and where each row's begin."""
+    lengths = np.asarray(pc.fill_null(pc.list_value_length(column), 0), np.int64)
+    pairs = column.flatten()
+    return (np.asarray(pc.struct_field(pairs, "idx"), np.int64), np.asarray(pc.struct_field(pairs, "value"), float),
+            np.append(0, np.cumsum(lengths)))
+
+
 def task_sum(rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], np.ndarray], tasks: int) -> np.ndarray:
     """The sum of the arrays that ``compute`` makes of each task's batches (zeros where there are none).
 

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelens.functions.columns import trimmed_lower
-from carelens.operators.models import column_moments, flat_pairs
+from carelens.functions.sums import flat_pairs
+from carelens.operators.models import column_moments
 from carelens.operators.phenotype import Criteria
 from carelens.session import scratch_dir
 

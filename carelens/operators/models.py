@@ -14,7 +14,6 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from carelens.functions.ordering import spread_for_iteration
-from carelens.functions.sums import task_sum
+from carelens.functions.sums import flat_pairs, pass_tasks, task_sum
 from carelens.operators.linear import dot_product, single_model, with_weights
 from carelens.session import scratch_dir
 
@@ -180,14 +179,6 @@ def predict_binary(model, rows: DataFrame) -> DataFrame:
 
 # --- projections -------------------------------------------------------------------------
 
-def flat_pairs(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Indices and values of a batch's (idx, value) pairs end to end, and where each row's begin."""
-    lengths = np.asarray(pc.fill_null(pc.list_value_length(column), 0), np.int64)
-    pairs = column.flatten()
-    return (np.asarray(pc.struct_field(pairs, "idx"), np.int64), np.asarray(pc.struct_field(pairs, "value"), float),
-            np.append(0, np.cumsum(lengths)))
-
-
 def _products(idx: np.ndarray, val: np.ndarray, first: np.ndarray, m: np.ndarray, most: int = 50_000):
     """For runs of whole rows of about ``most`` pairs: first row, last row, pair range and the rows' products with m."""
     low = 0
@@ -206,8 +197,8 @@ def gram_product(samples: DataFrame, m: np.ndarray, features_col: str = "feature
     """A^T A m for the sparse rows A of ``samples`` and a dense (width x l) matrix ``m``.
 
     One pass: every task adds up a^T (a m) over its rows in NumPy and emits the non-zero rows of that width x l
-    block as arrays. Per feature index the arrays are added in two stages, so no group holds one per task. Only
-    width x l values reach the driver.
+    block as arrays, which are added per feature index. The number of tasks doesn't grow with the rows, so neither do
+    the blocks. Only width x l values reach the driver.
     """
     spark = samples.sparkSession
     width, l = m.shape
@@ -228,13 +219,9 @@ def gram_product(samples: DataFrame, m: np.ndarray, features_col: str = "feature
         rows = np.flatnonzero(acc.any(1))
         yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int32()), pa.array(list(acc[rows]), pa.list_(pa.float64()))], ["idx", "v"])
 
-    def added(df: DataFrame, *keys: str) -> DataFrame:
-        return df.groupBy(*keys).agg(F.collect_list("v").alias("vs")).select(
-            *keys, F.aggregate("vs", F.array_repeat(F.lit(0.0), l), lambda a, x: F.zip_with(a, x, lambda p, q: p + q)).alias("v"))
-
-    partial = samples.select(features_col).mapInArrow(run, "idx int, v array<double>")
-    stage = F.pmod(F.spark_partition_id(), F.lit(64)).alias("stage")
-    summed = added(added(partial.select("idx", "v", stage), "idx", "stage"), "idx").toPandas()
+    partial = samples.select(features_col).coalesce(pass_tasks(spark)).mapInArrow(run, "idx int, v array<double>")
+    summed = partial.groupBy("idx").agg(F.collect_list("v").alias("vs")).select("idx", F.aggregate(
+        "vs", F.array_repeat(F.lit(0.0), l), lambda a, x: F.zip_with(a, x, lambda p, q: p + q)).alias("v")).toPandas()
     result = np.zeros((width, l))
     if len(summed):
         result[summed["idx"].to_numpy()] = np.stack(summed["v"].to_numpy())

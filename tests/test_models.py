@@ -152,3 +152,24 @@ def test_moments_of_constant_and_large_features(spark):
     mean, sd, n = md.column_moments(rows, 4)
     assert n == 30 and sd[0] == 0 and sd[3] == mean[3] == 0
     assert np.allclose(mean[:3], x.mean(0), rtol=1e-12) and np.allclose(sd[1:3], x.std(0, ddof=1)[1:], rtol=1e-6)
+
+
+def in_many_partitions(spark):
+    return spark.range(0, 600, 1, 300).select(
+        F.lit(1).alias("model_id"), (F.col("id") % 2).cast("int").alias("label"),
+        F.array(F.struct((F.col("id") % 3).cast("int").alias("idx"), F.lit(2.0).alias("value"))).alias("features"))
+
+
+def jobs_of(spark, group, work):
+    spark.sparkContext.setJobGroup(group, group)
+    result = work()
+    spark.sparkContext.setJobGroup("other", "other")
+    tracker = spark.sparkContext.statusTracker()
+    return result, [tracker.getJobInfo(j) for j in tracker.getJobIdsForGroup(group)]
+
+
+def test_a_projection_pass_over_many_partitions_takes_few_tasks(spark):
+    """Every task sends an array as large as the model, so their number must not follow the data's."""
+    product, jobs = jobs_of(spark, "gram", lambda: md.gram_product(in_many_partitions(spark), np.eye(3)))
+    stages = [spark.sparkContext.statusTracker().getStageInfo(s) for j in jobs for s in j.stageIds]
+    assert np.allclose(product, 800 * np.eye(3)) and max(s.numTasks for s in stages if s) < 100
