@@ -2,9 +2,8 @@
 
 Samples are rows ``(model_id, patient_id, label, features array<struct<idx, value>>)``.
 Each step broadcasts the current weight vectors (one dense array per model; the
-model itself, so its size is known on the driver), computes every sample's dot
-product in place with a higher-order function, and sums the gradient per
-(model_id, idx) with a partial aggregate: the samples never shuffle.
+model itself, so its size is known on the driver). Every task adds up the gradients
+of its samples in NumPy, and only those sums leave it: the samples never shuffle.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 
 from carelens.functions.columns import draw, sigmoid
 from carelens.functions.ordering import spread_for_iteration
+from carelens.functions.sums import flat_pairs, pass_tasks, task_sum
 
 MAX_BROADCAST_WEIGHTS = 50_000_000
 
@@ -50,24 +50,33 @@ def gradient_logistic(samples: DataFrame, size: int, eta: float = 0.01, mu: floa
     Returns an array of shape (len(model_ids), size). Models with no samples keep zeros.
     """
     samples = spread_for_iteration(samples.select("model_id", "label", "features"))
-    if model_ids is None:
-        model_ids = sorted(r[0] for r in samples.select("model_id").distinct().collect())
     counts = {r["model_id"]: r["n"] for r in samples.groupBy("model_id").agg(F.count(F.lit(1)).alias("n")).collect()}
-    n = np.array([counts.get(m, 0) for m in model_ids], dtype=float)
-    pos = {m: i for i, m in enumerate(model_ids)}
+    if model_ids is None:
+        model_ids = sorted(counts)
+    n = np.array([counts.get(m, 0) for m in model_ids], dtype=float)[:, None]
     weights = np.zeros((len(model_ids), size)) if init is None else np.array(init, dtype=float)
+    order = np.argsort(model_ids)
+    sorted_ids = np.array(model_ids)[order]
+    tasks = pass_tasks(samples.sparkSession)
+    rows = samples.where(F.col("model_id").isin([int(m) for m in model_ids])).coalesce(tasks)
     for _ in range(steps):
-        scored = with_weights(samples, weights, model_ids).select(
-            "model_id", "features", (sigmoid(dot_product()) - F.col("label")).alias("err"))
-        grad_rows = (scored.select("model_id", "err", F.explode("features").alias("f"))
-                     .groupBy("model_id", F.col("f.idx").alias("idx"))
-                     .agg(F.sum(F.col("err") * F.col("f.value")).alias("g")).toPandas())
-        grad = np.zeros_like(weights)
-        if len(grad_rows):
-            rows = np.array([pos[m] for m in grad_rows["model_id"].to_numpy()])
-            np.add.at(grad, (rows, grad_rows["idx"].to_numpy()), grad_rows["g"].to_numpy())
-        safe_n = np.where(n > 0, n, 1.0)[:, None]
-        weights = weights - eta * (grad / safe_n + 2.0 * mu * weights) * (n > 0)[:, None]
+        shared = samples.sparkSession.sparkContext.broadcast(weights.ravel())
+
+        def gradient(batches) -> np.ndarray:
+            total = np.zeros(len(shared.value))
+            for batch in batches:
+                idx, val, starts = flat_pairs(batch.column("features"))
+                model = order[np.searchsorted(sorted_ids, np.asarray(batch.column("model_id")))]
+                row = np.repeat(np.arange(batch.num_rows), np.diff(starts))
+                at = model[row] * size + idx
+                z = np.bincount(row, val * shared.value[at], batch.num_rows)
+                error = np.exp(-np.logaddexp(0.0, -z)) - np.asarray(batch.column("label"), float)
+                total += np.bincount(at, val * error[row], len(total))
+            return total
+
+        grad = task_sum(rows, gradient, tasks).reshape(weights.shape)
+        shared.unpersist()
+        weights = weights - eta * (grad / np.where(n > 0, n, 1.0) + 2.0 * mu * weights) * (n > 0)
     samples.unpersist()
     return weights
 

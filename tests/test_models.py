@@ -173,3 +173,8 @@ def test_a_projection_pass_over_many_partitions_takes_few_tasks(spark):
     product, jobs = jobs_of(spark, "gram", lambda: md.gram_product(in_many_partitions(spark), np.eye(3)))
     stages = [spark.sparkContext.statusTracker().getStageInfo(s) for j in jobs for s in j.stageIds]
     assert np.allclose(product, 800 * np.eye(3)) and max(s.numTasks for s in stages if s) < 100
+
+
+def test_a_gradient_step_is_one_job(spark):
+    weights, jobs = jobs_of(spark, "steps", lambda: linear.gradient_logistic(in_many_partitions(spark), 3, steps=10))
+    assert np.allclose(weights, 0) and len(jobs) < 20
