@@ -18,6 +18,8 @@ PREDICTION_DAYS = 30
 WINDOW_DAYS = 2000
 SPLIT_SEED = 6505
 TEST_SHARE = 0.2
+#: Parts into which codes are dealt, so that no task gets all rows of one patient.
+CODE_PARTS = 4
 
 
 def index_dates(events: DataFrame, mortality: DataFrame, prediction_days: int = PREDICTION_DAYS) -> DataFrame:
@@ -63,17 +65,20 @@ def observation_window(events: DataFrame, index: DataFrame, days: int = WINDOW_D
 
 def windowed_rows(events: DataFrame, index: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
     """Rows with a code and a value inside each patient's observation window, added up per day, as
-    (patient_id, event_id, n, value_sum).
+    (patient_id, part, event_id, n, value_sum).
 
-    The log is counted per patient, code and day before it meets the index dates, so what one patient
-    brings to a task is bounded by codes and days, however many rows the log has of them.
+    The log is dealt out once, by patient and part of the codes, and meets the index dates there. All later counts
+    per patient, part and code stay in the same tasks, and a patient with much of the log is spread over several.
     """
-    daily = (events.where(F.col("event_id").isNotNull() & F.col("value").isNotNull())
-             .groupBy("patient_id", "event_id", "event_date")
-             .agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("value_sum")))
-    return (daily.join(index, "patient_id", "inner")
+    part = F.pmod(F.xxhash64("event_id"), F.lit(CODE_PARTS)).cast("int").alias("part")
+    rows = (events.where(F.col("event_id").isNotNull() & F.col("value").isNotNull())
+            .select("patient_id", part, "event_id", "event_date", "value"))
+    dates = index.select("patient_id", "index_date", F.explode(F.sequence(F.lit(0), F.lit(CODE_PARTS - 1))).alias("part"))
+    return (rows.join(dates.hint("shuffle_hash"), ["patient_id", "part"])
             .where(in_window(F.datediff("index_date", "event_date"), days))
-            .select("patient_id", "event_id", "n", "value_sum"))
+            .groupBy("patient_id", "part", "event_id", "event_date")
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("value_sum"))
+            .select("patient_id", "part", "event_id", "n", "value_sum"))
 
 
 def _windowed(events: DataFrame, mortality: DataFrame, days: int) -> DataFrame:
@@ -82,15 +87,17 @@ def _windowed(events: DataFrame, mortality: DataFrame, days: int) -> DataFrame:
 
 def count_aggregate(windowed: DataFrame) -> DataFrame:
     """Per (patient, code): the number of windowed rows; partial counts combine map-side."""
-    return windowed.groupBy("patient_id", "event_id").agg(F.sum("n").cast("double").alias("value"))
+    return (windowed.groupBy("patient_id", "part", "event_id").agg(F.sum("n").cast("double").alias("value"))
+            .select("patient_id", "event_id", "value"))
 
 
 def typed_aggregate(windowed: DataFrame) -> DataFrame:
     kind = event_kind("event_id")
     return (windowed.where(kind.isNotNull())
-            .groupBy("patient_id", "event_id")
+            .groupBy("patient_id", "part", "event_id")
             .agg(F.sum(F.when(kind == "LAB", F.col("n").cast("double")).otherwise(F.col("value_sum")))
-                 .alias("value")))
+                 .alias("value"))
+            .select("patient_id", "event_id", "value"))
 
 
 def windowed_counts(events: DataFrame, mortality: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:

@@ -52,3 +52,10 @@ def test_features_meet_the_index_dates_as_daily_counts(log):
     events, mortality = log
     rows = fx.windowed_rows(events, fx.index_dates(events, mortality)).where("patient_id = 1")
     assert rows.agg(F.count("*"), F.sum("n")).first() == (350, HOT)
+
+
+def test_the_log_is_dealt_out_once(spark, log):
+    events, mortality = log
+    dates = stored(spark, fx.index_dates(events, mortality))
+    plan = fx.count_aggregate(fx.windowed_rows(events, dates))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # the log and the dates
