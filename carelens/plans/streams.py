@@ -13,7 +13,7 @@ from carelens.plans.clustering import _records, projected
 from carelens.plans.common import event_tables
 from carelens.plans.models import labelled_samples
 from carelens.session import scratch_dir
-from carelens.streaming.learners import centre_history, final_centres, run_online_logistic, run_streaming_kmeans
+from carelens.streaming.learners import BATCHES_A_JOB, centre_history, final_centres, run_online_logistic, run_streaming_kmeans
 from carelens.streaming.replay import BATCH, read_batches, stage_ordered_batches
 
 BATCH_SIZE = 1000
@@ -27,9 +27,9 @@ def streaming_kmeans(spark: SparkSession, data_dir: str, k: int = 3, decay: floa
     """Update k-means centres batch by batch over projected clinical features, then assign everyone."""
     out = out_dir or scratch_dir(spark, "streaming-kmeans")
     points = projected(spark, cf.feature_tuples(*_records(spark, data_dir)), out, "all")
-    stage_ordered_batches(points, "patient_id", batch_size, f"{out}/input")
+    stage_ordered_batches(points, "patient_id", batch_size, f"{out}/input", BATCHES_A_JOB)
     schema = points.schema
-    run_streaming_kmeans(spark, f"{out}/input", f"{out}/state", schema, k, decay)
+    run_streaming_kmeans(spark, f"{out}/input", f"{out}/state", schema, k, decay, together=BATCHES_A_JOB)
     return cl.assign(points, final_centres(spark, f"{out}/state"))
 
 
@@ -61,13 +61,14 @@ def care_profile_drift(spark: SparkSession, data_dir: str, batch_size: int = BAT
     """
     out = out_dir or scratch_dir(spark, "care-profiles")
     events, _ = event_tables(spark, data_dir)
-    points = yearly_profiles(events)
-    batches = stage_ordered_batches(points, ["year", "patient_id"], batch_size, f"{out}/input")
+    yearly_profiles(events).write.mode("overwrite").parquet(f"{out}/profiles")
+    points = spark.read.parquet(f"{out}/profiles")
+    batches = stage_ordered_batches(points, ["year", "patient_id"], batch_size, f"{out}/input", BATCHES_A_JOB)
     columns = [F.col("v")[i].alias(name) for i, name in enumerate(("diagnoses", "drugs", "labs"))]
     if not batches:
         return spark.createDataFrame([], "batch int, cluster int, last_year int, points long, weight double, diagnoses double, drugs double, labs double")
     run_streaming_kmeans(spark, f"{out}/input", f"{out}/state", points.schema, vec_col="profile", initial=np.outer(PROFILE_STARTS, np.ones(3)),
-                         half_life=half_life, replace_dying=True)
+                         half_life=half_life, replace_dying=True, together=BATCHES_A_JOB)
     last = read_batches(spark, f"{out}/input", points.schema).groupBy(F.col(BATCH).cast("int").alias("batch")).agg(F.max("year").alias("last_year"))
     return centre_history(spark, f"{out}/state").join(last, "batch").select(
         "batch", F.col("i").alias("cluster"), "last_year", "points", F.col("w").alias("weight"), *columns)

@@ -149,3 +149,17 @@ def test_one_job_learns_from_many_batches(spark, monkeypatch):
     assert sorted(os.listdir(f"{base}/state/centres")) == ["000000011", "000000023", "000000029"]
     assert np.allclose(final_centres(spark, f"{base}/state"), batch_replay(rows, 2, k=2))
     assert learners.centre_history(spark, f"{base}/state").groupBy("batch").count().count() == 30
+
+
+def test_batches_that_arrive_together_are_learned_one_by_one(spark):
+    """Made-up points in 30 batches, staged in two folders: a job for each, the same centres as batch by batch."""
+    import os
+
+    from carelens.streaming import learners
+    df, rows = points(spark, n=20, seed=6)
+    base = tempfile.mkdtemp(prefix="skm-together-")
+    assert stage_ordered_batches(df, "patient_id", 2, f"{base}/input", together=learners.BATCHES_A_JOB // 10) == 30
+    assert len(os.listdir(f"{base}/input/stream")) == 2
+    run_streaming_kmeans(spark, f"{base}/input", f"{base}/state", df.schema, k=2, together=learners.BATCHES_A_JOB // 10)
+    assert np.allclose(final_centres(spark, f"{base}/state"), batch_replay(rows, 2, k=2))
+    assert learners.centre_history(spark, f"{base}/state").groupBy("batch").count().count() == 30
