@@ -38,8 +38,8 @@ def online_logistic_stream(spark: SparkSession, data_dir: str, eta: float = 0.01
     """Score arriving labelled vectors with the current weights, then learn one step from the batch."""
     samples, size, out = labelled_samples(spark, data_dir, out_dir)
     rows = samples.select("patient_id", "label", "features")
-    stage_ordered_batches(rows, "patient_id", batch_size, f"{out}/input")
-    run_online_logistic(spark, f"{out}/input", f"{out}/state", rows.schema, size, eta, mu)
+    stage_ordered_batches(rows, "patient_id", batch_size, f"{out}/input", BATCHES_A_JOB)
+    run_online_logistic(spark, f"{out}/input", f"{out}/state", rows.schema, size, eta, mu, together=BATCHES_A_JOB)
     return spark.read.parquet(f"{out}/state/scores/*").select("patient_id", "label", "probability")
 
 
