@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelens.functions.columns import iso_instant, parse_us_number
+from carelens.operators.features import CODE_PARTS
 from carelens.sources.clinical import instant_sql, number_sql
 
 #: Each check and the table whose rows it judges.
@@ -21,16 +22,23 @@ CHECKS = {
 def failing_rows(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Per check, the rows that fail it, with their table's columns and ``copies``, how many such rows there are.
 
-    Of repeated events one copy passes. Ids compare exactly; a null id matches nothing.
+    Of repeated events one copy passes. Ids compare exactly; a null id matches nothing. The event log is dealt out once,
+    by patient and part of the codes, for both checks that need it so.
     """
     events, deaths, labs = tables["event_log"], tables["mortality"], tables["lab_results"]
     dates = (deaths.where(F.col("patient_id").isNotNull()).groupBy("patient_id")
              .agg(F.min("death_date").alias("first_death"), F.max("death_date").alias("last_death")))
+    place = F.xxhash64("patient_id", F.pmod(F.xxhash64("event_id"), F.lit(CODE_PARTS)))
+    dealt = events.withColumn("place", place).repartition("place")
+    places = dates.select(F.col("patient_id").alias("dead"), "first_death", F.explode(F.sequence(
+        F.lit(0).cast("long"), F.lit(CODE_PARTS - 1).cast("long"))).alias("part")).withColumn("place", F.xxhash64("dead", "part")).drop("part")
+    # never null, so that no filter differs below the shuffle that both checks read
+    after = F.coalesce((F.col("patient_id") == F.col("dead")) & (F.col("event_date") > F.col("first_death")), F.lit(False))
     number = parse_us_number("numeric_result")
     usable = number.isNotNull() & ~F.isnan(number) & (F.abs(number) != F.lit(float("inf")))
     found = {
         "event_code": events.where(F.col("event_id").isNull()),
-        "event_after_death": events.join(dates, "patient_id").where("event_date > first_death").select(events.columns),
+        "event_after_death": dealt.join(places, "place").where(after).select(events.columns),
         "death_patient": deaths.join(tables["patients"].select("patient_id"), "patient_id", "left_anti"),
         "death_conflict": deaths.join(dates.where("first_death < last_death"), "patient_id", "left_semi"),
         "encounter_time": tables["encounters"].where(iso_instant("encounter_time").isNull()),
@@ -42,8 +50,8 @@ def failing_rows(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
             tables["admissions"].select("hadm_id", "subject_id"), ["hadm_id", "subject_id"], "left_anti"),
     }
     found = {name: rows.withColumn("copies", F.lit(1).cast("long")) for name, rows in found.items()}
-    found["event_repeated"] = (events.groupBy(events.columns).agg((F.count(F.lit(1)) - 1).alias("copies"))
-                               .where("copies > 0"))
+    found["event_repeated"] = (dealt.groupBy(dealt.columns).agg((F.count(F.lit(1)) - 1).alias("copies"))
+                               .where("copies > 0").drop("place"))
     return found
 
 
