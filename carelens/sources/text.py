@@ -95,8 +95,9 @@ DELIVERY_OPTIONS = {"lineSep": "\n", "quote": '"', "escape": '"', "multiLine": "
 
 
 def deliver_text(df: DataFrame, path: str) -> None:
-    """Add rows to a folder of comma-separated text without header, as further files."""
-    df.write.mode("append").options(**DELIVERY_OPTIONS, quoteAll="true", emptyValue="").csv(path)
+    """Add rows to a folder of comma-separated text without header, as further files. They are compressed and bounded
+    in length, as each is read by one task."""
+    df.write.mode("append").options(**DELIVERY_OPTIONS, quoteAll="true", emptyValue="", compression="gzip", maxRecordsPerFile=1_000_000).csv(path)
 
 
 def register_event_tables(spark: SparkSession, events_path: str, mortality_path: str, schema: str = "default") -> None:

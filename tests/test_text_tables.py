@@ -25,3 +25,8 @@ def test_later_deliveries_show_and_values_survive(spark, tmp_path):
     deliver_text(spark.createDataFrame(second, EVENT_TEXT_SCHEMA), events)
     assert sorted(map(tuple, cohort_activity_by_year(spark).collect())) == \
         [("alive", 2005, 14, 11), ("dead", 2005, 1, 1), ("dead", 3105, 1, 1)]
+
+
+def test_deliveries_are_compressed(spark, tmp_path):
+    deliver_text(spark.range(5), str(tmp_path / "ids"))
+    assert list((tmp_path / "ids").glob("*.csv.gz")) and not list((tmp_path / "ids").glob("*.csv"))
