@@ -179,17 +179,18 @@ def predict_binary(model, rows: DataFrame) -> DataFrame:
 
 # --- projections -------------------------------------------------------------------------
 
-def _products(idx: np.ndarray, val: np.ndarray, first: np.ndarray, m: np.ndarray, most: int = 50_000):
-    """For runs of whole rows of about ``most`` pairs: first row, last row, pair range and the rows' products with m."""
+def _dense_runs(idx: np.ndarray, val: np.ndarray, first: np.ndarray, most: int = 30_000, rows: int = 256):
+    """Runs of whole rows as dense arrays of the features that occur in them: first row, last row, features, values.
+
+    A run has up to ``rows`` rows and about ``most`` pairs, which bounds its array however wide the features are.
+    """
     low = 0
     while low < len(first) - 1:
-        high = max(low + 1, int(np.searchsorted(first, first[low] + most, "right")) - 1)
+        high = min(low + rows, max(low + 1, int(np.searchsorted(first, first[low] + most, "right")) - 1), len(first) - 1)
         a, b = first[low], first[high]
-        out = np.zeros((high - low, m.shape[1]))
-        filled = np.flatnonzero(np.diff(first[low:high + 1]))
-        if len(filled):
-            out[filled] = np.add.reduceat(val[a:b, None] * m[idx[a:b]], first[low:high][filled] - a, axis=0)
-        yield low, high, a, b, out
+        used, column = np.unique(idx[a:b], return_inverse=True)
+        place = np.repeat(np.arange(high - low) * len(used), np.diff(first[low:high + 1])) + column
+        yield low, high, used, np.bincount(place, val[a:b], (high - low) * len(used)).reshape(high - low, len(used))
         low = high
 
 
@@ -209,13 +210,8 @@ def gram_product(samples: DataFrame, m: np.ndarray, features_col: str = "feature
         acc = np.zeros(mm.shape)
         for batch in batches:
             idx, val, first = flat_pairs(batch.column(0))
-            for low, high, a, b, product in _products(idx, val, first, mm):
-                order = np.argsort(idx[a:b], kind="stable")
-                if len(order):
-                    at = idx[a:b][order]
-                    new = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
-                    row = np.repeat(np.arange(high - low), np.diff(first[low:high + 1]))[order]
-                    acc[at[new]] += np.add.reduceat(val[a:b][order][:, None] * product[row], new, axis=0)
+            for _, _, used, x in _dense_runs(idx, val, first):
+                acc[used] += x.T @ (x @ mm[used])
         rows = np.flatnonzero(acc.any(1))
         yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int32()), pa.array(list(acc[rows]), pa.list_(pa.float64()))], ["idx", "v"])
 
@@ -364,9 +360,9 @@ def project(samples: DataFrame, components: np.ndarray, mean: np.ndarray | None
     def run(batches):
         m, off = bc.value
         for batch in batches:
-            for low, high, _, _, product in _products(*flat_pairs(batch.column(1)), m):
+            for low, high, used, x in _dense_runs(*flat_pairs(batch.column(1))):
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(low, high - low),
-                                                  pa.array(list(product - off), pa.list_(pa.float64()))], [key_col, out_col])
+                                                  pa.array(list(x @ m[used] - off), pa.list_(pa.float64()))], [key_col, out_col])
 
     return samples.select(key_col, features_col).mapInArrow(run, f"{key_col} {key_type}, {out_col} array<double>")
 

@@ -178,3 +178,17 @@ def test_a_projection_pass_over_many_partitions_takes_few_tasks(spark):
 def test_a_gradient_step_is_one_job(spark):
     weights, jobs = jobs_of(spark, "steps", lambda: linear.gradient_logistic(in_many_partitions(spark), 3, steps=10))
     assert np.allclose(weights, 0) and len(jobs) < 20
+
+
+def test_wide_rows_become_dense_in_bounded_runs():
+    """Made-up rows: some empty, one longer than a run, and each with features of its own."""
+    lengths = np.array([0, 3, 0, 40, *[2] * 700, 0])
+    first = np.append(0, np.cumsum(lengths))
+    idx, val = np.arange(first[-1]) * 1000, np.arange(first[-1]) + 1.0
+    runs = list(md._dense_runs(idx, val, first, most=30, rows=256))
+    assert [r[0] for r in runs[1:]] == [r[1] for r in runs[:-1]] and (runs[0][0], runs[-1][1]) == (0, len(lengths))
+    assert max(x.size for *_, x in runs) <= 30 * 30 + 40
+    for low, high, used, x in runs:
+        rows, columns = np.nonzero(x)
+        assert (np.bincount(rows, minlength=high - low) == lengths[low:high]).all()
+        assert (used[columns] == idx[first[low]:first[high]]).all() and (x[rows, columns] == val[first[low]:first[high]]).all()
