@@ -45,20 +45,24 @@ def to_ml_vectors(samples: DataFrame, size: int, features_col: str = "features",
 
 
 def fit_logistic(train: DataFrame, c: float = 1.0, max_iter: int = 1000, tol: float = 1e-8,
-                 features_col: str = "vec"):
+                 features_col: str = "vec", spread: bool = True):
     """L2 logistic regression minimising C * sum(log-loss) + ||w||^2 / 2, intercept unpenalised.
 
-    MLlib minimises mean(log-loss) + regParam * ||w||^2 / 2, so regParam = 1 / (C n).
+    MLlib minimises mean(log-loss) + regParam * ||w||^2 / 2, so regParam = 1 / (C n). Rows that already lie evenly
+    over the task slots, such as a part of rows shared by several fits, needn't be ``spread`` again.
     """
     n = train.count()
     lr = LogisticRegression(featuresCol=features_col, labelCol="label", regParam=1.0 / (c * max(n, 1)),
                             elasticNetParam=0.0, standardization=False, fitIntercept=True,
                             maxIter=max_iter, tol=tol)
-    return _fit(lr, train)
+    return _fit(lr, train, spread)
 
 
-def _fit(estimator, train: DataFrame):
-    data = spread_for_iteration(train.withColumn("label", F.col("label").cast("double")))
+def _fit(estimator, train: DataFrame, spread: bool = True):
+    data = train.withColumn("label", F.col("label").cast("double"))
+    if not spread:
+        return estimator.fit(data)
+    data = spread_for_iteration(data)
     try:
         return estimator.fit(data)
     finally:

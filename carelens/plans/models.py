@@ -6,11 +6,11 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.functions.columns import draw
-from carelens.functions.ordering import global_index
+from carelens.functions.ordering import global_index, spread_for_iteration
 from carelens.operators import evaluation as ev
 from carelens.operators import features as fx
 from carelens.operators import linear
@@ -275,10 +275,11 @@ def prospective_risk_scoring(spark: SparkSession, data_dir: str, out_dir: str |
 # --- cross-validation ------------------------------------------------------------------------
 
 def _fit_predict(train: DataFrame, held: DataFrame) -> DataFrame:
+    """Labels and predictions of held-out rows; both inputs are parts of rows that lie evenly over the task slots."""
     classes = [r[0] for r in train.select("label").distinct().collect()]
     if len(classes) == 1:
         return held.select("label", F.lit(int(classes[0])).alias("prediction"))
-    model = md.fit_logistic(train)
+    model = md.fit_logistic(train, spread=False)
     return md.predict_binary(model, held).join(held.select("patient_id", "label"), "patient_id") \
         .select("label", (F.col("probability") > 0.5).cast("int").alias("prediction"))
 
@@ -294,11 +295,27 @@ def kfold_cv_metrics(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
     samples, size, _ = labelled_samples(spark, data_dir)
     n = samples.count()
     numbered = ev.contiguous_folds(global_index(samples, ["patient_id"], "pos"), n, k)
-    vec = _vectors(numbered, size)
+    vec = spread_for_iteration(_vectors(numbered, size))
     def one(fold):
         return lambda: ev.classification_metrics(
             _fit_predict(vec.where(F.col("fold") != fold), vec.where(F.col("fold") == fold))).first()
-    return _mean_metrics(spark, run_concurrently([one(f) for f in range(min(k, n))]))
+    try:
+        return _mean_metrics(spark, run_concurrently([one(f) for f in range(min(k, n))]))
+    finally:
+        vec.unpersist()
+
+
+def held_out(patients: DataFrame, held_n: int, *seeds: int) -> Column:
+    """A condition that holds for the ``held_n`` patients with the smallest seeded draws.
+
+    Only draws and ids are put in order, to find the first key that is not held out, so callers filter their rows
+    where they lie.
+    """
+    key = [draw(*seeds, F.col("patient_id")).alias("d"), F.col("patient_id")]
+    first = global_index(patients.select(*key), ["d", "patient_id"], "rk").where(F.col("rk") == held_n).first()
+    if first is None:
+        return F.lit(True)
+    return F.struct(*key) < F.struct(F.lit(first["d"]).alias("d"), F.lit(first["patient_id"]).cast("long").alias("patient_id"))
 
 
 def shuffle_cv_metrics(spark: SparkSession, data_dir: str, repeats: int = 5, test: float = 0.2,
@@ -307,11 +324,13 @@ def shuffle_cv_metrics(spark: SparkSession, data_dir: str, repeats: int = 5, tes
     samples, size, _ = labelled_samples(spark, data_dir)
     n = samples.count()
     held_n = math.ceil(test * n)
-    vec = _vectors(samples, size)
+    vec = spread_for_iteration(_vectors(samples, size))
     def one(r):
         def run():
-            ranked = global_index(vec.withColumn("__d", draw(seed, r, F.col("patient_id"))), ["__d", "patient_id"], "rk")
-            return ev.classification_metrics(
-                _fit_predict(ranked.where(F.col("rk") >= held_n), ranked.where(F.col("rk") < held_n))).first()
+            held = held_out(samples, held_n, seed, r)
+            return ev.classification_metrics(_fit_predict(vec.where(~held), vec.where(held))).first()
         return run
-    return _mean_metrics(spark, run_concurrently([one(r) for r in range(1, repeats + 1)]))
+    try:
+        return _mean_metrics(spark, run_concurrently([one(r) for r in range(1, repeats + 1)]))
+    finally:
+        vec.unpersist()

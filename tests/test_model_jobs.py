@@ -1,5 +1,7 @@
 """Laws that every model job keeps, on the smallest tables and on the odd ones."""
 
+import hashlib
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,3 +89,14 @@ def test_survival_by_hand(spark, small_dir):
         assert abs(r["survival"] - before * (1 - r["deaths"] / r["at_risk"])) < 1e-9
         last[r["phenotype"]] = r["survival"]
     assert rows
+
+
+def test_hold_outs_take_the_smallest_draws_and_leave_rows_where_they_lie(spark):
+    """Made-up patient ids."""
+    ids = [7 * i + 3 for i in range(50)]
+    patients = spark.createDataFrame([(i,) for i in ids], "patient_id long")
+    drawn = {i: int(hashlib.md5(f"5:2:{i}".encode()).hexdigest()[:8], 16) for i in ids}
+    for held_n in (0, 1, 10, 50):
+        held = patients.where(models.held_out(patients, held_n, 5, 2))
+        assert {r[0] for r in held.collect()} == set(sorted(ids, key=lambda i: (drawn[i], i))[:held_n])
+        assert "Exchange" not in held._jdf.queryExecution().executedPlan().toString()
